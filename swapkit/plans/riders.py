@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from swapkit.config import DEFAULT, Settings
 from swapkit.functions.columns import is_completed, month_start, safe_div
 from swapkit.operators import cohorts as H
+from swapkit.plans.cleaning import CLEAN_RIDERS_SQL, CLEAN_SWAP_EVENTS_SQL
 from swapkit.plans.workspace import Workspace
 
 
@@ -108,3 +109,60 @@ def pilot_revenue_trend(spark: SparkSession, data_dir: str, settings: Settings =
         month_start("event_ts_fixed").alias("month"),
         F.col("home_city").isin(*settings.pilot_cities).alias("is_pilot"),
     ).agg(F.avg("amount_charged_inr").alias("avg_revenue"), F.count(F.lit(1)).alias("n_swaps"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_RIDER_EVENTS_SQL = f"""
+SELECT * FROM ({CLEAN_SWAP_EVENTS_SQL}) c
+WHERE NOT is_test_station AND rider_id IS NOT NULL AND event_ts_fixed IS NOT NULL
+"""
+
+RIDER_WINDOWS_SQL = f"""
+WITH e AS ({_RIDER_EVENTS_SQL}),
+f AS (SELECT rider_id, arg_min(event_id, (event_ts_fixed, event_id)) AS first_id FROM e GROUP BY rider_id),
+fe AS (SELECT e.rider_id, e.event_ts_fixed AS first_ts, e.event_type AS first_outcome,
+              e.queue_wait_sec AS first_queue_wait_sec, e.station_id AS first_station_id
+       FROM e JOIN f ON f.first_id = e.event_id),
+w AS (SELECT fe.rider_id, count(e.event_id) AS n
+      FROM fe LEFT JOIN e ON e.rider_id = fe.rider_id AND e.event_type = 'swap_completed'
+           AND e.event_ts_fixed > fe.first_ts AND e.event_ts_fixed <= fe.first_ts + INTERVAL 30 DAY
+      GROUP BY fe.rider_id)
+SELECT fe.*, w.n AS swaps_in_window, r.vehicle_class, r.signup_channel, r.home_city
+FROM fe JOIN w USING (rider_id) LEFT JOIN ({CLEAN_RIDERS_SQL}) r USING (rider_id)
+"""
+
+RETENTION_COHORTS_SQL = f"""
+SELECT rider_id, first_ts AS first_event_ts, first_outcome AS first_swap_outcome, first_queue_wait_sec,
+       first_station_id, vehicle_class, signup_channel, home_city,
+       (swaps_in_window > 0)::INTEGER AS returned_within_window,
+       first_ts > (SELECT max(event_ts_fixed) FROM ({_RIDER_EVENTS_SQL})) - INTERVAL 30 DAY AS is_censored
+FROM ({RIDER_WINDOWS_SQL})
+"""
+
+RETENTION_ACTIVITY_30D_SQL = f"""
+SELECT rider_id, first_ts, first_outcome, first_queue_wait_sec, swaps_in_window AS swaps_30d,
+       vehicle_class, signup_channel, home_city
+FROM ({RIDER_WINDOWS_SQL})
+"""
+
+COHORT_RETURN_RATE_SQL = f"""
+WITH c AS ({RETENTION_COHORTS_SQL})
+SELECT first_swap_outcome, count(*) AS n_riders, avg(returned_within_window) AS return_rate FROM c GROUP BY 1
+UNION ALL SELECT 'ALL', count(*), avg(returned_within_window) FROM c
+"""
+
+MONTHLY_NEW_RIDERS_SQL = f"""
+SELECT date_trunc('month', first_event_ts)::DATE AS cohort_month, count(*) AS new_riders,
+       sum(returned_within_window) AS returned, sum(returned_within_window)::DOUBLE / count(*) AS return_rate,
+       count(*) FILTER (WHERE is_censored) AS censored_riders
+FROM ({RETENTION_COHORTS_SQL}) GROUP BY 1
+"""
+
+PILOT_REVENUE_TREND_SQL = f"""
+SELECT date_trunc('month', c.event_ts_fixed)::DATE AS month, r.home_city IN ('Bengaluru', 'Pune') AS is_pilot,
+       avg(c.amount_charged_inr) AS avg_revenue, count(*) AS n_swaps
+FROM ({CLEAN_SWAP_EVENTS_SQL}) c JOIN ({CLEAN_RIDERS_SQL}) r USING (rider_id)
+WHERE NOT c.is_test_station AND c.event_type = 'swap_completed'
+GROUP BY ALL
+"""

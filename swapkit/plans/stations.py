@@ -10,6 +10,7 @@ from swapkit.config import FAILURE_TYPE_RATES
 from swapkit.functions import columns as X
 from swapkit.operators import kpis as K
 from swapkit.operators import quantiles as Q
+from swapkit.plans.cleaning import CLEAN_SWAP_EVENTS_SQL
 from swapkit.plans.workspace import Workspace
 
 
@@ -116,3 +117,108 @@ def approx_service_wait_quantiles(spark: SparkSession, data_dir: str, rel_error:
         F.col("q_0").alias("approx_median_wait_sec"),
         F.col("q_1").alias("approx_p90_wait_sec"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_STATION_PARTS_SQL = f"""
+act AS (SELECT station_id, count(*) AS attempts,
+               count(*) FILTER (WHERE event_type <> 'swap_completed') AS failed,
+               avg(queue_wait_sec) AS avg_wait
+        FROM ({CLEAN_SWAP_EVENTS_SQL}) c GROUP BY station_id),
+chg AS (SELECT station_id, avg(avg_charge_minutes) AS charge FROM station_hourly_status GROUP BY station_id),
+tk AS (SELECT station_id, count(*) AS tickets FROM support_tickets WHERE station_id IS NOT NULL GROUP BY station_id)
+"""
+
+STATION_SEGMENTATION_SQL = f"""
+WITH {_STATION_PARTS_SQL}
+SELECT charger_generation, location_type, expansion_wave, count(*) AS n_stations,
+       sum(failed)::DOUBLE / nullif(sum(attempts), 0) AS failure_rate,
+       avg(charge) AS avg_charge_minutes,
+       coalesce(sum(tickets), 0)::DOUBLE / nullif(sum(attempts), 0) AS complaint_rate
+FROM stations s LEFT JOIN act USING (station_id) LEFT JOIN chg USING (station_id) LEFT JOIN tk USING (station_id)
+WHERE NOT starts_with(s.station_id, 'STN-TST')
+GROUP BY ALL
+"""
+
+TOP_FAILURE_SEGMENTS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY failure_rate DESC NULLS LAST, charger_generation, location_type,
+        expansion_wave))::INTEGER AS rank_no, *
+FROM ({STATION_SEGMENTATION_SQL}) ORDER BY rank_no LIMIT 10
+"""
+
+SEGMENT_FAILURE_ANOMALIES_SQL = f"""
+WITH s AS ({STATION_SEGMENTATION_SQL}),
+q AS (SELECT quantile_cont(failure_rate, 0.25) AS q1, quantile_cont(failure_rate, 0.75) AS q3
+      FROM s WHERE failure_rate IS NOT NULL)
+SELECT charger_generation, location_type, expansion_wave, n_stations, failure_rate, q3 + 1.5 * (q3 - q1) AS fence
+FROM s, q WHERE failure_rate > q3 + 1.5 * (q3 - q1)
+"""
+
+EXPANSION_WAVE_TARGETING_SQL = f"""
+WITH {_STATION_PARTS_SQL}
+SELECT expansion_wave, count(*) AS n_stations,
+       avg((competitor_within_1_5km_since IS NOT NULL)::INT) AS pct_contested_site,
+       avg((location_type = 'residential')::INT) AS pct_easy_residential_site,
+       avg(failed::DOUBLE / nullif(attempts, 0)) AS avg_failure_rate,
+       coalesce(sum(tickets), 0)::DOUBLE / nullif(sum(attempts), 0) AS complaint_rate
+FROM stations s LEFT JOIN act USING (station_id) LEFT JOIN tk USING (station_id)
+WHERE NOT starts_with(s.station_id, 'STN-TST') AND expansion_wave <> 'Launch'
+GROUP BY expansion_wave
+"""
+
+_SERVICE_MEASURES_SQL = """
+count(*) AS total_attempts, avg(queue_wait_sec) AS avg_queue_wait_sec,
+median(queue_wait_sec) AS median_queue_wait_sec,
+count(*) FILTER (WHERE event_type = 'failed_no_charged_battery')::DOUBLE / count(*) AS failed_no_battery_rate,
+count(*) FILTER (WHERE event_type = 'abandoned_queue')::DOUBLE / count(*) AS abandoned_rate,
+count(*) FILTER (WHERE event_type = 'cancelled_by_rider')::DOUBLE / count(*) AS cancelled_rate,
+count(*) FILTER (WHERE event_type = 'failed_system_error')::DOUBLE / count(*) AS system_error_rate
+"""
+
+SERVICE_KPIS_BY_STATION_SQL = f"""
+SELECT station_id, {_SERVICE_MEASURES_SQL}
+FROM ({CLEAN_SWAP_EVENTS_SQL}) c WHERE NOT is_test_station GROUP BY station_id
+"""
+
+SERVICE_KPIS_BY_SEGMENT_SQL = f"""
+SELECT hour(event_ts_fixed)::INTEGER AS hour_of_day,
+       CASE WHEN month(event_ts_fixed) IN (12, 1, 2) THEN 'winter'
+            WHEN month(event_ts_fixed) IN (3, 4, 5) THEN 'summer'
+            WHEN month(event_ts_fixed) IN (6, 7, 8, 9) THEN 'monsoon' ELSE 'post_monsoon' END AS season,
+       r.vehicle_class, {_SERVICE_MEASURES_SQL}
+FROM ({CLEAN_SWAP_EVENTS_SQL}) c LEFT JOIN riders r USING (rider_id)
+WHERE NOT is_test_station GROUP BY ALL
+"""
+
+FAILURE_TYPES_BY_HOUR_BUCKET_SQL = f"""
+WITH e AS (
+  SELECT CASE WHEN hour(event_ts_fixed) BETWEEN 6 AND 10 THEN 'Morning peak'
+              WHEN hour(event_ts_fixed) BETWEEN 11 AND 16 THEN 'Midday'
+              WHEN hour(event_ts_fixed) BETWEEN 17 AND 21 THEN 'Evening peak' ELSE 'Night' END AS hour_bucket,
+         event_type
+  FROM ({CLEAN_SWAP_EVENTS_SQL}) c WHERE NOT is_test_station),
+r AS (SELECT hour_bucket,
+        count(*) FILTER (WHERE event_type = 'failed_no_charged_battery')::DOUBLE / count(*) AS failed_no_battery,
+        count(*) FILTER (WHERE event_type = 'abandoned_queue')::DOUBLE / count(*) AS abandoned,
+        count(*) FILTER (WHERE event_type = 'cancelled_by_rider')::DOUBLE / count(*) AS cancelled,
+        count(*) FILTER (WHERE event_type = 'failed_system_error')::DOUBLE / count(*) AS system_error
+      FROM e GROUP BY hour_bucket)
+SELECT b.bucket_order, b.hour_bucket, failed_no_battery, abandoned, cancelled, system_error
+FROM (VALUES (1, 'Morning peak'), (2, 'Midday'), (3, 'Evening peak'), (4, 'Night')) b(bucket_order, hour_bucket)
+LEFT JOIN r USING (hour_bucket)
+"""
+
+STATION_MAP_POINTS_SQL = f"""
+WITH a AS (SELECT station_id, count(*) AS total_attempts,
+                  count(*) FILTER (WHERE event_type <> 'swap_completed')::DOUBLE / count(*) AS failure_rate
+           FROM ({CLEAN_SWAP_EVENTS_SQL}) c GROUP BY station_id),
+p AS (SELECT s.station_id, s.city, s.latitude, s.longitude, a.total_attempts, a.failure_rate
+      FROM stations s JOIN a USING (station_id) WHERE NOT starts_with(s.station_id, 'STN-TST'))
+SELECT *, 20 + 300.0 * total_attempts / max(total_attempts) OVER () AS marker_size FROM p
+"""
+
+CITY_MAP_LABELS_SQL = f"""
+SELECT city, count(*) AS n_stations, avg(longitude) AS label_lon, max(latitude) + 0.15 AS label_lat
+FROM ({STATION_MAP_POINTS_SQL}) GROUP BY city
+"""

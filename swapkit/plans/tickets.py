@@ -125,3 +125,28 @@ def ticket_keyword_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("mismatch_rate", safe_div(F.col("n_mismatched"), F.col("n_decided")))
     )
     return summary.join(suggested, "category", "left")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CSAT_BY_RESOLUTION_BUCKET_SQL = """
+SELECT CASE WHEN resolution_hours <= 2 THEN 'fast (<=2h)' WHEN resolution_hours <= 24 THEN 'medium (2-24h)'
+            ELSE 'slow (>24h)' END AS resolution_bucket,
+       count(*) AS n_tickets, count(csat_score) AS n_with_csat,
+       count(csat_score)::DOUBLE / count(*) AS csat_coverage_rate, avg(csat_score) AS avg_csat_among_responders
+FROM support_tickets GROUP BY 1
+"""
+
+TICKET_TOP_WORDS_SQL = """
+WITH t AS (SELECT category, unnest(regexp_extract_all(lower(rider_comment), '[a-z]+')) AS word
+           FROM support_tickets WHERE rider_comment IS NOT NULL),
+c AS (SELECT category, word, count(*) AS n_occurrences FROM t
+      WHERE length(word) > 2 AND word NOT IN ('the','a','an','is','are','was','were','i','my','me','to','of','and',
+        'or','in','on','at','for','with','hai','ka','ki','ke','ho','gaya','nahi','bhi','se','bohot','kam','mil',
+        'raha','aaj','usual','bina','bataye','than','extra','amount','this','but','sab','since','not')
+      GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY n_occurrences DESC, word) AS word_rank FROM c),
+n AS (SELECT category, count(*) AS n_comments FROM support_tickets WHERE rider_comment IS NOT NULL GROUP BY 1)
+SELECT category, word_rank::INTEGER AS word_rank, word, n_occurrences, n_comments
+FROM r JOIN n USING (category) WHERE word_rank <= 6
+"""
