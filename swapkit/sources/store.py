@@ -81,3 +81,14 @@ def read_table(spark: SparkSession, root: str, table: str, schema=None) -> DataF
         reader = reader.schema(schema)
     path = os.path.join(root, table, "data", f"run={run_id}")
     return reader.option("basePath", path).parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the cluster's checkpoint folder (reliable
+    checkpoint), so iterative jobs reread it instead of recomputing its
+    lineage, and a lost executor only costs a reread.  Uses the session's
+    checkpoint folder; sets one under the shared folder only when unset."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(shared_dir(df.sparkSession), "checkpoints"))
+    return df.checkpoint(eager=True)
