@@ -6,15 +6,18 @@ attempt.  ``annotate_swap_events`` decides every rule in one lazy plan and
 keeps the decision columns, so the cleaned table, the step audit and the
 incremental jobs all share the same logic.
 
-Scale notes.  Re-sent copies are removed by an aggregate on ``event_id`` whose
-partial (map-side) stage collapses copies before the shuffle, so even a
-message repeated millions of times cannot overload one task.  The retry rule
-needs each row's predecessor within a retry key; a plain window over the key
-would put a hot key (for example one busy rider at the hub station) into one
-task.  Instead each key is cut into time slices (a day by default): the
-window runs per (key, slice), and the predecessor of a slice's first row is
-the last time of the key's previous slice, found from a small per-slice
-summary and joined back on the same partitioning as the window.
+Scale notes.  Re-sent copies are whole-row identical, so they are removed by
+a grouping on all columns whose partial (map-side) aggregation collapses
+copies before the shuffle: a message repeated millions of times cannot
+overload one task.  The retry rule needs each row's predecessor within a
+retry key; a window over the bare key would put a hot key (one busy rider at
+the hub station) into one task.  Each key is therefore cut into time slices
+(a day by default) and the window runs per (key, slice).  A predecessor
+matters only when it is at most ``retry_window_sec`` earlier, so every row
+in the last ``retry_window_sec`` seconds of its slice is also copied, as a
+marker-only "ghost", into the next slice: each window then sees every
+predecessor that can matter, with a single shuffle and no join.  Ghosts are
+discarded after the window.
 """
 
 from __future__ import annotations
@@ -32,7 +35,6 @@ RAW_EVENT_COLUMNS = tuple(f.name for f in SWAP_EVENTS.fields)
 NEW_EVENT_COLUMNS = ("event_ts_fixed", "is_km_outlier", "is_soc_soh_over_100", "is_test_station")
 CLEAN_EVENT_COLUMNS = RAW_EVENT_COLUMNS + NEW_EVENT_COLUMNS
 
-_RETRY_KEY = ("_k_rider", "_k_station", "_k_by_battery", "_k_value")
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -42,13 +44,15 @@ def ntz(value: dt.datetime) -> Column:
 
 
 def whole_seconds(ts: str | Column) -> Column:
-    """Whole seconds since 1970 of a timestamp_ntz, truncating the fraction.
+    """Whole seconds since 1970-01-01 of a timestamp_ntz (fraction truncated),
+    computed from its wall-clock parts, so no session time zone is involved.
 
     Differences of these values count second boundaries between two times,
     e.g. 00:00:00.9 -> 00:02:01.1 is 121, not 120.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), col(ts))
-    return (micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)
+    t = col(ts)
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
 def repair_clock(ts: str | Column, firmware: str | Column, rules: CleaningRules = DEFAULT.cleaning) -> Column:
@@ -90,18 +94,19 @@ def with_event_flags(events: DataFrame, rules: CleaningRules = DEFAULT.cleaning)
 
 
 def drop_resent_copies(events: DataFrame, keep_copy_count: bool = False) -> DataFrame:
-    """One row per event_id.  Copies are whole-row identical, so any copy will do.
+    """One row per event_id.  Copies are whole-row identical, so grouping on
+    every column keeps exactly one of them; the hash aggregate combines
+    copies map-side before the shuffle.
 
     With ``keep_copy_count`` an ``_n_copies`` column counts how many raw rows
     each kept row stands for (for audits).
     """
-    others = [c for c in events.columns if c != "event_id"]
-    aggs = [F.first(c).alias(c) for c in others]
     if keep_copy_count:
-        aggs.append(F.count(F.lit(1)).alias("_n_copies"))
-    return events.groupBy("event_id").agg(*aggs).select(
-        *events.columns, *(["_n_copies"] if keep_copy_count else [])
-    )
+        return events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n_copies"))
+    return events.distinct()
+
+
+_SLICE_SECONDS = {"hour": 3600, "day": 86400, "week": 7 * 86400}
 
 
 def mark_retries(events: DataFrame, rules: CleaningRules = DEFAULT.cleaning) -> DataFrame:
@@ -112,45 +117,41 @@ def mark_retries(events: DataFrame, rules: CleaningRules = DEFAULT.cleaning) ->
     set, else (rider_id, station_id, event_type).  Predecessor = previous row
     of the key ordered by (event_ts_fixed, event_id), whether or not that row
     is itself a retry.  Rows without rider_id or event_ts_fixed never retry
-    and are never a predecessor.
+    and are never a predecessor: each gets a key of its own.
     """
+    slice_len = _SLICE_SECONDS[rules.retry_slice]
+    if slice_len <= rules.retry_window_sec:
+        raise ValueError("time slices must be longer than the retry window")
+    eligible = F.col("rider_id").isNotNull() & F.col("event_ts_fixed").isNotNull()
     by_battery = F.col("battery_in_id").isNotNull()
-    eligible_cond = F.col("rider_id").isNotNull() & F.col("event_ts_fixed").isNotNull()
+    sec = whole_seconds("event_ts_fixed")
     keyed = events.withColumns(
         {
-            "_k_rider": F.col("rider_id"),
-            # station_id is never NULL in valid input; a sentinel keeps the key
-            # non-NULL anyway so the plain equi-join below cannot lose a row.
+            "_elig": F.coalesce(eligible, F.lit(False)),
+            "_sec": sec,
             "_k_station": F.coalesce(F.col("station_id"), F.lit("\u0000")),
             "_k_by_battery": by_battery,
-            "_k_value": F.when(by_battery, F.col("battery_in_id")).otherwise(F.col("event_type")),
-            "_slice": F.date_trunc(rules.retry_slice, F.col("event_ts_fixed")),
-            "_sec": whole_seconds("event_ts_fixed"),
+            "_k_value": F.when(~eligible, F.col("event_id").cast("string"))
+            .when(by_battery, F.col("battery_in_id"))
+            .otherwise(F.col("event_type")),
         }
+    ).withColumn("_slice", F.floor(F.col("_sec") / slice_len))
+    # Rows near the end of their slice are also sent, as ghosts, to the next one.
+    in_tail = F.col("_elig") & (F.col("_sec") >= (F.col("_slice") + 1) * slice_len - rules.retry_window_sec)
+    spread = keyed.select(
+        "*",
+        F.posexplode(
+            F.when(in_tail, F.array(F.col("_slice"), F.col("_slice") + 1)).otherwise(F.array(F.col("_slice")))
+        ).alias("_ghost", "_s"),
+    )
+    window = Window.partitionBy("rider_id", "_k_station", "_k_by_battery", "_k_value", "_s").orderBy(
+        "_sec", "event_ts_fixed", "event_id"
     )
-    eligible = keyed.filter(eligible_cond)
-    others = keyed.filter(~eligible_cond | eligible_cond.isNull())
-
-    key_slice = [*_RETRY_KEY, "_slice"]
-    # Last whole second of each (key, slice) and, per key, that of the previous slice.
-    slices = eligible.groupBy(*key_slice).agg(F.max("_sec").alias("_slice_last"))
-    prev_slice = slices.withColumn(
-        "_prev_slice_last",
-        F.lag("_slice_last").over(Window.partitionBy(*_RETRY_KEY).orderBy("_slice")),
-    ).drop("_slice_last")
-
-    in_slice = Window.partitionBy(*key_slice).orderBy("event_ts_fixed", "event_id")
-    marked = (
-        eligible.join(prev_slice, on=key_slice, how="inner")
-        .withColumn("_prev_sec", F.coalesce(F.lag("_sec").over(in_slice), F.col("_prev_slice_last")))
-        .withColumn(
-            "_is_retry",
-            F.coalesce(F.col("_sec") - F.col("_prev_sec") <= rules.retry_window_sec, F.lit(False)),
-        )
-        .drop("_prev_slice_last", "_prev_sec")
+    marked = spread.withColumn("_prev_sec", F.lag("_sec").over(window)).filter(F.col("_ghost") == 0)
+    is_retry = F.coalesce(
+        F.col("_elig") & (F.col("_sec") - F.col("_prev_sec") <= rules.retry_window_sec), F.lit(False)
     )
-    out_cols = [*events.columns, "_is_retry"]
-    return marked.select(*out_cols).unionByName(others.withColumn("_is_retry", F.lit(False)).select(*out_cols))
+    return marked.withColumn("_is_retry", is_retry).select(*events.columns, "_is_retry")
 
 
 def annotate_swap_events(raw: DataFrame, rules: CleaningRules = DEFAULT.cleaning) -> DataFrame:
