@@ -22,6 +22,7 @@ from swapkit.operators import kpis as K
 from swapkit.operators import regression as R
 from swapkit.operators.prefix import prefix_sums, with_range_id
 from swapkit.operators.kpis import non_test
+from swapkit.plans.cleaning import CLEAN_RIDERS_SQL, CLEAN_SWAP_EVENTS_SQL
 from swapkit.plans.network import network_kpis_of
 from swapkit.plans.partners import partner_value_subset_cost_of
 from swapkit.plans.riders import pilot_swaps_of
@@ -367,3 +368,108 @@ def wave_joint_regression(spark: SparkSession, data_dir: str) -> DataFrame:
             features.append(name)
     features.append("is_contested")
     return R.ols_terms(spark, design, "failure_rate", features)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Full statements where SQL can state the result; statistic-only statements
+# (no p-values: the SQL engine has no distribution functions) otherwise.
+
+SOH_KM_PAIRS_SQL = f"""
+SELECT b.current_soh_pct AS x, c.km_since_last_swap AS y, c.is_soc_soh_over_100
+FROM ({CLEAN_SWAP_EVENTS_SQL}) c JOIN batteries b ON b.battery_id = c.battery_out_id
+WHERE c.event_type = 'swap_completed' AND NOT c.is_test_station AND b.current_soh_pct IS NOT NULL
+  AND c.km_since_last_swap BETWEEN 0 AND 500
+"""
+
+
+def _spearman_sql(pairs_sql: str) -> str:
+    return f"""
+WITH p AS ({pairs_sql}),
+r AS (SELECT x, y,
+        (2 * rank() OVER (ORDER BY x) + count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+        (2 * rank() OVER (ORDER BY y) + count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry
+      FROM p)
+SELECT count(*) AS n, corr(x, y) AS pearson_r, corr(rx, ry) AS spearman_r FROM r
+"""
+
+
+SOH_KM_CORRELATION_STATS_SQL = _spearman_sql(SOH_KM_PAIRS_SQL)
+
+SOH_KM_SENSITIVITY_SQL = f"""
+WITH b AS ({_spearman_sql(SOH_KM_PAIRS_SQL)}),
+f AS ({_spearman_sql(SOH_KM_PAIRS_SQL + " AND c.is_soc_soh_over_100 = false")})
+SELECT 'pearson_r' AS metric, b.pearson_r AS base, f.pearson_r AS filtered, f.pearson_r - b.pearson_r AS difference FROM b, f
+UNION ALL SELECT 'spearman_r', b.spearman_r, f.spearman_r, f.spearman_r - b.spearman_r FROM b, f
+UNION ALL SELECT 'n', b.n::DOUBLE, f.n::DOUBLE, f.n::DOUBLE - b.n::DOUBLE FROM b, f
+"""
+
+SOH_RANGE_PROXY_CORRELATION_STATS_SQL = _spearman_sql(f"""
+SELECT b.current_soh_pct AS x, c.soc_out_pct - c.soc_in_pct AS y
+FROM ({CLEAN_SWAP_EVENTS_SQL}) c JOIN batteries b ON b.battery_id = c.battery_out_id
+WHERE c.event_type = 'swap_completed' AND NOT c.is_test_station AND b.current_soh_pct IS NOT NULL
+  AND c.soc_in_pct IS NOT NULL AND c.soc_out_pct IS NOT NULL
+""")
+
+SOH_KM_BINNED_DISTRIBUTION_SQL = f"""
+WITH p AS ({SOH_KM_PAIRS_SQL}),
+r AS (SELECT min(x) AS lo, (max(x) - min(x)) / 10 AS w FROM p),
+b AS (SELECT p.y, r.lo, r.w,
+        CASE WHEN r.w = 0 THEN 1 ELSE least(greatest(ceil((p.x - r.lo) / r.w), 1), 10) END::INTEGER AS bin_no
+      FROM p, r),
+q AS (SELECT bin_no, any_value(lo) AS lo, any_value(w) AS w, count(*) AS n, quantile_cont(y, 0.25) AS q1,
+             quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3 FROM b GROUP BY bin_no)
+SELECT q.bin_no, q.lo + (q.bin_no - 1) * q.w AS bin_low, q.lo + q.bin_no * q.w AS bin_high, q.n, q.q1, q.median, q.q3,
+       min(b.y) FILTER (WHERE b.y >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(b.y) FILTER (WHERE b.y <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+FROM q JOIN b USING (bin_no) GROUP BY ALL
+"""
+
+FAILURE_CHI_SQUARE_BY_STATION_STATS_SQL = f"""
+WITH c AS (SELECT station_id AS level, count(*) FILTER (WHERE event_type <> 'swap_completed') AS a,
+                  count(*) FILTER (WHERE event_type = 'swap_completed') AS b
+           FROM ({CLEAN_SWAP_EVENTS_SQL}) e GROUP BY station_id),
+t AS (SELECT count(*) AS k, sum(a) AS sa, sum(b) AS sb, sum(a + b) AS n FROM c),
+x AS (SELECT sum(power(abs(a - (a + b) * sa / n) - CASE WHEN k = 2 THEN least(0.5, abs(a - (a + b) * sa / n)) ELSE 0 END, 2)
+                 / ((a + b) * sa / n)
+               + power(abs(b - (a + b) * sb / n) - CASE WHEN k = 2 THEN least(0.5, abs(b - (a + b) * sb / n)) ELSE 0 END, 2)
+                 / ((a + b) * sb / n)) AS chi2
+      FROM c, t)
+SELECT 'station_id' AS group_col, k AS n_levels, n, chi2, k - 1 AS dof, sqrt(chi2 / (n * (least(k, 2) - 1))) AS cramers_v
+FROM x, t
+"""
+
+HIGH_RISK_SEGMENT_RELATIVE_RISK_STATS_SQL = f"""
+WITH e AS (
+  SELECT (r.vehicle_class = '3W' AND month(c.event_ts_fixed) BETWEEN 3 AND 9
+          AND (hour(c.event_ts_fixed) BETWEEN 17 AND 21 OR NOT hour(c.event_ts_fixed) BETWEEN 6 AND 21)) IS TRUE AS seg,
+         c.event_type <> 'swap_completed' AS failed
+  FROM ({CLEAN_SWAP_EVENTS_SQL}) c JOIN riders r USING (rider_id)
+  WHERE NOT c.is_test_station AND r.vehicle_class IS NOT NULL),
+k AS (SELECT count(*) FILTER (WHERE seg AND failed)::DOUBLE AS a, count(*) FILTER (WHERE seg AND NOT failed)::DOUBLE AS b,
+             count(*) FILTER (WHERE NOT seg AND failed)::DOUBLE AS c, count(*) FILTER (WHERE NOT seg AND NOT failed)::DOUBLE AS d
+      FROM e)
+SELECT (a + b)::BIGINT AS n_segment, (c + d)::BIGINT AS n_rest, a / (a + b) AS segment_failure_rate,
+       c / (c + d) AS rest_failure_rate, (a / (a + b)) / (c / (c + d)) AS relative_risk,
+       exp(ln((a / (a + b)) / (c / (c + d))) - 1.96 * sqrt(1 / a - 1 / (a + b) + 1 / c - 1 / (c + d))) AS rr_ci_low,
+       exp(ln((a / (a + b)) / (c / (c + d))) + 1.96 * sqrt(1 / a - 1 / (a + b) + 1 / c - 1 / (c + d))) AS rr_ci_high
+FROM k
+"""
+
+PRICING_PILOT_DID_STATS_SQL = f"""
+WITH s AS (
+  SELECT (r.home_city IN ('Bengaluru', 'Pune'))::INT AS g,
+         (c.event_ts_fixed >= TIMESTAMP '2024-10-01 00:00:00')::INT AS t, c.amount_charged_inr AS y
+  FROM ({CLEAN_SWAP_EVENTS_SQL}) c JOIN ({CLEAN_RIDERS_SQL}) r USING (rider_id)
+  WHERE c.event_type = 'swap_completed' AND NOT c.is_test_station AND r.home_city IS NOT NULL
+    AND c.event_ts_fixed IS NOT NULL AND c.amount_charged_inr IS NOT NULL),
+cell AS (SELECT g, t, count(*) AS n, avg(y) AS m, sum(y * y) - count(*) * avg(y) * avg(y) AS ss FROM s GROUP BY g, t),
+w AS (SELECT max(m) FILTER (WHERE g = 0 AND t = 0) AS m00, max(m) FILTER (WHERE g = 0 AND t = 1) AS m01,
+             max(m) FILTER (WHERE g = 1 AND t = 0) AS m10, max(m) FILTER (WHERE g = 1 AND t = 1) AS m11,
+             max(n) FILTER (WHERE g = 0 AND t = 0) AS n00, max(n) FILTER (WHERE g = 0 AND t = 1) AS n01,
+             max(n) FILTER (WHERE g = 1 AND t = 0) AS n10, max(n) FILTER (WHERE g = 1 AND t = 1) AS n11,
+             sum(ss) / (sum(n) - 4) AS s2, sum(n) AS n FROM cell)
+SELECT 'intercept' AS term, m00 AS coef, sqrt(s2 / n00) AS std_err, n FROM w
+UNION ALL SELECT 'is_pilot', m10 - m00, sqrt(s2 * (1.0 / n10 + 1.0 / n00)), n FROM w
+UNION ALL SELECT 'is_post', m01 - m00, sqrt(s2 * (1.0 / n01 + 1.0 / n00)), n FROM w
+UNION ALL SELECT 'is_pilot:is_post', m11 - m10 - m01 + m00, sqrt(s2 * (1.0 / n00 + 1.0 / n01 + 1.0 / n10 + 1.0 / n11)), n FROM w
+"""
