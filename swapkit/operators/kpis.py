@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapkit.config import FAILURE_TYPE_RATES
+from swapkit.operators.economics import margin_rollup
 from swapkit.functions.columns import (
     count_if,
     is_completed,
@@ -78,13 +79,24 @@ NETWORK_KPI_COLUMNS = (
 
 def network_kpis(events: DataFrame, margins: DataFrame) -> DataFrame:
     """Monthly scorecard: counts of ``events`` joined to the mean margin of
-    ``margins`` (months without a margin row drop out)."""
+    ``margins`` (row-level unit margins; months without one drop out)."""
     avg_margin = margins.groupBy("month").agg(
         F.avg("contribution_margin_inr").alias("avg_contribution_margin_per_swap")
     )
     return monthly_counts(events).join(avg_margin, "month", "inner").select(*NETWORK_KPI_COLUMNS)
 
 
+def network_scorecard(events: DataFrame, stations: DataFrame, batteries: DataFrame) -> DataFrame:
+    """Monthly scorecard with one pass over the events: the margin part is a
+    (station, month) roll-up (see ``economics.margin_rollup``), joined at
+    month level to the monthly counts; months without a completed swap at a
+    known station drop out."""
+    margins = margin_rollup(events, stations, batteries, ["month"]).filter(F.col("_n_completed_known") > 0)
+    return monthly_counts(events).join(
+        margins.select("month", F.col("avg_margin").alias("avg_contribution_margin_per_swap")), "month", "inner"
+    ).select(*NETWORK_KPI_COLUMNS)
+
+
 def indexed_series(kpis: DataFrame, metrics=("completed_swaps", "revenue_inr", "failure_rate")) -> DataFrame:
     """Each metric divided by its value in the earliest month, times 100.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from swapkit.operators import contingency as CT
 from swapkit.operators import correlation as CR
 from swapkit.operators import kpis as K
 from swapkit.operators import regression as R
-from swapkit.operators.prefix import prefix_sums, with_range_id
+from swapkit.operators.prefix import prefix_sums
+from swapkit.sources.store import cut_lineage
 from swapkit.operators.kpis import non_test
 from swapkit.plans.cleaning import CLEAN_RIDERS_SQL, CLEAN_SWAP_EVENTS_SQL
 from swapkit.plans.network import network_kpis_of
@@ -175,7 +177,16 @@ def approx_soh_km_spearman(spark: SparkSession, data_dir: str, n_bins: int = 200
     """
     w = Workspace(spark, data_dir)
     p = soh_km_pairs(w, False)
-    binned = with_range_id(with_range_id(p, "x", n_bins, "bx"), "y", n_bins, "by")
+    probs = [i / n_bins for i in range(1, n_bins)]
+    cuts = p.agg(
+        F.percentile_approx("x", probs, 10 * n_bins).alias("cx"),
+        F.percentile_approx("y", probs, 10 * n_bins).alias("cy"),
+    ).first()
+    binned = p
+    for col, cut, out in (("x", cuts["cx"], "bx"), ("y", cuts["cy"], "by")):
+        splits = [float("-inf"), *sorted({float(c) for c in (cut or [])}), float("inf")]
+        binned = Bucketizer(splits=splits, inputCol=col, outputCol=out).transform(binned)
+    binned = cut_lineage(binned.select(F.col("bx").cast("int"), F.col("by").cast("int")))
     cells = binned.groupBy("bx", "by").agg(F.count(F.lit(1)).alias("w"))
 
     def mean_ranks(col):
