@@ -42,6 +42,11 @@ CITY_VARIANTS = {
 }
 CITY_MAP = {variant: city for city, variants in CITY_VARIANTS.items() for variant in variants}
 
+# Weather bands of a city-day: (label, upper bound inclusive), ascending; a value
+# takes the first band whose bound it does not exceed, the last band (None) the rest.
+RAIN_BANDS_MM = (("dry", 0.0), ("light", 10.0), ("moderate", 30.0), ("heavy", None))
+TEMP_BANDS_C = (("cool", 20.0), ("mild", 30.0), ("hot", 35.0), ("very_hot", None))
+
 # Words left out of the ticket vocabulary: English and Hindi filler words plus
 # words that appear in almost every complaint.
 TICKET_STOP_WORDS = (

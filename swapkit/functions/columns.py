@@ -81,6 +81,17 @@ def season(ts: str | Column) -> Column:
     return expr.otherwise(SEASON_REST)
 
 
+def band(c: str | Column, bands, unknown: str = "unknown") -> Column:
+    """Label of the first (label, upper bound) band whose inclusive bound the
+    value does not exceed; a final band with bound None takes larger values
+    and NULL gives ``unknown``."""
+    x = col(c)
+    expr = F.when(x.isNull(), unknown)
+    for label, upper in bands:
+        expr = expr.otherwise(label) if upper is None else expr.when(x <= upper, label)
+    return expr
+
+
 def starts_with(c: str | Column, prefix: str) -> Column:
     """Case-sensitive prefix test (NULL for NULL input)."""
     return col(c).startswith(prefix)

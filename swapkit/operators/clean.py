@@ -240,3 +240,21 @@ def non_canonical_cities(context: DataFrame, canonical) -> DataFrame:
         .groupBy(F.col("city").alias("city_value"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def city_days(context: DataFrame, mapping: dict[str, str] = CITY_MAP) -> DataFrame:
+    """One row per canonical city and day of the daily city context.
+
+    Spelling variants are standardised with the rider city map; if two rows
+    then describe the same city and day, their measures are averaged and the
+    day counts as a holiday when any row says so (NULLs are ignored).
+    """
+    return (
+        context.withColumn("city", standardize_city("city", mapping))
+        .groupBy("city", "context_date")
+        .agg(
+            F.avg("rainfall_mm").alias("rainfall_mm"),
+            F.avg("avg_temp_c").alias("avg_temp_c"),
+            F.bool_or("is_public_holiday").alias("is_public_holiday"),
+        )
+    )

@@ -77,3 +77,55 @@ def attach_rider_attributes(df: DataFrame, riders_clean: DataFrame) -> DataFrame
     return df.join(
         riders_clean.select("rider_id", "vehicle_class", "signup_channel", "home_city"), "rider_id", "left"
     )
+
+
+def retention_by_partner(windows: DataFrame, riders_clean: DataFrame, partners: DataFrame,
+                         latest_ts, days: int) -> DataFrame:
+    """30-day return and activity of fleet-partner riders against other riders.
+
+    ``windows`` is one row per rider (``rider_windows``).  Riders fall in
+    ``fleet_partner`` (a partner id on the rider record), ``other`` (known
+    rider without a partner) or ``unknown_rider`` (not in the rider table).
+    One roll-up gives a row per partner, a total per group (partner_id
+    'ALL') and a grand total (group 'ALL'); partner names are joined to the
+    few aggregated rows only.  Censored riders (first attempt within
+    ``days`` of the latest event) are counted and also left out of
+    ``uncensored_return_rate``.
+    """
+    r = riders_clean.select("rider_id", "partner_id", F.lit(True).alias("_known"))
+    group = (
+        F.when(F.col("_known").isNull(), "unknown_rider")
+        .when(F.col("partner_id").isNotNull(), "fleet_partner")
+        .otherwise("other")
+    )
+    returned = F.col("swaps_in_window") > 0
+    censored = F.col("first_ts") > latest_ts - F.make_dt_interval(F.lit(days))
+    base = windows.join(r, "rider_id", "left").select(
+        group.alias("rider_group"), "partner_id", "swaps_in_window",
+        returned.alias("_returned"), censored.alias("_censored"),
+    )
+    rolled = base.rollup("rider_group", "partner_id").agg(
+        F.grouping_id().alias("_g"),
+        F.count(F.lit(1)).alias("n_riders"),
+        F.count_if(F.col("_returned")).alias("returned"),
+        F.avg("swaps_in_window").alias("avg_swaps_30d"),
+        F.count_if(F.col("_censored")).alias("censored_riders"),
+        F.count_if(F.col("_returned") & ~F.col("_censored")).alias("_returned_uncensored"),
+    )
+    kept = rolled.filter((F.col("_g") > 0) | (F.col("rider_group") == "fleet_partner")).select(
+        F.when(F.col("_g") == 3, "ALL").otherwise(F.col("rider_group")).alias("rider_group"),
+        F.when(F.col("_g") > 0, "ALL").otherwise(F.col("partner_id")).alias("partner_id"),
+        "n_riders",
+        "returned",
+        F.try_divide(F.col("returned").cast("double"), F.col("n_riders")).alias("return_rate"),
+        "avg_swaps_30d",
+        "censored_riders",
+        F.try_divide(
+            F.col("_returned_uncensored").cast("double"), F.col("n_riders") - F.col("censored_riders")
+        ).alias("uncensored_return_rate"),
+    )
+    names = partners.select("partner_id", "partner_name", "partner_segment")
+    return kept.join(names, "partner_id", "left").select(
+        "rider_group", "partner_id", "partner_name", "partner_segment", "n_riders", "returned",
+        "return_rate", "avg_swaps_30d", "censored_riders", "uncensored_return_rate",
+    )

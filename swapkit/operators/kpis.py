@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from swapkit.config import FAILURE_TYPE_RATES
 from swapkit.operators.economics import margin_rollup
 from swapkit.functions.columns import (
+    band,
     count_if,
     is_completed,
+    hour_bucket,
     is_failure,
     month_start,
     safe_div,
@@ -272,3 +274,121 @@ def median_of_others(df: DataFrame, value_col: str) -> Column:
     lo = others_at(F.floor((m + 1) / 2))
     hi = others_at(F.ceil((m + 1) / 2))
     return F.when(m > 0, (lo + hi) / 2)
+
+
+# ------------------------------------------------------------------ supply and context
+
+NO_BATTERY = "failed_no_charged_battery"
+
+
+def station_daypart_supply(status: DataFrame) -> DataFrame:
+    """Per station and day part of the hourly telemetry: snapshot hours, hours
+    with a battery count, hours with no charged battery and the mean count."""
+    avail = F.col("charged_batteries_available")
+    return status.groupBy("station_id", hour_bucket("status_hour").alias("hour_bucket")).agg(
+        F.count(F.lit(1)).alias("telemetry_hours"),
+        F.count(avail).alias("counted_hours"),
+        count_if(avail == 0).alias("stockout_hours"),
+        F.avg(avail).alias("avg_charged_available"),
+    )
+
+
+def station_daypart_outcomes(events: DataFrame) -> DataFrame:
+    """Per station and day part of the (timed) events: attempts, failures for
+    want of a charged battery and all other failures."""
+    no_battery = F.col("event_type") == NO_BATTERY
+    return events.groupBy("station_id", hour_bucket("event_ts_fixed").alias("hour_bucket")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        count_if(no_battery).alias("no_battery_failures"),
+        count_if(is_failure() & ~no_battery).alias("other_failures"),
+    )
+
+
+def supply_against_failures(stations: DataFrame, supply: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Stock-out share of telemetry hours beside the failure rates of the same
+    station and day part.  Both inputs are already one row per station and day
+    part, so the outer join runs on small tables; a side that is missing
+    counts as zero hours or attempts."""
+    keys = ["station_id", "hour_bucket"]
+    counts = ("telemetry_hours", "counted_hours", "stockout_hours", "attempts",
+              "no_battery_failures", "other_failures")
+    joined = supply.join(outcomes, keys, "full").withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in counts}
+    )
+    return (
+        stations.select("station_id", "city")
+        .join(joined, "station_id", "inner")
+        .withColumns({
+            "stockout_share": safe_div(F.col("stockout_hours"), F.col("counted_hours")),
+            "no_battery_failure_rate": safe_div(F.col("no_battery_failures"), F.col("attempts")),
+            "other_failure_rate": safe_div(F.col("other_failures"), F.col("attempts")),
+        })
+        .select("station_id", "city", "hour_bucket", "telemetry_hours", "counted_hours", "stockout_hours",
+                "stockout_share", "avg_charged_available", "attempts", "no_battery_failures",
+                "other_failures", "no_battery_failure_rate", "other_failure_rate")
+    )
+
+
+def city_day_outcomes(events: DataFrame, stations: DataFrame) -> DataFrame:
+    """Attempts, failures and queue-wait sums per city and day.
+
+    Events are first reduced to one row per station and day (partial
+    aggregation absorbs a hot station), and only that table meets the
+    station dimension, so the big side never shuffles on the join key."""
+    per_station_day = events.groupBy("station_id", F.to_date("event_ts_fixed").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        count_if(is_failure()).alias("failed"),
+        count_if(F.col("event_type") == NO_BATTERY).alias("no_battery"),
+        count_if(F.col("event_type") == "abandoned_queue").alias("abandoned"),
+        F.sum("queue_wait_sec").alias("wait_sum"),
+        F.count("queue_wait_sec").alias("wait_n"),
+    )
+    sums = ("attempts", "failed", "no_battery", "abandoned", "wait_sum", "wait_n")
+    return (
+        per_station_day.join(stations.select("station_id", "city"), "station_id", "left")
+        .groupBy("city", "day")
+        .agg(*[F.sum(c).alias(c) for c in sums])
+    )
+
+
+def context_effects(outcomes: DataFrame, days: DataFrame, rain_bands, temp_bands) -> DataFrame:
+    """Failure and queue-wait rates by rainfall band, temperature band and
+    holiday, plus an ``all`` baseline row, over the city-days with attempts.
+
+    Each city-day is tagged once per factor (unpivot), so all factors come
+    out of a single aggregation; city-days without context fall in
+    ``unknown``."""
+    d = outcomes.join(
+        days.withColumnRenamed("context_date", "day"), ["city", "day"], "left"
+    )
+    holiday = (
+        F.when(F.col("is_public_holiday"), "holiday")
+        .when(~F.col("is_public_holiday"), "working_day")
+        .otherwise("unknown")
+    )
+    tags = F.array(
+        F.struct(F.lit("all").alias("factor"), F.lit("all").alias("level")),
+        F.struct(F.lit("rainfall").alias("factor"), band("rainfall_mm", rain_bands).alias("level")),
+        F.struct(F.lit("temperature").alias("factor"), band("avg_temp_c", temp_bands).alias("level")),
+        F.struct(F.lit("holiday").alias("factor"), holiday.alias("level")),
+    )
+    tagged = d.select("*", F.inline(tags))
+    agg = tagged.groupBy("factor", "level").agg(
+        F.count(F.lit(1)).alias("city_days"),
+        F.sum("attempts").cast("long").alias("attempts"),
+        F.sum("failed").alias("_failed"),
+        F.sum("no_battery").alias("_no_battery"),
+        F.sum("abandoned").alias("_abandoned"),
+        F.sum("wait_sum").alias("_wait_sum"),
+        F.sum("wait_n").alias("_wait_n"),
+    )
+    return agg.select(
+        "factor",
+        "level",
+        "city_days",
+        "attempts",
+        safe_div(F.col("_failed"), F.col("attempts")).alias("failure_rate"),
+        safe_div(F.col("_no_battery"), F.col("attempts")).alias("no_battery_rate"),
+        safe_div(F.col("_abandoned"), F.col("attempts")).alias("abandoned_queue_rate"),
+        safe_div(F.col("_wait_sum"), F.col("_wait_n")).alias("avg_queue_wait_sec"),
+    )

@@ -113,13 +113,13 @@ def pilot_revenue_trend(spark: SparkSession, data_dir: str, settings: Settings =
 
 # ---------------------------------------------------------------- reference SQL
 
-_RIDER_EVENTS_SQL = f"""
+RIDER_EVENTS_SQL = f"""
 SELECT * FROM ({CLEAN_SWAP_EVENTS_SQL}) c
 WHERE NOT is_test_station AND rider_id IS NOT NULL AND event_ts_fixed IS NOT NULL
 """
 
 RIDER_WINDOWS_SQL = f"""
-WITH e AS ({_RIDER_EVENTS_SQL}),
+WITH e AS ({RIDER_EVENTS_SQL}),
 f AS (SELECT rider_id, arg_min(event_id, (event_ts_fixed, event_id)) AS first_id FROM e GROUP BY rider_id),
 fe AS (SELECT e.rider_id, e.event_ts_fixed AS first_ts, e.event_type AS first_outcome,
               e.queue_wait_sec AS first_queue_wait_sec, e.station_id AS first_station_id
@@ -136,7 +136,7 @@ RETENTION_COHORTS_SQL = f"""
 SELECT rider_id, first_ts AS first_event_ts, first_outcome AS first_swap_outcome, first_queue_wait_sec,
        first_station_id, vehicle_class, signup_channel, home_city,
        (swaps_in_window > 0)::INTEGER AS returned_within_window,
-       first_ts > (SELECT max(event_ts_fixed) FROM ({_RIDER_EVENTS_SQL})) - INTERVAL 30 DAY AS is_censored
+       first_ts > (SELECT max(event_ts_fixed) FROM ({RIDER_EVENTS_SQL})) - INTERVAL 30 DAY AS is_censored
 FROM ({RIDER_WINDOWS_SQL})
 """
 

@@ -119,6 +119,18 @@ def approx_service_wait_quantiles(spark: SparkSession, data_dir: str, rel_error:
     )
 
 
+def station_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of telemetry hours with no charged battery per station and day
+    part, beside the failure rates for want of a battery and for any other
+    reason, to tell supply shortage from other failures."""
+    w = Workspace(spark, data_dir)
+    return K.supply_against_failures(
+        w.real_stations,
+        K.station_daypart_supply(w.raw.station_hourly_status),
+        K.station_daypart_outcomes(w.network_events),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _STATION_PARTS_SQL = f"""
@@ -222,3 +234,35 @@ CITY_MAP_LABELS_SQL = f"""
 SELECT city, count(*) AS n_stations, avg(longitude) AS label_lon, max(latitude) + 0.15 AS label_lat
 FROM ({STATION_MAP_POINTS_SQL}) GROUP BY city
 """
+
+_DAY_PART_SQL = """CASE WHEN hour({ts}) BETWEEN 6 AND 10 THEN 'morning_peak'
+     WHEN hour({ts}) BETWEEN 11 AND 16 THEN 'midday'
+     WHEN hour({ts}) BETWEEN 17 AND 21 THEN 'evening_peak' ELSE 'night' END"""
+
+STATION_HOURLY_AVAILABILITY_SQL = f"""
+WITH sup AS (
+  SELECT station_id, {_DAY_PART_SQL.format(ts="status_hour")} AS hour_bucket, count(*) AS telemetry_hours,
+         count(charged_batteries_available) AS counted_hours,
+         count(*) FILTER (WHERE charged_batteries_available = 0) AS stockout_hours,
+         avg(charged_batteries_available) AS avg_charged_available
+  FROM station_hourly_status GROUP BY ALL),
+ev AS (
+  SELECT station_id, {_DAY_PART_SQL.format(ts="event_ts_fixed")} AS hour_bucket, count(*) AS attempts,
+         count(*) FILTER (WHERE event_type = 'failed_no_charged_battery') AS no_battery_failures,
+         count(*) FILTER (WHERE event_type NOT IN ('swap_completed', 'failed_no_charged_battery')) AS other_failures
+  FROM ({CLEAN_SWAP_EVENTS_SQL}) c WHERE NOT is_test_station AND event_ts_fixed IS NOT NULL GROUP BY ALL),
+j AS (
+  SELECT coalesce(sup.station_id, ev.station_id) AS station_id, coalesce(sup.hour_bucket, ev.hour_bucket) AS hour_bucket,
+         coalesce(telemetry_hours, 0) AS telemetry_hours, coalesce(counted_hours, 0) AS counted_hours,
+         coalesce(stockout_hours, 0) AS stockout_hours, avg_charged_available,
+         coalesce(attempts, 0) AS attempts, coalesce(no_battery_failures, 0) AS no_battery_failures,
+         coalesce(other_failures, 0) AS other_failures
+  FROM sup FULL JOIN ev ON sup.station_id = ev.station_id AND sup.hour_bucket = ev.hour_bucket)
+SELECT j.station_id, s.city, hour_bucket, telemetry_hours, counted_hours, stockout_hours,
+       stockout_hours::DOUBLE / nullif(counted_hours, 0) AS stockout_share, avg_charged_available,
+       attempts, no_battery_failures, other_failures,
+       no_battery_failures::DOUBLE / nullif(attempts, 0) AS no_battery_failure_rate,
+       other_failures::DOUBLE / nullif(attempts, 0) AS other_failure_rate
+FROM j JOIN stations s ON s.station_id = j.station_id
+WHERE NOT starts_with(s.station_id, 'STN-TST')
+"""

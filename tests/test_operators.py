@@ -6,9 +6,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from swapkit.config import RAIN_BANDS_MM
 from swapkit.functions import distributions as D
+from swapkit.functions.columns import band
 from swapkit.functions.multiple import holm
 from swapkit.operators import clean as C
+from swapkit.operators import cohorts as H
 from swapkit.operators import contingency as CT
 from swapkit.operators import correlation as CR
 from swapkit.operators import evaluation as EV
@@ -141,6 +144,75 @@ def test_city_map(spark):
     assert unmapped == {"Goa": 1, "bombay": 1}
 
 
+def test_band_upper_bounds_are_inclusive(spark):
+    vals = [None, 0.0, 0.05, 10.0, 10.01, 30.0, 31.0]
+    df = spark.createDataFrame([(v,) for v in vals], "r double")
+    got = [r[0] for r in df.select(band("r", RAIN_BANDS_MM)).collect()]
+    assert got == ["unknown", "dry", "light", "light", "moderate", "moderate", "heavy"]
+
+
+def test_city_days_merges_spelling_variants(spark):
+    d1, d2 = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
+    rows = [("Bengaluru", d1, 10.0, 20.0, False), (" BLR", d1, 20.0, None, True),
+            ("Pune", d1, None, None, None), ("Goa", d2, 1.0, 25.0, False)]
+    ctx = spark.createDataFrame(
+        rows, "city string, context_date date, rainfall_mm double, avg_temp_c double, is_public_holiday boolean"
+    )
+    got = {(r["city"], r["context_date"]): (r["rainfall_mm"], r["avg_temp_c"], r["is_public_holiday"])
+           for r in C.city_days(ctx).collect()}
+    assert got == {("Bengaluru", d1): (15.0, 20.0, True), ("Pune", d1): (None, None, None),
+                   ("Goa", d2): (1.0, 25.0, False)}
+
+
+def test_supply_against_failures_keeps_one_sided_rows(spark):
+    status = spark.createDataFrame(
+        [("S1", dt.datetime(2024, 5, 1, 7), 0), ("S1", dt.datetime(2024, 5, 2, 8), 5),
+         ("S1", dt.datetime(2024, 5, 3, 9), None), ("S2", dt.datetime(2024, 5, 1, 23), 0),
+         ("STN-TST-1", dt.datetime(2024, 5, 1, 7), 0)],
+        "station_id string, status_hour timestamp_ntz, charged_batteries_available int",
+    )
+    ev = events(spark, [
+        {"station_id": "S1", "event_ts": dt.datetime(2024, 5, 1, 7, 5), "event_type": "failed_no_charged_battery"},
+        {"station_id": "S1", "event_ts": dt.datetime(2024, 5, 1, 7, 9), "event_type": "abandoned_queue"},
+        {"station_id": "S1", "event_ts": dt.datetime(2024, 5, 1, 12, 0)},
+    ]).withColumn("event_ts_fixed", F.col("event_ts"))
+    stations = spark.createDataFrame([("S1", "Pune"), ("S2", "Pune")], "station_id string, city string")
+    out = K.supply_against_failures(stations, K.station_daypart_supply(status), K.station_daypart_outcomes(ev))
+    got = {(r["station_id"], r["hour_bucket"]): r for r in out.collect()}
+    assert set(got) == {("S1", "morning_peak"), ("S1", "midday"), ("S2", "night")}
+    m = got[("S1", "morning_peak")]
+    assert (m["telemetry_hours"], m["counted_hours"], m["stockout_hours"]) == (3, 2, 1)
+    assert (m["stockout_share"], m["avg_charged_available"]) == (0.5, 2.5)
+    assert (m["attempts"], m["no_battery_failure_rate"], m["other_failure_rate"]) == (2, 0.5, 0.5)
+    mid = got[("S1", "midday")]
+    assert (mid["telemetry_hours"], mid["stockout_share"], mid["attempts"], mid["other_failure_rate"]) == (0, None, 1, 0.0)
+    night = got[("S2", "night")]
+    assert (night["stockout_share"], night["attempts"], night["no_battery_failure_rate"]) == (1.0, 0, None)
+
+
+def test_retention_by_partner_groups_and_censoring(spark):
+    t = dt.datetime(2024, 1, 1)
+    windows = spark.createDataFrame(
+        [("R1", t, 3), ("R2", t, 0), ("R3", t, 1), ("R4", dt.datetime(2024, 3, 1), 0), ("R5", t, 2)],
+        "rider_id string, first_ts timestamp_ntz, swaps_in_window long",
+    )
+    riders = spark.createDataFrame(
+        [("R1", "P1"), ("R2", "P1"), ("R4", None), ("R5", "P9")], "rider_id string, partner_id string"
+    )
+    partners = spark.createDataFrame([("P1", "Alpha", "parcel")], "partner_id string, partner_name string, partner_segment string")
+    latest = F.lit(dt.datetime(2024, 3, 15)).cast("timestamp_ntz")
+    got = {(r["rider_group"], r["partner_id"]): r for r in H.retention_by_partner(windows, riders, partners, latest, 30).collect()}
+    assert set(got) == {("fleet_partner", "P1"), ("fleet_partner", "P9"), ("fleet_partner", "ALL"),
+                        ("other", "ALL"), ("unknown_rider", "ALL"), ("ALL", "ALL")}
+    p1 = got[("fleet_partner", "P1")]
+    assert (p1["partner_name"], p1["n_riders"], p1["returned"], p1["return_rate"], p1["avg_swaps_30d"]) == ("Alpha", 2, 1, 0.5, 1.5)
+    assert got[("fleet_partner", "P9")]["partner_name"] is None
+    other = got[("other", "ALL")]
+    assert (other["n_riders"], other["censored_riders"], other["uncensored_return_rate"]) == (1, 1, None)
+    assert (got[("unknown_rider", "ALL")]["n_riders"], got[("ALL", "ALL")]["n_riders"]) == (1, 5)
+    assert got[("ALL", "ALL")]["uncensored_return_rate"] == 0.75
+
+
 def test_upper_iqr_fence(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 1, 2, 2, 3, 50)], "v double")
     out = K.upper_iqr_outliers(df, "v").collect()
