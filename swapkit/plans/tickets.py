@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapkit.config import TICKET_STOP_WORDS
-from swapkit.functions.columns import safe_div
+from swapkit.functions.columns import count_if, safe_div
 from swapkit.operators import text as T
 from swapkit.plans.workspace import Workspace
 
@@ -37,6 +37,49 @@ def csat_by_resolution_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Resolution-time marks of the per-category view, in hours.
+RESOLUTION_FAST_HOURS = 24.0
+RESOLUTION_SLOW_HOURS = 72.0
+
+
+def ticket_resolution_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticket category and for all tickets ('ALL'): shares resolved,
+    escalated and still open, mean resolution hours, the shares of timed
+    tickets resolved within a day and taking over three days, and CSAT
+    coverage, to find the categories that stay unresolved longest.  One
+    roll-up aggregation; a NULL category stays its own group."""
+    t = Workspace(spark, data_dir).raw.support_tickets
+    h = F.col("resolution_hours")
+    status = F.col("resolution_status")
+    agg = t.rollup("category").agg(
+        F.grouping("category").alias("_g"),
+        F.count(F.lit(1)).alias("n_tickets"),
+        count_if(status == "resolved").alias("_resolved"),
+        count_if(status == "escalated").alias("_escalated"),
+        count_if(status == "open").alias("_open"),
+        F.count(h).alias("n_with_hours"),
+        F.avg(h).alias("avg_resolution_hours"),
+        count_if(h <= RESOLUTION_FAST_HOURS).alias("_fast"),
+        count_if(h > RESOLUTION_SLOW_HOURS).alias("_slow"),
+        F.count("csat_score").alias("_csat_n"),
+        F.avg("csat_score").alias("avg_csat"),
+    )
+    n = F.col("n_tickets")
+    return agg.select(
+        F.when(F.col("_g") == 1, F.lit("ALL")).otherwise(F.col("category")).alias("category"),
+        "n_tickets",
+        safe_div(F.col("_resolved"), n).alias("resolved_share"),
+        safe_div(F.col("_escalated"), n).alias("escalated_share"),
+        safe_div(F.col("_open"), n).alias("open_share"),
+        "n_with_hours",
+        "avg_resolution_hours",
+        safe_div(F.col("_fast"), F.col("n_with_hours")).alias("within_24h_share"),
+        safe_div(F.col("_slow"), F.col("n_with_hours")).alias("over_72h_share"),
+        safe_div(F.col("_csat_n"), n).alias("csat_coverage_rate"),
+        "avg_csat",
+    )
+
+
 def _commented(w: Workspace) -> DataFrame:
     return w.raw.support_tickets.filter(F.col("rider_comment").isNotNull())
 
@@ -150,3 +193,26 @@ n AS (SELECT category, count(*) AS n_comments FROM support_tickets WHERE rider_c
 SELECT category, word_rank::INTEGER AS word_rank, word, n_occurrences, n_comments
 FROM r JOIN n USING (category) WHERE word_rank <= 6
 """
+
+TICKET_RESOLUTION_BY_CATEGORY_SQL = """
+WITH g AS (
+  SELECT category, 0 AS is_all, count(*) AS n, count(*) FILTER (WHERE resolution_status = 'resolved') AS res,
+         count(*) FILTER (WHERE resolution_status = 'escalated') AS esc,
+         count(*) FILTER (WHERE resolution_status = 'open') AS opn,
+         count(resolution_hours) AS nh, avg(resolution_hours) AS ah,
+         count(*) FILTER (WHERE resolution_hours <= 24) AS fast, count(*) FILTER (WHERE resolution_hours > 72) AS slow,
+         count(csat_score) AS nc, avg(csat_score) AS ac
+  FROM support_tickets GROUP BY category
+  UNION ALL
+  SELECT 'ALL', 1, count(*), count(*) FILTER (WHERE resolution_status = 'resolved'),
+         count(*) FILTER (WHERE resolution_status = 'escalated'), count(*) FILTER (WHERE resolution_status = 'open'),
+         count(resolution_hours), avg(resolution_hours),
+         count(*) FILTER (WHERE resolution_hours <= 24), count(*) FILTER (WHERE resolution_hours > 72),
+         count(csat_score), avg(csat_score)
+  FROM support_tickets)
+SELECT category, n AS n_tickets, res::DOUBLE / n AS resolved_share, esc::DOUBLE / n AS escalated_share,
+       opn::DOUBLE / n AS open_share, nh AS n_with_hours, ah AS avg_resolution_hours,
+       fast::DOUBLE / nullif(nh, 0) AS within_24h_share, slow::DOUBLE / nullif(nh, 0) AS over_72h_share,
+       nc::DOUBLE / n AS csat_coverage_rate, ac AS avg_csat
+FROM g
+"""
