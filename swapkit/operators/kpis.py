@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapkit.config import FAILURE_TYPE_RATES
+from swapkit.operators.clean import whole_seconds
 from swapkit.operators.economics import margin_rollup
 from swapkit.functions.columns import (
     band,
@@ -392,3 +393,58 @@ def context_effects(outcomes: DataFrame, days: DataFrame, rain_bands, temp_bands
         safe_div(F.col("_abandoned"), F.col("attempts")).alias("abandoned_queue_rate"),
         safe_div(F.col("_wait_sum"), F.col("_wait_n")).alias("avg_queue_wait_sec"),
     )
+
+
+# ------------------------------------------------------------------ pack health from swaps
+
+
+def pack_health_readings(events: DataFrame, pct_max: float = 100.0) -> DataFrame:
+    """(battery_id, day, soh) readings of completed swaps: the health of the
+    pack handed out and of the pack handed back, on a zone-free day axis.
+    Readings outside 0..``pct_max`` or without a pack id are left out."""
+    done = events.filter(is_completed())
+    day = whole_seconds("event_ts_fixed") / 86400.0
+    issued = done.select(F.col("battery_out_id").alias("battery_id"), day.alias("day"), F.col("soh_out_pct").alias("soh"))
+    returned = done.select(F.col("battery_in_id").alias("battery_id"), day.alias("day"), F.col("soh_in_pct").alias("soh"))
+    return issued.unionByName(returned).filter(
+        F.col("battery_id").isNotNull() & F.col("soh").between(0.0, pct_max)
+    )
+
+
+def pack_health_trend(readings: DataFrame, min_readings: int = 3) -> DataFrame:
+    """Per pack: least-squares health slope over time and the loss per swap.
+
+    The slope is a grouped ``regr_slope`` (moment sums, partial aggregation),
+    so a pack with a huge share of readings still ships one partial row per
+    task.  Loss per swap spreads the fitted loss over the reading span across
+    the swap steps between the first and last reading.  Packs with fewer than
+    ``min_readings`` readings or a zero time span have no trend."""
+    per = readings.groupBy("battery_id").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        (F.max("day") - F.min("day")).alias("span_days"),
+        F.regr_slope("soh", "day").alias("_slope"),
+    )
+    return per.filter(
+        (F.col("n_readings") >= min_readings) & (F.col("span_days") > 0) & F.col("_slope").isNotNull()
+    ).select(
+        "battery_id",
+        "n_readings",
+        "span_days",
+        (-F.col("_slope")).alias("loss_per_day"),
+        (-F.col("_slope") * F.col("span_days") / (F.col("n_readings") - 1)).alias("loss_per_swap"),
+    )
+
+
+def health_loss_by_supplier(trend: DataFrame, batteries: DataFrame) -> DataFrame:
+    """Mean per-pack health loss per day and per 100 swaps by supplier (packs
+    missing from the battery table form a NULL supplier group)."""
+    return (
+        trend.join(batteries.select("battery_id", "supplier"), "battery_id", "left")
+        .groupBy("supplier")
+        .agg(
+            F.count(F.lit(1)).alias("n_batteries"),
+            F.sum("n_readings").alias("n_readings"),
+            F.avg("loss_per_day").alias("avg_soh_loss_per_day"),
+            (F.avg("loss_per_swap") * 100.0).alias("avg_soh_loss_per_100_swaps"),
+        )
+    )

@@ -213,6 +213,31 @@ def test_retention_by_partner_groups_and_censoring(spark):
     assert got[("ALL", "ALL")]["uncensored_return_rate"] == 0.75
 
 
+def test_pack_health_trend_and_supplier_means(spark):
+    day0 = dt.datetime(2024, 5, 1, 9, 0)
+    rows = []
+    for i in range(5):
+        # Pack P1 is handed out once a day and loses 0.1 health points per day.
+        rows.append({"event_ts": day0 + dt.timedelta(days=i), "battery_out_id": "P1", "soh_out_pct": 90.0 - 0.1 * i})
+    rows += [
+        {"event_ts": day0, "battery_in_id": "P2", "soh_in_pct": 80.0},
+        {"event_ts": day0 + dt.timedelta(days=1), "battery_in_id": "P2", "soh_in_pct": 130.0},
+        {"event_ts": day0 + dt.timedelta(days=2), "battery_in_id": "P2", "soh_in_pct": 79.0},
+        {"event_ts": day0, "battery_out_id": "P3", "soh_out_pct": 70.0, "event_type": "abandoned_queue"},
+    ]
+    ev = events(spark, rows).withColumn("event_ts_fixed", F.col("event_ts"))
+    readings = K.pack_health_readings(ev)
+    trend = {r["battery_id"]: r for r in K.pack_health_trend(readings).collect()}
+    assert set(trend) == {"P1"}
+    assert trend["P1"]["n_readings"] == 5
+    assert math.isclose(trend["P1"]["loss_per_day"], 0.1, rel_tol=1e-9)
+    assert math.isclose(trend["P1"]["loss_per_swap"], 0.1, rel_tol=1e-9)
+    batteries = spark.createDataFrame([("P1", "Acme")], "battery_id string, supplier string")
+    out = K.health_loss_by_supplier(K.pack_health_trend(readings), batteries).collect()
+    assert [(r["supplier"], r["n_batteries"], r["n_readings"]) for r in out] == [("Acme", 1, 5)]
+    assert math.isclose(out[0]["avg_soh_loss_per_100_swaps"], 10.0, rel_tol=1e-9)
+
+
 def test_upper_iqr_fence(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 1, 2, 2, 3, 50)], "v double")
     out = K.upper_iqr_outliers(df, "v").collect()
