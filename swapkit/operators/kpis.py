@@ -402,11 +402,12 @@ def pack_health_readings(events: DataFrame, pct_max: float = 100.0) -> DataFrame
     """(battery_id, day, soh) readings of completed swaps: the health of the
     pack handed out and of the pack handed back, on a zone-free day axis.
     Readings outside 0..``pct_max`` or without a pack id are left out."""
-    done = events.filter(is_completed())
     day = whole_seconds("event_ts_fixed") / 86400.0
-    issued = done.select(F.col("battery_out_id").alias("battery_id"), day.alias("day"), F.col("soh_out_pct").alias("soh"))
-    returned = done.select(F.col("battery_in_id").alias("battery_id"), day.alias("day"), F.col("soh_in_pct").alias("soh"))
-    return issued.unionByName(returned).filter(
+    both = F.array(
+        F.struct(F.col("battery_out_id").alias("battery_id"), day.alias("day"), F.col("soh_out_pct").alias("soh")),
+        F.struct(F.col("battery_in_id").alias("battery_id"), day.alias("day"), F.col("soh_in_pct").alias("soh")),
+    )
+    return events.filter(is_completed()).select(F.inline(both)).filter(
         F.col("battery_id").isNotNull() & F.col("soh").between(0.0, pct_max)
     )
 
