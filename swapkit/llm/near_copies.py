@@ -23,14 +23,15 @@ document; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapkit.llm.common import load, text_or_empty
+from swapkit.llm.common import load, small_side, text_or_empty
 from swapkit.llm.word_hashes import scramble, slices, whole_windows, window_hashes, word_hashes
 from swapkit.sources.store import cut_lineage
 
@@ -39,6 +40,7 @@ SIMILARITY = 0.8
 BANDS, BAND_DRAWS = 12, 4
 SAMPLES = BANDS * BAND_DRAWS
 COUNTERS = 1 << 16
+RARE = 0.01
 SLICE_CHARACTERS = 1_000_000
 
 
@@ -79,9 +81,9 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def shingle_weights(names: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Inverse document frequency; a shingle that all documents hold keeps a
-    small weight."""
-    return np.log(1.02 / np.maximum(shares[names % COUNTERS], 1e-6)).astype(np.float32)
+    """Inverse document frequency.  It is the same for all shingles in at most
+    ``RARE`` of the documents, and small but positive for one that all hold."""
+    return np.log(1.02 / np.maximum(shares[names % COUNTERS], RARE)).astype(np.float32)
 
 
 def _gamma_quantiles(n: int) -> np.ndarray:
@@ -134,23 +136,31 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, shares: np.ndarray) -> float:
 
 
 def _signatures(docs: DataFrame, shares: np.ndarray) -> DataFrame:
-    """Id, packed shingles and draws of each document that has words."""
+    """Id, digest of the shingles, and draws of each document that has words."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in slices(batches, SLICE_CHARACTERS):
             names, counts = shingles(rows["text"].tolist())
-            draws = draw_samples(names, counts, shares)
-            packed = [x.tobytes() for x in np.split(names, np.cumsum(counts)[:-1])]
-            used = counts > 0
+            lists = np.split(names, np.cumsum(counts)[:-1])
             yield pd.DataFrame(
                 {
-                    "id": rows["id"][used],
-                    "shingles": [x for x, u in zip(packed, used) if u],
-                    "draws": list(draws.view(np.int64)),
+                    "id": rows["id"][counts > 0],
+                    "content": [hashlib.md5(x.tobytes()).digest() for x in lists if len(x)],
+                    "draws": list(draw_samples(names, counts, shares).view(np.int64)),
                 }
             )
 
-    return docs.where("id IS NOT NULL").mapInPandas(sign, "id long, shingles binary, draws array<long>")
+    return docs.mapInPandas(sign, "id long, content binary, draws array<long>")
+
+
+def _packed_shingles(docs: DataFrame) -> DataFrame:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in slices(batches, SLICE_CHARACTERS):
+            names, counts = shingles(rows["text"].tolist())
+            packed = [x.tobytes() for x in np.split(names, np.cumsum(counts)[:-1])]
+            yield pd.DataFrame({"id": rows["id"], "shingles": packed})
+
+    return docs.mapInPandas(pack, "id long, shingles binary")
 
 
 def _similar(pairs: DataFrame, shares: np.ndarray) -> DataFrame:
@@ -167,42 +177,35 @@ def _similar(pairs: DataFrame, shares: np.ndarray) -> DataFrame:
 def similar_pairs(docs: DataFrame) -> DataFrame:
     """Pairs (id, pivot) that connect all near-duplicates found, exact copies
     included.  ``docs`` has the columns id (whole number) and text."""
+    docs = docs.where("id IS NOT NULL")
     shares = _frequencies(docs)
     signed = cut_lineage(_signatures(docs, shares))
-    # Documents with the same shingles need one comparison between them all.
-    contents = signed.select("id", F.xxhash64("shingles").alias("content"), F.crc32("shingles").alias("check"))
-    first = contents.groupBy("content", "check").agg(F.min("id").alias("pivot"))
-    copies = contents.join(first, ["content", "check"]).select("id", "pivot")
-    copies = cut_lineage(copies.where("id <> pivot"))
-    distinct = signed.dropDuplicates(["id"]).join(copies.select("id").distinct(), "id", "left_anti")
-
-    bands = F.array(
-        *[
-            F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *[F.col("draws")[b * BAND_DRAWS + i] for i in range(BAND_DRAWS)]).alias("key"))
-            for b in range(BANDS)
-        ]
-    )
-    groups = distinct.select("id", "draws", F.explode(bands).alias("at")).select("id", "at.*", "draws")
-    groups = cut_lineage(_larger_than_one(groups))
-    compared = cut_lineage(distinct.join(groups.select("id").distinct(), "id", "left_semi").select("id", "shingles"))
+    # One of the documents with the same shingles stands for all of them.
+    first = signed.groupBy("content").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = cut_lineage(signed.select("id", "content").join(first, "content").where("id <> pivot").select("id", "pivot"))
+    distinct = signed.join(small_side(copies.select("id")), "id", "left_anti")
+
+    def band_key(band: int) -> Column:
+        return F.xxhash64(F.lit(band), *[F.col("draws")[band * BAND_DRAWS + i] for i in range(BAND_DRAWS)])
+
+    bands = F.array(*[F.struct(F.lit(b).alias("band"), band_key(b).alias("key")) for b in range(BANDS)])
+    groups = cut_lineage(_larger_than_one(distinct.select("id", F.explode(bands).alias("at")).select("id", "at.*")))
+    members = small_side(groups.select("id").distinct())
+    compared = cut_lineage(_packed_shingles(docs.join(members, "id", "left_semi")))
+    draws = distinct.join(members, "id", "left_semi").select("id", "draws")
+
     links, narrowing = copies, 0
     while not groups.isEmpty():
-        pivots = groups.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        pivots = pivots.select("band", "key", F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high")).alias("pivot"))
-        members = groups.join(pivots, ["band", "key"]).where("id <> pivot")
-        pairs = members.select("id", "pivot").distinct()
-        found = cut_lineage(
-            _similar(
-                pairs.join(compared, "id").join(
-                    compared.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot"
-                ),
-                shares,
-            )
-        )
+        ends = groups.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        pivot = F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high"))
+        others = groups.join(ends.select("band", "key", pivot.alias("pivot")), ["band", "key"]).where("id <> pivot")
+        pairs = others.select("id", "pivot").distinct().join(compared, "id")
+        pivots = compared.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+        found = cut_lineage(_similar(pairs.join(pivots, "pivot"), shares))
         links = links.unionByName(found.where("alike").select("id", "pivot"))
-        unlike = members.join(found.where("NOT alike"), ["id", "pivot"], "left_semi")
-        next_draw = F.element_at("draws", F.pmod((F.col("band") + 1) * BAND_DRAWS + narrowing, F.lit(SAMPLES)).cast("int") + 1)
-        narrower = unlike.select("id", "band", F.xxhash64("key", next_draw).alias("key"), "draws")
+        unlike = others.join(found.where("NOT alike"), ["id", "pivot"], "left_semi").join(draws, "id")
+        place = F.pmod((F.col("band") + 1) * BAND_DRAWS + narrowing, F.lit(SAMPLES)).cast("int")
+        narrower = unlike.select("id", "band", F.xxhash64("key", F.get("draws", place)).alias("key"))
         groups, narrowing = cut_lineage(_larger_than_one(narrower)), narrowing + 1
     return links
 

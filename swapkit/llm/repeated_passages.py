@@ -7,9 +7,11 @@ stand for, so they agree on all executors, and equal passages get equal symbols
 except near their ends.  For every symbol the words are known on which it
 depends; a window that holds all of them has the symbol wherever it occurs.
 
-1. A symbol of the last round that occurs in one document only proves that no
-   window around it repeats.  One shuffle of symbols settles which are shared.
-2. Windows whose symbols are all shared are compared by their own hashes; one
+1. A symbol of an early round that occurs in one document only proves that no
+   window around it repeats.  Two neighbouring symbols of a late round are a long
+   passage; if a smaller document has them too, all windows in it repeat.  One
+   shuffle of symbols settles both.
+2. The windows that this leaves open are compared by their own hashes; one
    shuffle finds the smallest document that holds each.
 3. Words covered by a window that a smaller document also holds are removed.
 
@@ -26,6 +28,7 @@ is removed; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -36,7 +39,8 @@ from swapkit.llm.common import load, text_or_empty
 from swapkit.llm.word_hashes import join_names, scramble, slices, whole_windows, window_hashes, word_hashes
 
 WINDOW = 13
-ROUNDS = 3
+#: Early rounds leave symbols of two to three words, late ones of about twenty.
+EARLY_ROUNDS, LATE_ROUNDS = 3, 12
 SLICE_CHARACTERS = 3_000_000
 
 _FAR = np.int64(1) << 40
@@ -60,7 +64,7 @@ class Symbols:
 
     def _keep(self, kept: np.ndarray) -> None:
         for field in ("name", "text", "first", "needs_from", "needs_to"):
-            setattr(self, field, getattr(self, field)[kept])
+            setattr(self, field, getattr(self, field).take(kept))
 
     def name_runs(self) -> None:
         """Replace a run of one symbol by a symbol for it and the run's length.
@@ -77,35 +81,55 @@ class Symbols:
         self._keep(begins)
         self.name, self.needs_from, self.needs_to = name, needs_from, needs_to
 
-    def name_pairs(self, salt: int) -> None:
+    def name_pairs(self, round_: int) -> None:
         """A bit of each symbol makes it a left or a right half; neighbours that
         are a left and a right half become one symbol."""
         if not len(self.name):
             return
-        right_half = (scramble(self.name ^ np.uint64(salt)) >> np.uint64(63)).astype(bool)
+        right_half = scramble(self.name + np.uint64(round_)) >= np.uint64(1 << 63)
         paired = np.append(~right_half[:-1] & right_half[1:] & (self.text[1:] == self.text[:-1]), False)
-        taken = np.concatenate([[False], paired[:-1]])
-        left, right = self._neighbours_need()
-        alone = ~paired & ~taken
-        needs_from = np.where(alone & right_half, np.minimum(self.needs_from, left), self.needs_from)
-        needs_to = np.where(alone & ~right_half, np.maximum(self.needs_to, right), self.needs_to)
         first = np.flatnonzero(paired)
+        if round_ < EARLY_ROUNDS:
+            left, right = self._neighbours_need()
+            needs_from = np.where(right_half, np.minimum(self.needs_from, left), self.needs_from)
+            needs_to = np.where(right_half, self.needs_to, np.maximum(self.needs_to, right))
+            needs_to[first] = self.needs_to[first + 1]
+            self.needs_from, self.needs_to = needs_from, needs_to
         name = self.name.copy()
         name[first] = join_names(self.name[first], self.name[first + 1])
-        needs_to[first] = self.needs_to[first + 1]
-        self.name, self.needs_from, self.needs_to = name, needs_from, needs_to
-        self._keep(~taken)
+        self.name = name
+        kept = np.ones(len(name), dtype=bool)
+        kept[first + 1] = False
+        self._keep(np.flatnonzero(kept))
 
 
-def recompress(words: np.ndarray, counts: np.ndarray, rounds: int = ROUNDS) -> Symbols:
-    """Symbols of the last round."""
+def recompress(words: np.ndarray, counts: np.ndarray) -> Symbols:
+    """Symbols after the early rounds."""
     symbols = Symbols(words, counts)
     symbols.name_runs()
-    for i in range(rounds):
-        symbols.name_pairs(7919 * (i + 1))
+    for i in range(EARLY_ROUNDS):
+        symbols.name_pairs(i)
     return symbols
 
 
+def long_passages(symbols: Symbols, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Name, text, first word and end of each two neighbours after the late
+    rounds, or of the one symbol of a text.  Continues ``symbols`` in place."""
+    for i in range(EARLY_ROUNDS, LATE_ROUNDS):
+        symbols.name_pairs(i)
+    name, text, first = symbols.name, symbols.text, symbols.first
+    ends = np.append(first[1:], n_words)
+    with_next = np.append(text[1:] == text[:-1], False)[: len(name)]
+    only = ~with_next & ~np.append(False, with_next[:-1])[: len(name)]
+    two = np.flatnonzero(with_next)
+    one = np.flatnonzero(only)
+    names = join_names(np.append(name[two], name[one]), np.append(name[two + 1], np.full(len(one), 1, np.uint64)))
+    which = np.append(two, one)
+    ends = np.append(ends[two + 1], ends[one])
+    long = ends - first[which] >= WINDOW
+    return names[long], text[which][long], first[which][long], ends[long]
+
+
 def _usable(symbols: Symbols) -> np.ndarray:
     """Symbols that a window can hold with all that they depend on."""
     return symbols.needs_to - symbols.needs_from <= WINDOW
@@ -114,139 +138,210 @@ def _usable(symbols: Symbols) -> np.ndarray:
 def _around(symbols: Symbols, which: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which windows hold all that one of the given usable symbols depends on."""
     last = int(starts[-1]) + 1 if len(starts) else 0
-    change = np.zeros(last + 1, dtype=np.int32)
-    np.add.at(change, np.clip(symbols.needs_to[which] - WINDOW, 0, last), 1)
-    np.add.at(change, np.clip(symbols.needs_from[which] + 1, 0, last), -1)
+    begin = np.clip(symbols.needs_to[which] - WINDOW, 0, last)
+    end = np.clip(symbols.needs_from[which] + 1, 0, last)
+    change = np.bincount(begin, minlength=last + 1) - np.bincount(end, minlength=last + 1)
     return np.cumsum(change)[starts] > 0
 
 
-def _told(ids: np.ndarray, settled: list[bytes]) -> pd.DataFrame:
-    """Rows that tell documents what is settled without asking."""
-    names = scramble(ids.view(np.uint64)).view(np.int64)
-    return pd.DataFrame({"name": names, "id": ids, "documents": 0, "settled": settled})
-
-
-def _questions(ids: np.ndarray, names: np.ndarray) -> pd.DataFrame:
-    """Rows that settle which names other documents also hold.
-
-    ``ids`` and ``names`` are the occurrences in a slice.  The smallest document
-    with a name asks for it, and ``documents`` tells whether the slice has one or
-    more with it; the others are told at once."""
-    order = np.lexsort((ids, names))
-    ids, names = ids[order], names[order]
-    once = np.ones(len(ids), dtype=bool)
-    once[1:] = (ids[1:] != ids[:-1]) | (names[1:] != names[:-1])
-    ids, names = ids[once], names[once]
-    first = np.ones(len(ids), dtype=bool)
-    first[1:] = names[1:] != names[:-1]
-    documents = np.diff(np.append(np.flatnonzero(first), len(ids)))
-    asked = pd.DataFrame({"name": names[first].view(np.int64), "id": ids[first], "documents": np.minimum(documents, 2)})
-    asked["settled"] = None
-    known_ids, known = ids[~first], names[~first]
-    order = np.argsort(known_ids, kind="stable")
-    known_ids, known = known_ids[order], known[order]
-    borders = np.flatnonzero(np.diff(known_ids, prepend=known_ids[:1] - 1))
-    settled = [x.tobytes() for x in np.split(known, borders[1:])] if len(borders) else []
-    return pd.concat([asked, _told(known_ids[borders], settled)], ignore_index=True)[["name", "id", "documents", "settled"]]
-
-
-QUESTIONS = "name long, id long, documents int, settled binary"
-
-
-def _answers(questions: DataFrame, smallest: bool) -> DataFrame:
-    """Per document the names (packed 64-bit numbers) that another document, or
-    a smaller one, also holds."""
-    same = Window.partitionBy("name")
-    asked = F.col("settled").isNull()
-    if smallest:
-        shared = F.min(F.when(asked, F.col("id"))).over(same) < F.col("id")
-    else:
-        shared = F.sum("documents").over(same) > 1
-    return (
-        questions.withColumn("shared", shared)
-        .where(~asked | F.col("shared"))
-        .groupBy(F.col("id").alias("answered"))
-        .agg(F.collect_list(F.when(asked, F.col("name"))).alias("asked"), F.collect_list("settled").alias("settled"))
-    )
+def _smallest_first(ids: np.ndarray, names: np.ndarray) -> tuple[pd.DataFrame, np.ndarray]:
+    """One question for each name, asked by the smallest id that has it, and
+    which of the given occurrences belong to other ids."""
+    if not len(names):
+        return pd.DataFrame({"name": [], "id": [], "documents": []}), np.zeros(0, dtype=bool)
+    order = np.argsort(names)
+    new = np.flatnonzero(np.concatenate([[True], names[order][1:] != names[order][:-1]]))
+    least, most = np.minimum.reduceat(ids[order], new), np.maximum.reduceat(ids[order], new)
+    others = np.zeros(len(ids), dtype=bool)
+    others[order] = ids[order] != np.repeat(least, np.diff(np.append(new, len(ids))))
+    questions = {"name": names[order][new].view(np.int64), "id": least, "documents": np.where(most > least, 2, 1)}
+    return pd.DataFrame(questions), others
 
 
-def _names(asked: np.ndarray | None, settled: np.ndarray | None) -> np.ndarray:
-    parts = [np.asarray(asked if asked is not None else [], dtype=np.int64).view(np.uint64)]
-    parts += [np.frombuffer(x, dtype=np.uint64) for x in (settled if settled is not None else [])]
-    return np.concatenate(parts)
+def _by_text(texts: np.ndarray, values: np.ndarray, n: int) -> list[bytes]:
+    """The values of each of n texts, packed; ``values`` may have several columns."""
+    order = np.argsort(texts, kind="stable")
+    return [x.tobytes() for x in np.split(values[order], np.cumsum(np.bincount(texts, minlength=n))[:-1])]
+
+
+def _told(ids: np.ndarray, **answers: list[bytes]) -> pd.DataFrame:
+    """Rows that tell documents what is settled without asking."""
+    return pd.DataFrame({"name": scramble(ids.view(np.uint64)).view(np.int64), "id": ids, **answers})
 
 
 def _held(names: np.ndarray, texts: np.ndarray, answers: list[np.ndarray]) -> np.ndarray:
     """Whether each name is among the answers for its own text."""
-    of = np.repeat(np.arange(len(answers), dtype=np.uint64), [len(a) for a in answers])
-    keys = np.concatenate(answers) if answers else np.zeros(0, np.uint64)
-    return np.isin(names ^ scramble(texts.astype(np.uint64) + np.uint64(1)), keys ^ scramble(of + np.uint64(1)))
+    salts = scramble(np.arange(1, len(answers) + 1, dtype=np.uint64))
+    keys = np.sort(np.concatenate(answers).astype(np.uint64) ^ np.repeat(salts, [len(a) for a in answers]))
+    wanted = names.astype(np.uint64) ^ salts[texts]
+    found = np.zeros(len(wanted), dtype=bool)
+    if len(keys):
+        marks = np.zeros(1 << 22, dtype=bool)
+        marks[keys >> np.uint64(42)] = True
+        maybe = np.flatnonzero(marks[wanted >> np.uint64(42)])
+        place = np.minimum(np.searchsorted(keys, wanted[maybe]), len(keys) - 1)
+        found[maybe] = keys[place] == wanted[maybe]
+    return found
+
+
+def _unpack(column: pd.Series, kind: type) -> list[np.ndarray]:
+    """Joined arrays of each row; a cell holds a list of packed ones or NULL."""
+    return [np.frombuffer(b"".join(x), dtype=kind) if x is not None else np.zeros(0, kind) for x in column]
+
+
+def _numbers(column: pd.Series) -> list[np.ndarray]:
+    return [np.asarray(x if x is not None else [], dtype=np.int64).view(np.uint64) for x in column]
+
+
+#: Bits of a symbol's name that its own document is told.  A mistake costs an
+#: unneeded comparison at most.
+SHORT = (1 << 31) - 1
+
+SYMBOL_QUESTIONS = "name long, id long, documents int, passage boolean, symbols binary, passages binary"
 
 
 def _ask_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in slices(batches, SLICE_CHARACTERS):
+        ids, n = rows["id"].to_numpy(), len(rows)
         words, counts = word_hashes(rows["text"].tolist())
         symbols = recompress(words, counts)
-        use, ids = _usable(symbols), rows["id"].to_numpy()
-        yield _questions(ids[symbols.text[use]], symbols.name[use])
+        use = _usable(symbols)
+        names, texts = symbols.name[use], symbols.text[use]
         # Long runs leave windows without a usable symbol: they are compared in any case.
         starts = whole_windows(counts, WINDOW)
-        bare = starts[~_around(symbols, use, starts)]
-        documents = np.unique(ids[np.repeat(np.arange(len(counts)), counts)[bare]])
-        yield _told(documents, [b""] * len(documents))
+        bare = np.repeat(np.arange(n), counts)[starts[~_around(symbols, use, starts)]]
+        asked, told = _smallest_first(ids[texts], names)
+        symbols_told = _by_text(texts[told], (names[told] & np.uint64(SHORT)).astype(np.uint32), n)
+
+        names, texts, _, _ = long_passages(symbols, len(words))
+        asked_passages, told = _smallest_first(ids[texts], names)
+        passages_told = _by_text(texts[told], names[told], n)
+
+        some = np.array([bool(a or b) for a, b in zip(symbols_told, passages_told)], dtype=bool)
+        some[bare] = True
+        answers = _told(ids, symbols=symbols_told, passages=passages_told)[some]
+        yield pd.concat([asked.assign(passage=False), asked_passages.assign(passage=True), answers], ignore_index=True).reindex(
+            columns=["name", "id", "documents", "passage", "symbols", "passages"]
+        )
+
+
+def _settle_symbols(questions: DataFrame) -> DataFrame:
+    """Per document: its symbols that other documents have too, and its passages
+    that a smaller document has."""
+    same = Window.partitionBy("name")
+    shared = F.when(F.col("passage"), F.min("id").over(same) < F.col("id")).otherwise(F.sum("documents").over(same) > 1)
+    told = F.col("passage").isNull()
+    return (
+        questions.withColumn("shared", told | shared)
+        .where("shared")
+        .groupBy(F.col("id").alias("answered"))
+        .agg(
+            F.collect_list(F.when(~F.col("passage"), F.col("name").bitwiseAND(F.lit(SHORT)).cast("int"))).alias("asked_symbols"),
+            F.collect_list(F.when(F.col("passage"), F.col("name"))).alias("asked_passages"),
+            F.collect_list("symbols").alias("symbols"),
+            F.collect_list("passages").alias("passages"),
+        )
+    )
+
+
+WINDOW_QUESTIONS = "name long, id long, ranges binary"
+
+
+def _text_codes(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A number that tells texts with the same id apart."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(words, dtype=np.uint64)])
+    ends = np.cumsum(counts)
+    return (sums[ends] - sums[ends - counts]).view(np.int64)
 
 
 def _ask_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in slices(batches, SLICE_CHARACTERS):
+        ids, n = rows["id"].to_numpy(), len(rows)
         words, counts = word_hashes(rows["text"].tolist())
+        of, begins = np.repeat(np.arange(n), counts), np.cumsum(counts) - counts
         symbols = recompress(words, counts)
-        answers = [_names(a, s) for a, s in zip(rows["asked"], rows["settled"])]
-        # A symbol that only one document has rules out the windows around it.
-        alone = _usable(symbols) & ~_held(symbols.name, symbols.text, answers)
+        shared = [np.append(a, b) for a, b in zip(_numbers(rows["asked_symbols"]), _unpack(rows["symbols"], np.uint32))]
+        alone = _usable(symbols) & ~_held(symbols.name & np.uint64(SHORT), symbols.text, shared)
         starts = whole_windows(counts, WINDOW)
         starts = starts[~_around(symbols, alone, starts)]
-        ids = rows["id"].to_numpy()[np.repeat(np.arange(len(counts)), counts)[starts]]
-        yield _questions(ids, window_hashes(words, WINDOW)[starts])
+
+        names, texts, first, end = long_passages(symbols, len(words))
+        known = [np.append(a, b) for a, b in zip(_numbers(rows["asked_passages"]), _unpack(rows["passages"], np.uint64))]
+        held = _held(names, texts, known)
+        change = np.bincount(first[held], minlength=len(words) + 1)
+        change -= np.bincount(end[held] - WINDOW + 1, minlength=len(words) + 1)
+        settled = np.cumsum(change)[:-1] > 0
+        starts = starts[~settled[starts]]
+        asked, told = _smallest_first(ids[of[starts]], window_hashes(words, WINDOW)[starts])
+
+        # What is known to repeat goes on as ranges of window starts.
+        settled[starts[told]] = True
+        edge = np.flatnonzero(settled & np.append(True, ~settled[:-1] | (of[1:] != of[:-1]))[: len(of)])
+        last = np.flatnonzero(settled & np.append(~settled[1:] | (of[1:] != of[:-1]), True)[-len(of) :])
+        texts = of[edge]
+        ranges = np.stack([_text_codes(words, counts)[texts], edge - begins[texts], last + 1 - begins[texts]], axis=1)
+        answers = _told(ids, ranges=_by_text(texts, ranges.astype(np.int64), n))[np.bincount(texts, minlength=n) > 0]
+        yield pd.concat([asked, answers], ignore_index=True).reindex(columns=["name", "id", "ranges"])
+
+
+def _settle_windows(questions: DataFrame) -> DataFrame:
+    """Per document its windows that a smaller document has."""
+    told = F.col("ranges").isNotNull()
+    least = F.min(F.when(~told, F.col("id"))).over(Window.partitionBy("name"))
+    return (
+        questions.withColumn("repeats", told | (least < F.col("id")))
+        .where("repeats")
+        .groupBy(F.col("id").alias("answered"))
+        .agg(F.collect_list(F.when(~told, F.col("name"))).alias("windows"), F.collect_list("ranges").alias("ranges"))
+    )
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in slices(batches, SLICE_CHARACTERS):
         words, counts = word_hashes(rows["text"].tolist())
-        answers = [_names(a, s) for a, s in zip(rows["asked"], rows["settled"])]
+        ends = np.cumsum(counts)
+        begins = ends - counts
+        answers = _numbers(rows["windows"])
         starts = whole_windows(counts, WINDOW)
         texts = np.repeat(np.arange(len(counts)), counts)[starts]
-        touched = np.array([len(a) > 0 for a in answers], dtype=bool)[texts]
-        starts, texts = starts[touched], texts[touched]
+        asked = np.array([len(a) > 0 for a in answers], dtype=bool)[texts]
+        starts, texts = starts[asked], texts[asked]
         repeated = starts[_held(window_hashes(words, WINDOW)[starts], texts, answers)]
         change = np.zeros(len(words) + 1, dtype=np.int32)
         change[repeated] += 1
         change[repeated + WINDOW] -= 1
+        for begin, code, ranges in zip(begins, _text_codes(words, counts), _unpack(rows["ranges"], np.int64)):
+            for own, first, last in ranges.reshape(-1, 3):
+                if own == code:
+                    change[begin + first] += 1
+                    change[begin + last + WINDOW - 1] -= 1
         removed = np.cumsum(change)[:-1] > 0
-        kept, ends = [], np.cumsum(counts)
-        for text, end, count in zip(rows["text"], ends, counts):
-            own = text.encode("utf-8", "replace").split()
-            gone = removed[end - count : end]
-            kept.append(b" ".join([w for w, x in zip(own, gone.tolist()) if not x] if gone.any() else own).decode())
         totals = np.concatenate([[0], np.cumsum(removed)])
-        yield pd.DataFrame(
-            {"row_id": rows["row_id"], "n_words": counts, "n_removed": totals[ends] - totals[ends - counts], "kept": kept}
-        )
+        n_removed = totals[ends] - totals[begins]
+        kept = []
+        for text, begin, end, some in zip(rows["text"], begins, ends, n_removed):
+            own = text.encode("utf-8", "replace").split()
+            kept.append(b" ".join(compress(own, ~removed[begin:end]) if some else own).decode())
+        yield pd.DataFrame({"id": rows["id"], "n_words": counts, "n_removed": n_removed, "kept": kept})
+
+
+#: Stands for a missing id, so that texts are shuffled once for both joins.
+NO_ID = -(2**63)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, n_words, n_removed, and ``kept``, the
     remaining words joined by single spaces."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    compared = texts.where("id IS NOT NULL")
-    shared = _answers(compared.mapInPandas(_ask_symbols, QUESTIONS), smallest=False)
-    likely = texts.join(shared, F.col("id") == F.col("answered")).select("id", "text", "asked", "settled")
-    repeated = _answers(likely.mapInPandas(_ask_windows, QUESTIONS), smallest=True)
-    # An id travels as text next to the arrays, as it may be NULL here.
-    judged = texts.join(repeated, F.col("id") == F.col("answered"), "left").select(
-        F.col("id").cast("string").alias("row_id"), "text", "asked", "settled"
+    texts = docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), text_or_empty(text_col).alias("text")
+    )
+    own = F.col("id") == F.col("answered")
+    symbols = _settle_symbols(texts.where(F.col("id") != NO_ID).mapInPandas(_ask_symbols, SYMBOL_QUESTIONS))
+    windows = _settle_windows(texts.join(symbols, own).drop("answered").mapInPandas(_ask_windows, WINDOW_QUESTIONS))
+    kept = texts.join(windows, own, "left").drop("answered").mapInPandas(
+        _remove, "id long, n_words long, n_removed long, kept string"
     )
-    kept = judged.mapInPandas(_remove, "row_id string, n_words long, n_removed long, kept string")
-    return kept.select(F.col("row_id").cast("long").alias(id_col), "n_words", "n_removed", "kept")
+    return kept.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), "n_words", "n_removed", "kept")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,29 @@ def join_names(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return scramble(a * np.uint64(_ODD) + scramble(b))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+class _Powers:
+    """Powers of an odd number modulo 2**64, kept and extended as needed."""
+
+    def __init__(self, base: int) -> None:
+        self.base, self.known = base, np.ones(1, dtype=np.uint64)
+
+    def upto(self, n: int) -> np.ndarray:
+        if len(self.known) < n:
+            steps = np.full(max(n, 2 * len(self.known)), self.base, dtype=np.uint64)
+            steps[0] = 1
+            self.known = np.multiply.accumulate(steps)
+        return self.known[:n]
+
+
+_UP, _DOWN = _Powers(_ODD), _Powers(pow(_ODD, -1, 2**64))
+
+
+def _prefix_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums of codes times powers.  A difference of two, divided by the power at
+    its start, is a polynomial hash of the codes between them."""
+    out = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * _UP.upto(len(codes)), out=out[1:])
+    return out
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,11 +57,8 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" " + b" ".join(encoded) + b" ", dtype=np.uint8)
     edges = np.flatnonzero(np.diff(_SPACE[data])) + 1
     starts, ends = edges[::2], edges[1::2]
-    # Polynomial hashes of prefixes; dividing by the power at the start of a
-    # word makes its hash independent of the place.
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODES[data] * _powers(_ODD, len(data)), dtype=np.uint64)])
-    inverse = _powers(pow(_ODD, -1, 2**64), len(data))
-    hashes = scramble((sums[ends] - sums[starts]) * inverse[starts])
+    sums = _prefix_sums(_BYTE_CODES[data])
+    hashes = scramble((sums[ends] - sums[starts]) * _DOWN.upto(len(data))[starts])
     borders = np.cumsum([0] + [len(x) + 1 for x in encoded]) + 1
     return hashes, np.diff(np.searchsorted(starts, borders))
 
@@ -50,10 +66,8 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words, regardless of text borders."""
     n = max(0, len(words) - size + 1)
-    out = np.zeros(n, dtype=np.uint64)
-    for i in range(size):
-        out = scramble(out * np.uint64(_ODD) + words[i : i + n])
-    return out
+    sums = _prefix_sums(words)
+    return scramble((sums[size : size + n] - sums[:n]) * _DOWN.upto(n))
 
 
 def whole_windows(counts: np.ndarray, size: int) -> np.ndarray:
