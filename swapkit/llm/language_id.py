@@ -14,7 +14,6 @@ every document is ``und``; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,7 +28,6 @@ SLOT_CHARS = 512
 BLOCK_CHARS = 2048
 LEVEL = 6
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 #: Relative gain over the second language below which a text is rejected.
 MIN_MARGIN = 0.003
@@ -76,7 +74,7 @@ class CompressionClassifier:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its relative gain over the next best one."""
-        if text is None or not self.languages or not LETTER.search(text):
+        if text is None or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         text = text.lower()
         blocks = [text[i : i + BLOCK_CHARS].encode("utf-8", "replace") for i in range(0, len(text), BLOCK_CHARS)]

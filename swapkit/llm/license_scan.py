@@ -25,6 +25,7 @@ from swapkit.sources.store import cut_lineage
 
 #: Words of lower-cased text: ASCII digits, ASCII letters and all non-ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 THRESHOLD = 0.8
 
@@ -96,7 +97,9 @@ def scan_licenses(
     stride = max(len(text.split(" ")) for text in texts)
     least = min(math.ceil(THRESHOLD * len(set(text.split(" "))) - 1e-9) for text in texts)
 
-    words = F.regexp_extract_all(F.lower(text_or_empty(text_col)), F.lit(WORD), F.lit(0))
+    words = F.regexp_extract_all(
+        F.translate(text_or_empty(text_col), CAPITALS, CAPITALS.lower()), F.lit(WORD), F.lit(0)
+    )
     hit = lambda w, i: F.when(w.isin(vocabulary), F.struct(i.alias("at"), w.alias("word")))
     found = cut_lineage(
         docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"), words.alias("_words"))
@@ -112,23 +115,31 @@ def scan_licenses(
         F.explode(F.slice("words", F.lit(1), F.size("words") - F.col("need") + 1)).alias("word")
     ).distinct()
     rare = F.array(*[F.lit(r["word"]) for r in prefixes.collect()])
-    in_blocks = F.flatten(
+    part = lambda h: F.floor(h["at"] / stride)
+    spots = F.filter(
         F.transform(
-            F.filter("hits", lambda h: F.array_contains(rare, h["word"])),
-            lambda h: F.array(F.floor(h["at"] / stride), F.floor(h["at"] / stride) - 1),
-        )
+            "hits",
+            lambda h, i: F.when(F.array_contains(rare, h["word"]), F.struct(i.alias("index"), part(h).alias("part"))),
+        ),
+        lambda spot: spot.isNotNull(),
     )
+
+    def block_at(spot: Column, block: Column) -> Column:
+        near = F.slice("hits", F.greatest(F.lit(1), spot["index"] - 2 * stride), F.lit(4 * stride + 1))
+        inside = F.filter(near, lambda h: (part(h) == block) | (part(h) == block + 1))
+        return F.struct(block.alias("block"), inside.alias("hits"))
+
+    def new_blocks(spot: Column, i: Column) -> Column:
+        """The two blocks around a spot without those of the spot before."""
+        before = F.get(F.col("spots"), i - 1)["part"]
+        new = F.filter(F.array(spot["part"] - 1, spot["part"]), lambda b: before.isNull() | (b > before))
+        return F.transform(new, lambda b: block_at(spot, b))
+
     blocks = (
         found.where(F.size("hits") >= least)
-        .select("_row", "hits", F.explode(F.array_distinct(in_blocks)).alias("block"))
-        .select(
-            "_row",
-            "block",
-            F.filter(
-                "hits", lambda h: (h["at"] >= F.col("block") * stride) & (h["at"] < (F.col("block") + 2) * stride)
-            ).alias("hits"),
-        )
-        .withColumn("held", F.array_distinct("hits.word"))
+        .select("_row", "hits", spots.alias("spots"))
+        .select("_row", F.explode(F.flatten(F.transform("spots", new_blocks))).alias("at"))
+        .select("_row", "at.*", F.array_distinct("at.hits.word").alias("held"))
         .where(F.size("held") >= least)
     )
     index = templates.select("*", F.posexplode(F.slice("words", F.lit(1), F.size("words") - F.col("need") + 1)).alias("position", "rare_word"))

@@ -52,7 +52,9 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     names, texts_of = window_hashes(words, SHINGLE)[starts], of[starts]
     short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
     ends = np.cumsum(counts)
-    rest = np.array([scramble(words[ends[i] - counts[i] : ends[i]]).sum() for i in short], dtype=np.uint64)
+    places = np.arange(SHINGLE, dtype=np.uint64)
+    rest = [scramble(words[ends[i] - counts[i] : ends[i]] + places[: counts[i]]).sum() for i in short]
+    rest = np.array(rest, dtype=np.uint64)
     names = (np.concatenate([names, rest]) >> np.uint64(32)).astype(np.uint32)
     texts_of = np.concatenate([texts_of, short])
     order = np.argsort((texts_of.astype(np.uint64) << np.uint64(32)) | names)

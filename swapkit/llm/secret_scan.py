@@ -85,6 +85,9 @@ class FormatAutomaton:
                     self.seen.append(Counter())
                 state = self.next[state][c]
             self.seen[state][""] += 1
+        classes = Counter("".join(examples).translate(TO_CLASS))
+        all_seen = classes.total() + 0.5 * len(IN_CLASS)
+        self.usual = {c: (classes[c] + 0.5) / all_seen for c in IN_CLASS}
         self._merge_states()
 
     def _differ(self, a: int, b: int) -> bool:
@@ -130,12 +133,13 @@ class FormatAutomaton:
                             frontier.append((into, x))
 
     def likelihood(self, text: str) -> float:
-        """Mean log-likelihood of a character, smoothed over the classes."""
+        """Mean log-likelihood of a character.  What a state has not seen is as
+        likely as in all examples together."""
         state: int | None = 0
         total = 0.0
         for c in text.translate(TO_CLASS):
             seen = self.seen[state] if state is not None else Counter()
-            total += math.log((seen[c] + 0.5) / (seen.total() + 0.5 * len(CLASSES)) / IN_CLASS[c])
+            total += math.log((seen[c] + self.usual[c]) / (seen.total() + 1) / IN_CLASS[c])
             state = self.next[state].get(c) if state is not None else None
         return total / max(1, len(text))
 
