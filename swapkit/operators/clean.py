@@ -7,9 +7,9 @@ keeps the decision columns, so the cleaned table, the step audit and the
 incremental jobs all share the same logic.
 
 Scale notes.  Re-sent copies are whole-row identical, so they are removed by
-a grouping on all columns whose partial (map-side) aggregation collapses
-copies before the shuffle: a message repeated millions of times cannot
-overload one task.  The retry rule needs each row's predecessor within a
+a grouping whose partial (map-side) aggregation collapses copies before the
+shuffle: a message repeated millions of times cannot overload one task.
+Columns that a job does not read leave the plan, down to the scan.  The retry rule needs each row's predecessor within a
 retry key; a window over the bare key would put a hot key (one busy rider at
 the hub station) into one task.  Each key is therefore cut into time slices
 (a day by default) and the window runs per (key, slice).  A predecessor
@@ -34,6 +34,7 @@ from swapkit.sources.schemas import SWAP_EVENTS
 RAW_EVENT_COLUMNS = tuple(f.name for f in SWAP_EVENTS.fields)
 NEW_EVENT_COLUMNS = ("event_ts_fixed", "is_km_outlier", "is_soc_soh_over_100", "is_test_station")
 CLEAN_EVENT_COLUMNS = RAW_EVENT_COLUMNS + NEW_EVENT_COLUMNS
+ALL_TEXTS = tuple(f.name for f in SWAP_EVENTS.fields if f.dataType.simpleString() == "string")
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -93,17 +94,27 @@ def with_event_flags(events: DataFrame, rules: CleaningRules = DEFAULT.cleaning)
     )
 
 
-def drop_resent_copies(events: DataFrame, keep_copy_count: bool = False) -> DataFrame:
-    """One row per event_id.  Copies are whole-row identical, so grouping on
-    every column keeps exactly one of them; the hash aggregate combines
-    copies map-side before the shuffle.
+#: Text columns that the cleaning rules read.
+RULE_TEXTS = ("rider_id", "station_id", "battery_in_id", "event_type", "station_firmware")
+
+
+def drop_resent_copies(events: DataFrame, texts=(), keep_copy_count: bool = False) -> DataFrame:
+    """One row per event_id.  Copies are whole-row identical, so any copy's
+    values will do; copies are combined map-side before the shuffle.
+
+    Columns outside the grouping are aggregates, which Spark drops, down to
+    the scan, when nothing reads them.  Text among them would turn the hash
+    aggregate into a slower sorting one: ``texts`` names the text columns, other
+    than those of the cleaning rules, that the caller is going to read.
 
     With ``keep_copy_count`` an ``_n_copies`` column counts how many raw rows
     each kept row stands for (for audits).
     """
-    if keep_copy_count:
-        return events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n_copies"))
-    return events.distinct()
+    keys = list(dict.fromkeys(["event_id", *RULE_TEXTS, *texts]))
+    kept = [F.first(c).alias(c) for c in events.columns if c not in keys]
+    copies = [F.count(F.lit(1)).alias("_n_copies")] if keep_copy_count else []
+    one = events.groupBy(*keys).agg(*kept, *copies)
+    return one.select(*events.columns, *(["_n_copies"] if keep_copy_count else []))
 
 
 _SLICE_SECONDS = {"hour": 3600, "day": 86400, "week": 7 * 86400}
@@ -154,18 +165,18 @@ def mark_retries(events: DataFrame, rules: CleaningRules = DEFAULT.cleaning) ->
     return marked.withColumn("_is_retry", is_retry).select(*events.columns, "_is_retry")
 
 
-def annotate_swap_events(raw: DataFrame, rules: CleaningRules = DEFAULT.cleaning) -> DataFrame:
+def annotate_swap_events(raw: DataFrame, rules: CleaningRules = DEFAULT.cleaning, texts=()) -> DataFrame:
     """Raw swap events -> one row per event_id with the cleaned columns plus
     ``_n_copies`` (raw rows it stands for) and ``_is_retry`` (dropped by the
     retry rule)."""
-    deduped = drop_resent_copies(raw.select(*RAW_EVENT_COLUMNS), keep_copy_count=True)
+    deduped = drop_resent_copies(raw.select(*RAW_EVENT_COLUMNS), texts, keep_copy_count=True)
     return mark_retries(with_event_flags(deduped, rules), rules)
 
 
-def clean_swap_events(raw: DataFrame, rules: CleaningRules = DEFAULT.cleaning) -> DataFrame:
+def clean_swap_events(raw: DataFrame, rules: CleaningRules = DEFAULT.cleaning, texts=ALL_TEXTS) -> DataFrame:
     """The cleaned event table: copies removed, clock repaired, flags added,
-    device retries collapsed."""
-    deduped = drop_resent_copies(raw.select(*RAW_EVENT_COLUMNS))
+    device retries collapsed.  ``texts`` as in ``drop_resent_copies``."""
+    deduped = drop_resent_copies(raw.select(*RAW_EVENT_COLUMNS), texts)
     marked = mark_retries(with_event_flags(deduped, rules), rules)
     return marked.filter(~F.col("_is_retry")).select(*CLEAN_EVENT_COLUMNS)
 

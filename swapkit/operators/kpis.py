@@ -110,7 +110,7 @@ def indexed_series(kpis: DataFrame, metrics=("completed_swaps", "revenue_inr", "
     for m in metrics:
         base = kpis.agg(F.min_by(F.col(m), F.col("month"))).scalar()
         out = out.withColumn(
-            f"{m}_idx", safe_div(F.col(m) * F.lit(100.0), F.nullif(base.cast("double"), F.lit(0.0)))
+            f"{m}_idx", safe_div(F.col(m), F.nullif(base.cast("double"), F.lit(0.0))) * F.lit(100.0)
         )
     return out
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swapkit.config import DEFAULT, Settings
 from swapkit.plans.cleaning import CLEAN_SWAP_EVENTS_SQL as MERGED_EVENTS_SQL
@@ -28,28 +27,13 @@ def _job_root(spark: SparkSession, job: str, store_root: str | None) -> str:
     return os.path.join(store.shared_dir(spark), "swapkit_jobs", job, store.new_run_id())
 
 
-def _daily_merges(spark: SparkSession, raw: DataFrame, root: str, settings: Settings, on_merge=None, daily_tail: int = 3):
-    """Merge the batches by received date in date order: the backlog in one
-    catch-up pass, then the last ``daily_tail`` days one merge each, then the
-    last day again (a re-run changes nothing)."""
-    dates = M.received_dates(raw)
-    backlog, tail = dates[:-daily_tail], dates[-daily_tail:]
-    steps = ([backlog] if backlog else []) + [[d] for d in tail] + ([[tail[-1]]] if tail else [])
-    day = F.to_date("received_ts")
-    for batch_dates in steps:
-        months = M.merge_batch(spark, root, raw.filter(day.isin(*batch_dates)),
-                               [d.isoformat() for d in batch_dates], settings.cleaning)
-        if on_merge is not None:
-            on_merge(months)
-
-
 def incremental_swap_events_merge(spark: SparkSession, data_dir: str, store_root: str | None = None,
                                   settings: Settings = DEFAULT) -> DataFrame:
     """Merge daily batches of received swap events into the cleaned table
     (idempotent per batch); returns the cleaned table after all batches."""
     root = _job_root(spark, "incremental_merge", store_root)
     raw = Tables(spark, data_dir).swap_events
-    _daily_merges(spark, raw, root, settings)
+    M.merge_daily_batches(spark, raw, root, rules=settings.cleaning)
     return M.read_cleaned(spark, root)
 
 
@@ -60,10 +44,8 @@ def incremental_monthly_kpis_refresh(spark: SparkSession, data_dir: str, store_r
     root = _job_root(spark, "incremental_kpis", store_root)
     tables = Tables(spark, data_dir)
 
-    def refresh(months):
-        MO.refresh_scorecard(spark, root, M.read_cleaned(spark, root), tables.stations, tables.batteries, months)
-
-    _daily_merges(spark, tables.swap_events, root, settings, on_merge=refresh)
+    refresh = lambda: MO.refresh_scorecard(spark, root, tables.stations, tables.batteries)
+    M.merge_daily_batches(spark, tables.swap_events, root, rules=settings.cleaning, after_merge=refresh)
     return MO.read_month_table(spark, root, MO.SCORECARD_TABLE)
 
 
@@ -88,10 +70,7 @@ def streaming_monthly_network_counts(spark: SparkSession, data_dir: str, store_r
     root = _job_root(spark, "stream_counts", store_root)
     source = Tables(spark, data_dir).path("swap_events")
 
-    def refresh(batch, months):
-        MO.refresh_counts(batch.sparkSession, root, M.read_cleaned(batch.sparkSession, root), months,
-                          allowed_lateness_days)
-
+    refresh = lambda: MO.refresh_counts(spark, root, allowed_lateness_days)
     run_clean_stream(spark, source, root, os.path.join(root, "_stream_checkpoint"), after_merge=refresh,
                      rules=settings.cleaning)
     return MO.read_month_table(spark, root, MO.COUNTS_TABLE).select(

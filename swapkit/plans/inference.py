@@ -110,7 +110,8 @@ def _soh_pairs(w: Workspace) -> DataFrame:
     bat = w.raw.batteries.filter(F.col("current_soh_pct").isNotNull()).select(
         F.col("battery_id").alias("battery_out_id"), "current_soh_pct"
     )
-    return non_test(w.events).filter(X.is_completed()).join(bat, "battery_out_id", "inner")
+    events = w.reading("battery_out_id").service_events
+    return events.filter(X.is_completed()).join(bat, "battery_out_id", "inner")
 
 
 def soh_range_proxy_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

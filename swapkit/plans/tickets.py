@@ -150,6 +150,7 @@ def ticket_keyword_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     suggested = (
         per_ticket.filter("mismatched")
+        .select(F.explode(F.array("category", F.lit("ALL"))).alias("category"), "best_other")
         .groupBy("category", "best_other")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("category")

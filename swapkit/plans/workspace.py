@@ -26,11 +26,18 @@ from swapkit.sources.tables import Tables
 
 class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
-                 fmt: str = "parquet", store_root: str | None = None):
+                 fmt: str = "parquet", store_root: str | None = None, texts: tuple[str, ...] = ()):
         self.spark = spark
         self.settings = settings
         self.raw = Tables(spark, data_dir, fmt)
         self.store_root = store_root
+        self.texts = texts
+
+    def reading(self, *texts: str) -> Workspace:
+        """The same workspace for jobs that read these text columns of the
+        events besides those of the cleaning rules.  Results are the same
+        without it; removing re-sent copies is faster with it."""
+        return Workspace(self.spark, self.raw.data_dir, self.settings, self.raw.fmt, self.store_root, texts)
 
     @classmethod
     def from_store(cls, spark: SparkSession, data_dir: str, store_root: str, settings: Settings = DEFAULT):
@@ -48,7 +55,7 @@ class Workspace:
         """The cleaned swap events (all stations, all times)."""
         if self.store_root:
             return self._stored("swap_events")
-        return C.clean_swap_events(self.raw.swap_events, self.settings.cleaning)
+        return C.clean_swap_events(self.raw.swap_events, self.settings.cleaning, self.texts)
 
     @cached_property
     def riders(self) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +22,15 @@ STORE_SUBDIR = "swapkit_store"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder: ``spark.checkpoint.dir`` or the warehouse."""
+    """The cluster's shared folder, ``spark.checkpoint.dir``.  Only a session on
+    one machine may leave it unset; its warehouse folder then serves."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root
+    if root:
+        return root
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def default_store(spark: SparkSession) -> str:
@@ -52,23 +57,28 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(os.path.join(root, table, "data", f"run={run_id}"))
-    marker = spark.range(1).select(
-        F.lit(run_id).alias("run_id"), F.current_timestamp().alias("committed_at")
-    )
-    marker.coalesce(1).write.mode("errorifexists").parquet(
+    commit(spark, root, table, run_id, spark.range(1).select(F.current_timestamp().alias("committed_at")))
+    return run_id
+
+
+def commit(spark: SparkSession, root: str, table: str, run_id: str, notes: DataFrame) -> None:
+    """Make a written run visible.  ``notes`` are kept with the marker."""
+    notes.select(F.lit(run_id).alias("run_id"), "*").coalesce(1).write.mode("errorifexists").parquet(
         os.path.join(root, table, "_commits", f"run={run_id}")
     )
-    return run_id
 
 
 def latest_run(spark: SparkSession, root: str, table: str) -> str | None:
+    """The newest committed run, or None before the first.  Any other trouble
+    with reading is an error: taking it for an empty store would lose rows."""
     path = os.path.join(root, table, "_commits")
     try:
-        commits = spark.read.parquet(path)
-    except Exception:  # no commit yet: the folder does not exist
-        return None
-    row = commits.agg(F.max("run_id").alias("r")).first()
-    return row["r"] if row else None
+        commits = spark.read.schema("run_id string").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.agg(F.max("run_id")).first()[0]
 
 
 def read_table(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:

@@ -1,80 +1,88 @@
 """Merge newly received swap events into the stored cleaned event table.
 
-The store keeps every distinct event (kept or dropped as a retry) with its
-retry decision, so any later batch can re-decide the keys it touches:
-
-1. the batch is reduced to distinct events and anti-joined with the stored
-   event_ids: rows already merged (a re-run batch, a replayed micro-batch,
-   a re-sent copy) add nothing;
-2. the retry keys of the new rows are collected, and every stored row of
-   those keys is recomputed together with the new rows (a late row can turn
-   a kept row into a retry, or change which row a chain starts from);
-3. the new table version = untouched rows + recomputed rows, committed as a
-   whole (see ``sources.store``), so a stop half way leaves the previous
-   version in place.
-
-Because each merge recomputes the touched keys from their full history, the
-stored table always equals the batch cleaning of all rows merged so far,
-whatever the batch boundaries.  A backlog of daily batches can therefore be
-merged in one pass and each day still recorded as merged.
+The table holds every distinct event, kept or dropped as a retry, with its
+retry decision, in one part per month of the event time.  A retry depends only
+on a predecessor at most ``retry_window_sec`` earlier, so a new row can change
+its own month and, from the last seconds of a month, the next one.  A merge
+reads and rewrites these months only; all other parts keep their files.
+
+Each merge writes its parts to a folder of its own and then commits them with
+one small file that names them.  Readers take the newest committed part of each
+month: a merge that stops half way changes nothing, and a batch that is merged
+again adds nothing.  After any merge the table equals the batch cleaning of all
+rows merged so far, whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapkit.config import DEFAULT, CleaningRules
-from swapkit.functions.columns import month_start
 from swapkit.operators import clean as C
 from swapkit.sources import store
+from swapkit.sources.schemas import cleaned_schema
 
 EVENTS_TABLE = "swap_events_decided"
 LEDGER_TABLE = "merged_batches"
 
-_KEY_COLS = ("_key_rider", "_key_station", "_key_by_battery", "_key_value")
-
-
-def _with_key(df: DataFrame) -> DataFrame:
-    """Retry-key columns (NULL rider / time rows get a key of their own)."""
-    own = F.col("rider_id").isNull() | F.col("event_ts_fixed").isNull()
-    by_battery = F.col("battery_in_id").isNotNull()
-    return df.withColumns(
-        {
-            "_key_rider": F.coalesce(F.col("rider_id"), F.lit("")),
-            "_key_station": F.coalesce(F.col("station_id"), F.lit("")),
-            "_key_by_battery": F.when(own, F.lit(None).cast("boolean")).otherwise(by_battery),
-            "_key_value": F.when(own, F.col("event_id").cast("string"))
-            .when(by_battery, F.col("battery_in_id"))
-            .otherwise(F.col("event_type")),
-        }
-    )
+#: The part of events without a time.
+NO_MONTH = "none"
+
+
+def _part(ts: str | Column = "event_ts_fixed") -> Column:
+    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit(NO_MONTH))
 
 
-def decided_columns() -> list[str]:
-    return [*C.CLEAN_EVENT_COLUMNS, "_is_retry"]
+def _next_month(part: str, step: int = 1) -> str:
+    year, month = map(int, part.split("-"))
+    months = year * 12 + month - 1 + step
+    return f"{months // 12:04d}-{months % 12 + 1:02d}"
 
 
-def read_decided(spark: SparkSession, root: str) -> DataFrame | None:
+def committed_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest run that wrote each month; a few entries per year of data."""
     if store.latest_run(spark, root, EVENTS_TABLE) is None:
-        return None
-    return store.read_table(spark, root, EVENTS_TABLE).select(*decided_columns())
+        return {}
+    commits = spark.read.schema("run_id string, part string").parquet(os.path.join(root, EVENTS_TABLE, "_commits"))
+    return {r["part"]: r["run"] for r in commits.groupBy("part").agg(F.max("run_id").alias("run")).collect()}
+
 
+def _read_parts(spark: SparkSession, root: str, parts: dict[str, str]) -> DataFrame:
+    schema = cleaned_schema("swap_events").add("_is_retry", "boolean")
+    paths = [os.path.join(root, EVENTS_TABLE, "data", f"run={run}", f"part={part}") for part, run in sorted(parts.items())]
+    events = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return events.select(*C.CLEAN_EVENT_COLUMNS, "_is_retry")
 
-def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned event table as currently stored (retries left out)."""
-    decided = read_decided(spark, root)
-    if decided is None:
+
+def read_cleaned(spark: SparkSession, root: str, months: list[dt.date] | None = None) -> DataFrame:
+    """The cleaned event table as currently stored (retries left out), or only
+    the given months of it."""
+    parts = committed_parts(spark, root)
+    if not parts:
         raise FileNotFoundError(f"no cleaned events under {root}")
-    return decided.filter(~F.col("_is_retry")).select(*C.CLEAN_EVENT_COLUMNS)
+    if months is not None:
+        wanted = {m.strftime("%Y-%m") for m in months}
+        parts = {part: run for part, run in parts.items() if part in wanted}
+    return _read_parts(spark, root, parts).filter(~F.col("_is_retry")).select(*C.CLEAN_EVENT_COLUMNS)
+
+
+def months_changed_since(spark: SparkSession, root: str, run_id: str | None) -> list[dt.date]:
+    """Months with a part committed after ``run_id`` (None: all months)."""
+    changed = [p for p, run in committed_parts(spark, root).items() if p != NO_MONTH and run > (run_id or "")]
+    return [dt.date.fromisoformat(f"{part}-01") for part in sorted(changed)]
 
 
 def merged_batches(spark: SparkSession, root: str) -> DataFrame | None:
     if store.latest_run(spark, root, LEDGER_TABLE) is None:
         return None
-    return store.read_table(spark, root, LEDGER_TABLE)
+    return spark.read.parquet(os.path.join(root, LEDGER_TABLE, "_commits")).groupBy("batch_id").agg(
+        F.min("merged_at").alias("merged_at")
+    )
 
 
 def merge_batch(
@@ -83,76 +91,65 @@ def merge_batch(
     raw_batch: DataFrame,
     batch_ids: list[str],
     rules: CleaningRules = DEFAULT.cleaning,
-) -> list:
+) -> list[str]:
     """Merge raw swap-event rows into the stored table; record ``batch_ids``.
-
-    Returns the months (first day; None for rows without a time) of every
-    recomputed row - new rows and the other rows of the keys they touch - so
-    month-level tables can refresh just those months.  Empty when nothing
-    changed.
-    """
-    current = read_decided(spark, root)
-    fresh = C.with_event_flags(C.drop_resent_copies(raw_batch.select(*C.RAW_EVENT_COLUMNS)), rules)
-    if current is not None:
-        fresh = fresh.join(current.select("event_id"), "event_id", "left_anti")
-    fresh = store.cut_lineage(_with_key(fresh))
-    months: list = []
-    if fresh.take(1):
-        if current is None:
-            recomputed = C.mark_retries(fresh.select(*C.CLEAN_EVENT_COLUMNS), rules)
-            table = recomputed
-        else:
-            keyed = _with_key(current)
-            touched = fresh.select(*_KEY_COLS).distinct()
-            history = keyed.join(touched, list(_KEY_COLS), "left_semi")
-            untouched = keyed.join(touched, list(_KEY_COLS), "left_anti")
-            recomputed = C.mark_retries(
-                history.select(*C.CLEAN_EVENT_COLUMNS).unionByName(fresh.select(*C.CLEAN_EVENT_COLUMNS)), rules
-            )
-            table = untouched.select(*decided_columns()).unionByName(recomputed.select(*decided_columns()))
-        store.write_table(table, root, EVENTS_TABLE)
-        months = [
-            r[0] for r in recomputed.select(month_start("event_ts_fixed").alias("m")).distinct().collect()
-        ]
-    _record(spark, root, batch_ids)
-    return months
-
-
-def _record(spark: SparkSession, root: str, batch_ids: list[str]) -> None:
-    previous = merged_batches(spark, root)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = spark.createDataFrame([(b, now) for b in batch_ids], "batch_id string, merged_at timestamp_ntz")
-    ledger = rows if previous is None else previous.select("batch_id", "merged_at").unionByName(rows)
-    ledger = ledger.groupBy("batch_id").agg(F.min("merged_at").alias("merged_at"))
-    store.write_table(ledger.coalesce(1), root, LEDGER_TABLE)
-
-
-def received_dates(raw: DataFrame) -> list[dt.date]:
-    """Calendar dates of received_ts present in the raw events (one per batch)."""
-    return [r[0] for r in raw.select(F.to_date("received_ts").alias("d")).distinct().orderBy("d").collect()]
+    Returns the rewritten parts, none when the batch held nothing new."""
+    current = committed_parts(spark, root)
+    batch = C.drop_resent_copies(raw_batch.select(*C.RAW_EVENT_COLUMNS), C.ALL_TEXTS)
+    batch = store.cut_lineage(C.with_event_flags(batch, rules).withColumn("_part", _part()))
+    later = F.col("event_ts_fixed") + F.make_dt_interval(secs=F.lit(rules.retry_window_sec + 1))
+    reached = batch.select(F.explode(F.array("_part", _part(later))).alias("part")).distinct().collect()
+    own = {r["part"] for r in reached}
+    stored = _read_parts(spark, root, {p: current[p] for p in own if p in current})
+    fresh = batch.join(stored.select("event_id"), "event_id", "left_anti").drop("_part")
+    rewritten: list[str] = []
+    if not fresh.isEmpty():
+        rewritten = sorted(own)
+        before = {_next_month(p, -1) for p in own if p != NO_MONTH} - own
+        ends = F.add_months(F.trunc("event_ts_fixed", "month"), 1).cast("timestamp_ntz")
+        in_tail = C.whole_seconds(ends) - C.whole_seconds("event_ts_fixed") <= rules.retry_window_sec
+        context = _read_parts(spark, root, {p: current[p] for p in before if p in current}).filter(in_tail)
+        known = stored.unionByName(context).drop("_is_retry").unionByName(fresh.select(*C.CLEAN_EVENT_COLUMNS))
+        decided = C.mark_retries(known, rules).withColumn("part", _part()).filter(F.col("part").isin(rewritten))
+        run_id = store.new_run_id()
+        decided.hint("rebalance", F.col("part")).write.partitionBy("part").parquet(
+            os.path.join(root, EVENTS_TABLE, "data", f"run={run_id}")
+        )
+        store.commit(spark, root, EVENTS_TABLE, run_id, spark.createDataFrame([(p,) for p in rewritten], "part string"))
+    merged = spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
+    store.commit(spark, root, LEDGER_TABLE, store.new_run_id(), merged.withColumn("merged_at", F.current_timestamp()))
+    return rewritten
+
+
+def received_dates(raw: DataFrame) -> list[dt.date | None]:
+    """Calendar dates of received_ts present in the raw events, None first for
+    rows without one."""
+    dates = raw.select(F.to_date("received_ts").alias("d")).distinct().orderBy(F.asc_nulls_first("d"))
+    return [r["d"] for r in dates.collect()]
 
 
 def merge_daily_batches(
     spark: SparkSession,
     raw: DataFrame,
     root: str,
-    dates: list[dt.date] | None = None,
+    dates: list[dt.date | None] | None = None,
     catch_up: bool = True,
     rules: CleaningRules = DEFAULT.cleaning,
-) -> list[dt.date]:
+    after_merge=None,
+) -> list[dt.date | None]:
     """Merge the daily batches (by received date) in date order.
 
-    With ``catch_up`` all listed dates are merged in a single pass (same
-    result as one merge per day, see the module notes) and each date is
-    recorded; otherwise each date is its own merge.  Returns the dates merged.
-    """
+    With ``catch_up`` the listed dates of one calendar month are merged
+    together, with the same result, and each is recorded; otherwise each date is
+    a merge of its own.  ``after_merge`` is called after every merge.  Returns
+    the dates merged."""
     dates = received_dates(raw) if dates is None else list(dates)
-    if not dates:
-        return []
     day = F.to_date("received_ts")
-    if catch_up:
-        merge_batch(spark, root, raw.filter(day.isin(*dates)), [d.isoformat() for d in dates], rules)
-    else:
-        for d in dates:
-            merge_batch(spark, root, raw.filter(day == F.lit(d)), [d.isoformat()], rules)
+    month = lambda d: (d.year, d.month) if d else None
+    for batch in [list(g) for _, g in groupby(dates, month)] if catch_up else [[d] for d in dates]:
+        known = [d for d in batch if d]
+        rows = raw.filter(day.between(min(known), max(known)) & day.isin(known)) if known else raw.filter(day.isNull())
+        merge_batch(spark, root, rows, [str(d) for d in batch], rules)
+        if after_merge:
+            after_merge()
     return dates

@@ -1,12 +1,12 @@
 """Month-level tables kept current from the merged event table.
 
-After each merge only the months whose rows were recomputed are rebuilt;
+After each merge only the months that it rewrote are computed again;
 the other months' rows are copied unchanged into the new table version.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,43 +15,42 @@ from swapkit.functions.columns import count_if, is_completed
 from swapkit.operators import economics as E
 from swapkit.operators import kpis as K
 from swapkit.sources import store
+from swapkit.streaming import merge as M
 
 SCORECARD_TABLE = "network_kpis_monthly"
 COUNTS_TABLE = "monthly_network_counts"
 
 
-def _replace_months(spark: SparkSession, root: str, table: str, fresh_rows: DataFrame, months: list) -> None:
-    """New version of ``table``: stored rows of other months + ``fresh_rows``."""
-    previous = None
-    if store.latest_run(spark, root, table) is not None:
-        previous = store.read_table(spark, root, table)
-    known = [m for m in months if m is not None]
-    if previous is None:
-        out = fresh_rows
-    else:
-        keep = previous.filter(~F.col("month").isin(*known)) if known else previous
-        out = keep.select(*fresh_rows.columns).unionByName(fresh_rows)
-    store.write_table(out.coalesce(1), root, table)
+def _refresh(spark: SparkSession, root: str, table: str, compute: Callable[[DataFrame, list], DataFrame]) -> None:
+    """New version of ``table``: months merged since its last version are computed
+    again, the others copied.  What is due follows from the commits alone, so a
+    stop between a merge and its refresh is made up for by the next refresh."""
+    run_id, last = store.new_run_id(), store.latest_run(spark, root, table)
+    months = M.months_changed_since(spark, root, last)
+    if not months:
+        return
+    out = compute(M.read_cleaned(spark, root, months), months)
+    if last is not None:
+        kept = store.read_table(spark, root, table).filter(~F.col("month").isin(months))
+        out = kept.select(*out.columns).unionByName(out)
+    store.write_table(out.coalesce(1), root, table, run_id=run_id)
 
 
 def scorecard_for_months(cleaned: DataFrame, stations: DataFrame, batteries: DataFrame, months: list) -> DataFrame:
     """network_kpis_monthly restricted to ``months`` (pruned before the joins)."""
-    ev = K.timed(K.non_test(cleaned)).filter(F.col("month").isin(*[m for m in months if m is not None]))
+    ev = K.timed(K.non_test(cleaned)).filter(F.col("month").isin(months))
     margins = E.unit_margins(ev.filter(is_completed()), stations, batteries)
     return K.network_kpis(ev, margins)
 
 
-def refresh_scorecard(spark: SparkSession, root: str, cleaned: DataFrame, stations: DataFrame,
-                      batteries: DataFrame, months: list) -> None:
-    if not [m for m in months if m is not None]:
-        return
-    _replace_months(spark, root, SCORECARD_TABLE, scorecard_for_months(cleaned, stations, batteries, months), months)
+def refresh_scorecard(spark: SparkSession, root: str, stations: DataFrame, batteries: DataFrame) -> None:
+    _refresh(spark, root, SCORECARD_TABLE, lambda ev, months: scorecard_for_months(ev, stations, batteries, months))
 
 
 def counts_for_months(cleaned: DataFrame, months: list, allowed_lateness_days: int) -> DataFrame:
     """Monthly attempts / completed / failed / revenue of rows received within
     the allowed lateness; later rows are counted in ``late_dropped``."""
-    ev = K.timed(K.non_test(cleaned)).filter(F.col("month").isin(*[m for m in months if m is not None]))
+    ev = K.timed(K.non_test(cleaned)).filter(F.col("month").isin(months))
     late = F.coalesce(
         F.col("received_ts") > F.col("event_ts_fixed") + F.make_dt_interval(F.lit(allowed_lateness_days)),
         F.lit(False),
@@ -68,16 +67,9 @@ def counts_for_months(cleaned: DataFrame, months: list, allowed_lateness_days: i
     )
 
 
-def refresh_counts(spark: SparkSession, root: str, cleaned: DataFrame, months: list,
-                   allowed_lateness_days: int) -> None:
-    if not [m for m in months if m is not None]:
-        return
-    _replace_months(spark, root, COUNTS_TABLE, counts_for_months(cleaned, months, allowed_lateness_days), months)
+def refresh_counts(spark: SparkSession, root: str, allowed_lateness_days: int) -> None:
+    _refresh(spark, root, COUNTS_TABLE, lambda ev, months: counts_for_months(ev, months, allowed_lateness_days))
 
 
 def read_month_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return store.read_table(spark, root, table)
-
-
-def month_list(rows) -> list[dt.date]:
-    return sorted({m for m in rows if m is not None})

@@ -26,24 +26,25 @@ def run_clean_stream(
     source_path: str,
     root: str,
     checkpoint: str,
-    after_merge: Callable[[DataFrame, list], None] | None = None,
+    after_merge: Callable[[], None] | None = None,
     max_files_per_trigger: int = 1,
     rules: CleaningRules = DEFAULT.cleaning,
 ) -> None:
     """Consume everything available at ``source_path`` and stop (a run can be
-    repeated: it resumes from the checkpoint).  ``after_merge`` receives each
-    micro-batch and the months it recomputed."""
+    repeated: it resumes from the checkpoint).  ``source_path`` is a folder of
+    files or one ``*.parquet`` file.  ``after_merge`` is called after each
+    micro-batch, a replayed one too."""
     reader = spark.readStream.schema(SWAP_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source_path):
-        # A single file: stream its folder, restricted to that file name.
+    if source_path.endswith(".parquet"):
+        # Streams read folders: take the parent, restricted to this name.
         reader = reader.option("pathGlobFilter", os.path.basename(source_path))
         source_path = os.path.dirname(source_path)
     source = reader.parquet(source_path)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        months = merge_batch(batch.sparkSession, root, batch, [f"epoch-{epoch_id}"], rules)
+        merge_batch(batch.sparkSession, root, batch, [f"epoch-{epoch_id}"], rules)
         if after_merge is not None:
-            after_merge(batch, months)
+            after_merge()
 
     query = (
         source.writeStream.foreachBatch(per_batch)

@@ -4,11 +4,14 @@ batch boundaries, re-runs and restarts."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from swapkit.plans import cleaning, continuous
+from swapkit.sources import store
 from swapkit.sources.tables import Tables
 from swapkit.streaming import merge as M
+from swapkit.streaming import monthly
 from swapkit.streaming.stream import run_clean_stream
 from tests.frames import assert_matches_sql, assert_same_rows, rows_of_spark
 
@@ -34,7 +37,38 @@ def test_daily_merges_one_by_one_equal_batch_cleaning(spark, odd):
     assert_same_rows(before, want, cols)
     assert_same_rows(after, want, cols)
     ledger = {r["batch_id"] for r in M.merged_batches(spark, root).collect()}
-    assert ledger == {d.isoformat() for d in dates}
+    assert ledger == {str(d) for d in dates}
+
+
+def test_merge_rewrites_only_the_months_it_touches(spark, odd):
+    raw, root = Tables(spark, odd).swap_events, _scratch()
+    dates = [d for d in M.received_dates(raw) if d]
+    M.merge_daily_batches(spark, raw, root, dates[:200])
+    before = M.committed_parts(spark, root)
+    again = M.merge_batch(spark, root, raw.filter(F.to_date("received_ts") == dates[150]), ["again"])
+    assert again == [] and M.committed_parts(spark, root) == before
+    touched = M.merge_batch(spark, root, raw.filter(F.to_date("received_ts") == dates[200]), ["next"])
+    after = M.committed_parts(spark, root)
+    assert touched and {p for p, run in after.items() if before.get(p) != run} == set(touched) < set(after)
+
+
+def test_refresh_after_a_stop_between_merge_and_refresh(spark, odd):
+    tables, root = Tables(spark, odd), _scratch()
+    M.merge_daily_batches(spark, tables.swap_events, root)
+    M.merge_daily_batches(spark, tables.swap_events, root, M.received_dates(tables.swap_events)[-1:])
+    monthly.refresh_scorecard(spark, root, tables.stations, tables.batteries)
+    found = monthly.read_month_table(spark, root, monthly.SCORECARD_TABLE)
+    assert_matches_sql(found, odd, continuous.REFRESHED_SCORECARD_SQL)
+
+
+def test_read_error_is_not_an_empty_store(spark):
+    root = _scratch()
+    os.makedirs(os.path.join(root, "t", "_commits", "run=1"))
+    with open(os.path.join(root, "t", "_commits", "run=1", "part-0.parquet"), "w") as broken:
+        broken.write("not a table")
+    with pytest.raises(Exception):
+        store.latest_run(spark, root, "t")
+    assert store.latest_run(spark, root, "other") is None
 
 
 def test_registered_merge_matches_sql(spark, odd):
