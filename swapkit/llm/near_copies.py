@@ -4,7 +4,8 @@ A document is the multiset of its runs of five words, each weighted by its count
 and by how rare it is.  Improved consistent weighted sampling draws ``SAMPLES``
 shingles so that two documents agree in a draw with the probability of their
 weighted Jaccard similarity.  Draws are combined into bands; documents that agree
-in a whole band are compared exactly.
+in a whole band are compared: by all their draws first, and exactly if at least
+``LIKELY`` of these agree.
 
 Groups of copies may be large, so they are never compared in pairs.  In each band
 group every document is compared with one pivot.  Documents that are unlike their
@@ -39,6 +40,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_DRAWS = 12, 4
 SAMPLES = BANDS * BAND_DRAWS
+#: Of similar documents, one pair in a million agrees in fewer draws.
+LIKELY = SAMPLES // 2
 COUNTERS = 1 << 16
 RARE = 0.01
 SLICE_CHARACTERS = 1_000_000
@@ -148,11 +151,11 @@ def _signatures(docs: DataFrame, shares: np.ndarray) -> DataFrame:
                 {
                     "id": rows["id"][counts > 0],
                     "content": [hashlib.md5(x.tobytes()).digest() for x in lists if len(x)],
-                    "draws": list(draw_samples(names, counts, shares).view(np.int64)),
+                    "draws": list(draw_samples(names, counts, shares).astype(np.uint32).view(np.int32)),
                 }
             )
 
-    return docs.mapInPandas(sign, "id long, content binary, draws array<long>")
+    return docs.mapInPandas(sign, "id long, content binary, draws array<int>")
 
 
 def _packed_shingles(docs: DataFrame) -> DataFrame:
@@ -166,7 +169,7 @@ def _packed_shingles(docs: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, shares: np.ndarray) -> DataFrame:
-    """Compare the two shingle lists of each pair exactly."""
+    """Whether the two shingle lists of each pair are similar."""
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -176,6 +179,13 @@ def _similar(pairs: DataFrame, shares: np.ndarray) -> DataFrame:
     return pairs.select("id", "pivot", alike("shingles", "pivot_shingles").alias("alike"))
 
 
+def _with_shingles(pairs: DataFrame, compared: DataFrame) -> DataFrame:
+    """Pairs with both shingle lists.  Only lists that a pair needs are moved."""
+    pivots = compared.join(small_side(pairs.select(F.col("pivot").alias("id")).distinct()), "id", "left_semi")
+    pivots = pivots.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    return compared.join(small_side(pairs), "id").join(pivots, "pivot")
+
+
 def similar_pairs(docs: DataFrame) -> DataFrame:
     """Pairs (id, pivot) that connect all near-duplicates found, exact copies
     included.  ``docs`` has the columns id (whole number) and text."""
@@ -201,9 +211,14 @@ def similar_pairs(docs: DataFrame) -> DataFrame:
         ends = groups.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
         pivot = F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high"))
         others = groups.join(ends.select("band", "key", pivot.alias("pivot")), ["band", "key"]).where("id <> pivot")
-        pairs = others.select("id", "pivot").distinct().join(compared, "id")
-        pivots = compared.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-        found = cut_lineage(_similar(pairs.join(pivots, "pivot"), shares))
+        pairs = others.select("id", "pivot").distinct().join(draws, "id")
+        pairs = pairs.join(draws.select(F.col("id").alias("pivot"), F.col("draws").alias("pivot_draws")), "pivot")
+        agree = F.size(F.filter(F.zip_with("draws", "pivot_draws", lambda a, b: a == b), lambda same: same))
+        pairs = cut_lineage(pairs.select("id", "pivot", (agree >= LIKELY).alias("likely")))
+        found = pairs.where("NOT likely").select("id", "pivot", F.lit(False).alias("alike"))
+        likely = pairs.where("likely").select("id", "pivot")
+        if not likely.isEmpty():
+            found = cut_lineage(found.unionByName(_similar(_with_shingles(likely, compared), shares)))
         links = links.unionByName(found.where("alike").select("id", "pivot"))
         unlike = others.join(found.where("NOT alike"), ["id", "pivot"], "left_semi").join(draws, "id")
         place = F.pmod((F.col("band") + 1) * BAND_DRAWS + narrowing, F.lit(SAMPLES)).cast("int")
