@@ -193,10 +193,15 @@ def _numbers(column: pd.Series) -> list[np.ndarray]:
     return [np.asarray(x if x is not None else [], dtype=np.int64).view(np.uint64) for x in column]
 
 
-#: Bits of a symbol's name that its own document is told.  A mistake costs an
-#: unneeded comparison at most.
+#: Symbols are looked up by the upper 48 bits of their names, and documents are
+#: told 31 bits of these.  A mistake costs an unneeded comparison at most.
+ASKED = np.uint64(0xFFFFFFFFFFFF0000)
 SHORT = (1 << 31) - 1
 
+
+def _short(names: np.ndarray) -> np.ndarray:
+    return (names >> np.uint64(32)) & np.uint64(SHORT)
+
 SYMBOL_QUESTIONS = "name long, id long, documents int, passage boolean, symbols binary, passages binary"
 
 
@@ -206,12 +211,12 @@ def _ask_symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, counts = word_hashes(rows["text"].tolist())
         symbols = recompress(words, counts)
         use = _usable(symbols)
-        names, texts = symbols.name[use], symbols.text[use]
+        names, texts = symbols.name[use] & ASKED, symbols.text[use]
         # Long runs leave windows without a usable symbol: they are compared in any case.
         starts = whole_windows(counts, WINDOW)
         bare = np.repeat(np.arange(n), counts)[starts[~_around(symbols, use, starts)]]
         asked, told = _smallest_first(ids[texts], names)
-        symbols_told = _by_text(texts[told], (names[told] & np.uint64(SHORT)).astype(np.uint32), n)
+        symbols_told = _by_text(texts[told], _short(names[told]).astype(np.uint32), n)
 
         names, texts, _, _ = long_passages(symbols, len(words))
         asked_passages, told = _smallest_first(ids[texts], names)
@@ -236,7 +241,7 @@ def _settle_symbols(questions: DataFrame) -> DataFrame:
         .where("shared")
         .groupBy(F.col("id").alias("answered"))
         .agg(
-            F.collect_list(F.when(~F.col("passage"), F.col("name").bitwiseAND(F.lit(SHORT)).cast("int"))).alias("asked_symbols"),
+            F.collect_list(F.when(~F.col("passage"), F.shiftright("name", 32).bitwiseAND(F.lit(SHORT)).cast("int"))).alias("asked_symbols"),
             F.collect_list(F.when(F.col("passage"), F.col("name"))).alias("asked_passages"),
             F.collect_list("symbols").alias("symbols"),
             F.collect_list("passages").alias("passages"),
@@ -261,7 +266,7 @@ def _ask_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         of, begins = np.repeat(np.arange(n), counts), np.cumsum(counts) - counts
         symbols = recompress(words, counts)
         shared = [np.append(a, b) for a, b in zip(_numbers(rows["asked_symbols"]), _unpack(rows["symbols"], np.uint32))]
-        alone = _usable(symbols) & ~_held(symbols.name & np.uint64(SHORT), symbols.text, shared)
+        alone = _usable(symbols) & ~_held(_short(symbols.name), symbols.text, shared)
         starts = whole_windows(counts, WINDOW)
         starts = starts[~_around(symbols, alone, starts)]
 
