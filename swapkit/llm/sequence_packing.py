@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +38,11 @@ END_TOKEN = 2
 MAX_QUEUES = 256
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+#: How tokens end that end a word.
+WORD_END = "</w>"
+
 #: White-space separated chunks whose ids a worker remembers.
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 300_000
 
 PIECES = (
     "doc_id string, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -48,35 +52,68 @@ PIECES = (
 class ChunkTokenizer:
     """Ids of texts, remembering those of each white-space separated chunk.
 
-    The vocabulary drops white space and never joins across it, so the ids of a
-    text are those of its chunks in a row."""
+    The vocabulary drops white space and never joins across it, nor across a
+    letter and a full stop or comma after it, nor does it tell cases apart.  So
+    the ids of a text are those of its chunks in a row, and most new chunks are
+    put together from words that are known.  When the memory is full, what was
+    not used since it was last full is forgotten."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _word(self, chunk: str) -> str:
+        """The chunk without a final stop or comma, in lower case if it is a word."""
+        word = chunk[:-1] if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha() else chunk
+        return word.lower() if word.isascii() and word.isalpha() else word
+
+    def _learn(self, chunks: list[str]) -> None:
+        words = {c: self._word(c) for c in chunks}
+        new = list({w for w in words.values() if w not in self.ids and w not in self.older} | {".", ","})
+        # Many words are encoded in one call; the last token of each marks its end.
+        letters = [w for w in new if w.isalpha()]
+        for i in range(0, len(letters), 1_000):
+            part = letters[i : i + 1_000]
+            codes = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self.is_end[codes]) + 1)).tolist()
+            data, begin = codes.tobytes(), 0
+            for word, end in zip(part, ends, strict=True):
+                self.ids[word], begin = data[begin:end], end
+        for word in new:
+            if not word.isalpha():
+                code = self.tokenizer.encode(word, add_special_tokens=False)
+                self.ids[word] = np.array(code.ids, dtype="<u4").tobytes()
+        for chunk, word in words.items():
+            code = self.ids.get(word) or self.older.get(word, b"")
+            self.ids[chunk] = code + self.ids[chunk[-1]] if len(word) < len(chunk) else code
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        if len(self.ids) > CACHED_CHUNKS:
+            self.ids, self.older = {}, self.ids
         chunks = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.ids
-        new = list({c for text in chunks for c in text if c not in known})
-        if len(known) + len(new) > CACHED_CHUNKS:
-            known.clear()
-            new = list({c for text in chunks for c in text})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for chunk, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[chunk] = np.array(code.ids, dtype="<u4").tobytes()
-        return [b"".join([known[c] for c in text]) for text in chunks]
-
-
-def _tokenise(path: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        missing = {c for text in chunks for c in text if c not in self.ids}
+        found = {c: self.older[c] for c in missing if c in self.older}
+        self.ids |= found
+        self._learn([c for c in missing if c not in found])
+        return [b"".join([self.ids[c] for c in text]) for text in chunks]
+
+
+TOKENS = pa.schema(
+    [("doc_id", pa.string()), ("source", pa.string()), ("ids", pa.binary()), ("part", pa.int32()), ("queued", pa.int64())]
+)
+
+
+def _tokenise(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokenizer, part = ChunkTokenizer(path), TaskContext.get().partitionId()
     end = np.array([END_TOKEN], dtype="<u4").tobytes()
     sent: dict[str | None, int] = {}
     for rows in batches:
-        for i in range(0, len(rows), 500):
-            some = rows.iloc[i : i + 500].copy()
+        for i in range(0, rows.num_rows, 200):
+            some = rows.slice(i, 200).to_pandas()
             codes = [code + end for code in tokenizer.encode(some.pop("text").tolist())]
             starts = []
             for source, code in zip(some["source"], codes):
@@ -84,7 +121,7 @@ def _tokenise(path: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
                 sent[source] = starts[-1] + len(code) // 4
             # The vocabulary has fewer than 65,536 ids.
             some["ids"] = [np.frombuffer(code, dtype="<u4").astype("<u2").tobytes() for code in codes]
-            yield some.assign(part=part, queued=starts)
+            yield pa.RecordBatch.from_pandas(some.assign(part=part, queued=starts), TOKENS, preserve_index=False)
 
 
 class RoundRobin:
@@ -157,7 +194,7 @@ def pack_documents(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     tokens = cut_lineage(
-        texts.mapInPandas(
+        texts.mapInArrow(
             lambda batches: _tokenise(tokenizer_path, batches),
             "doc_id string, source string, ids binary, part int, queued long",
         )
