@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapkit.llm.common import load, small_side, text_or_empty
+from swapkit.llm.common import BROADCAST_ROWS, load, small_side, text_or_empty
 from swapkit.llm.word_hashes import scramble, slices, whole_windows, window_hashes, word_hashes
 from swapkit.sources.store import cut_lineage
 
@@ -45,6 +45,8 @@ LIKELY = SAMPLES // 2
 COUNTERS = 1 << 16
 RARE = 0.01
 SLICE_CHARACTERS = 1_000_000
+#: Later rounds look at ever fewer rows; their tables get a task per so many.
+TASK_ROWS, LEAST_TASKS = 2_000, 12
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -179,11 +181,21 @@ def _similar(pairs: DataFrame, shares: np.ndarray) -> DataFrame:
     return pairs.select("id", "pivot", alike("shingles", "pivot_shingles").alias("alike"))
 
 
+def _sent_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """A table of so many rows, marked for broadcast if they are few."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
 def _with_shingles(pairs: DataFrame, compared: DataFrame) -> DataFrame:
     """Pairs with both shingle lists.  Only lists that a pair needs are moved."""
-    pivots = compared.join(small_side(pairs.select(F.col("pivot").alias("id")).distinct()), "id", "left_semi")
-    pivots = pivots.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    return compared.join(small_side(pairs), "id").join(pivots, "pivot")
+    pivots = compared.withColumnsRenamed({"id": "pivot", "shingles": "pivot_shingles"}).join(pairs, "pivot", "left_semi")
+    return compared.join(pairs, "id").join(pivots, "pivot")
+
+
+def _materialise(df: DataFrame, rows: int) -> DataFrame:
+    """Cut the lineage of a table of about so many rows.  It never gets more
+    partitions than it has, so only tables of few rows are joined up."""
+    return cut_lineage(df.coalesce(max(LEAST_TASKS, rows // TASK_ROWS)))
 
 
 def similar_pairs(docs: DataFrame) -> DataFrame:
@@ -206,24 +218,29 @@ def similar_pairs(docs: DataFrame) -> DataFrame:
     compared = cut_lineage(_packed_shingles(docs.join(members, "id", "left_semi")))
     draws = distinct.join(members, "id", "left_semi").select("id", "draws")
 
-    links, narrowing = copies, 0
-    while not groups.isEmpty():
+    links, narrowing, rows = copies, 0, groups.count()
+    while rows:
         ends = groups.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
         pivot = F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high"))
         others = groups.join(ends.select("band", "key", pivot.alias("pivot")), ["band", "key"]).where("id <> pivot")
+        others = _materialise(others, rows)
         pairs = others.select("id", "pivot").distinct().join(draws, "id")
         pairs = pairs.join(draws.select(F.col("id").alias("pivot"), F.col("draws").alias("pivot_draws")), "pivot")
         agree = F.size(F.filter(F.zip_with("draws", "pivot_draws", lambda a, b: a == b), lambda same: same))
-        pairs = cut_lineage(pairs.select("id", "pivot", (agree >= LIKELY).alias("likely")))
-        found = pairs.where("NOT likely").select("id", "pivot", F.lit(False).alias("alike"))
+        pairs = _materialise(pairs.select("id", "pivot", (agree >= LIKELY).alias("likely")), rows)
         likely = pairs.where("likely").select("id", "pivot")
-        if not likely.isEmpty():
-            found = cut_lineage(found.unionByName(_similar(_with_shingles(likely, compared), shares)))
-        links = links.unionByName(found.where("alike").select("id", "pivot"))
-        unlike = others.join(found.where("NOT alike"), ["id", "pivot"], "left_semi").join(draws, "id")
+        n_likely = likely.count()
+        if n_likely:
+            compared_pairs = _similar(_with_shingles(_sent_if_small(likely, n_likely), compared), shares)
+            alike = _materialise(compared_pairs.where("alike").select("id", "pivot"), rows)
+            links = links.unionByName(alike)
+            others = others.join(alike, ["id", "pivot"], "left_anti")
         place = F.pmod((F.col("band") + 1) * BAND_DRAWS + narrowing, F.lit(SAMPLES)).cast("int")
-        narrower = unlike.select("id", "band", F.xxhash64("key", F.get("draws", place)).alias("key"))
-        groups, narrowing = cut_lineage(_larger_than_one(narrower)), narrowing + 1
+        narrower = others.join(draws, "id").select("id", "band", F.xxhash64("key", F.get("draws", place)).alias("key"))
+        groups, narrowing = _materialise(_larger_than_one(narrower), rows), narrowing + 1
+        # Only documents that are still in a group are looked up again.
+        rows = groups.count()
+        draws = _materialise(draws.join(_sent_if_small(groups.select("id"), rows), "id", "left_semi"), rows)
     return links
 
 
@@ -237,17 +254,17 @@ def connected_classes(links: DataFrame) -> DataFrame:
     """(id, class_id) of every id in ``links`` (id, pivot); a class is named by
     its smallest id.  Each round every node takes the smallest class among its
     neighbours and then the class of that class, so paths halve in length."""
-    edges = links.select("id", F.col("pivot").alias("other"))
-    edges = cut_lineage(edges.unionByName(links.select(F.col("pivot").alias("id"), F.col("id").alias("other"))).distinct())
-    classes = cut_lineage(edges.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("class_id")))
+    edges, rows = links.select("id", F.col("pivot").alias("other")), 2 * links.count()
+    edges = edges.unionByName(links.select(F.col("pivot").alias("id"), F.col("id").alias("other"))).distinct()
+    edges = _materialise(edges, rows)
+    classes = _materialise(edges.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("class_id")), rows)
     while True:
         of_other = classes.select(F.col("id").alias("other"), F.col("class_id").alias("offered"))
         offers = edges.join(of_other, "other").groupBy("id").agg(F.min("offered").alias("offered"))
         lower = classes.join(offers, "id").select("id", "class_id", F.least("class_id", "offered").alias("lower"))
         of_class = classes.select(F.col("id").alias("lower"), F.col("class_id").alias("root"))
-        after = cut_lineage(
-            lower.join(of_class, "lower").select("id", F.least("lower", "root").alias("class_id"), F.col("class_id").alias("was"))
-        )
+        after = lower.join(of_class, "lower").select("id", F.least("lower", "root").alias("class_id"), F.col("class_id").alias("was"))
+        after = _materialise(after, rows)
         if after.where("class_id <> was").isEmpty():
             return after.select("id", "class_id")
         classes = after.select("id", "class_id")
