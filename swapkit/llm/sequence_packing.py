@@ -23,7 +23,6 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,10 +41,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 
 #: White-space separated chunks whose ids a worker remembers.
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 100_000
 
-PIECES = (
-    "doc_id string, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+PLACES = ["start", "length", "doc_tokens", "sequence_id", "offset"]
+PIECES = pa.schema(
+    [("doc_id", pa.string()), ("source", pa.string()), *[(name, pa.int64()) for name in PLACES], ("ids", pa.binary())]
 )
 
 
@@ -122,6 +122,8 @@ def _tokenise(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             # The vocabulary has fewer than 65,536 ids.
             some["ids"] = [np.frombuffer(code, dtype="<u4").astype("<u2").tobytes() for code in codes]
             yield pa.RecordBatch.from_pandas(some.assign(part=part, queued=starts), TOKENS, preserve_index=False)
+    # The worker process lives on: what its batches used goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 class RoundRobin:
@@ -162,19 +164,19 @@ class RoundRobin:
         return start[order] - first, (stop - start)[order], place[order]
 
 
-def _place(lengths: list[int], size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _place(lengths: list[int], size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     served = RoundRobin(lengths, size)
     for rows in batches:
-        for i in range(0, len(rows), 500):
+        for i in range(0, rows.num_rows, 200):
             out: list[tuple] = []
-            for row in rows.iloc[i : i + 500].itertuples(index=False):
-                code = np.frombuffer(row.ids, dtype="<u2").astype("<u4").tobytes()
+            for row in rows.slice(i, 200).to_pylist():
+                code = np.frombuffer(row["ids"], dtype="<u2").astype("<u4").tobytes()
                 tokens = len(code) // 4
-                pieces = served.cut(row.queue, row.queue_start + row.queued, tokens)
+                pieces = served.cut(row["queue"], row["queue_start"] + row["queued"], tokens)
                 for start, length, place in zip(*(x.tolist() for x in pieces)):
                     ids = code[4 * start : 4 * (start + length)]
-                    out.append((row.doc_id, row.source, start, length, tokens, place // size, place % size, ids))
-            yield pd.DataFrame(out, columns=["doc_id", "source", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+                    out.append((row["doc_id"], row["source"], start, length, tokens, place // size, place % size, ids))
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), PIECES.types)], schema=PIECES)
 
 
 def pack_documents(
@@ -218,7 +220,10 @@ def pack_documents(
     placed = tokens.join(
         small_side(starts), (F.col("part") == F.col("of_part")) & F.col("source").eqNullSafe(F.col("of"))
     ).select("doc_id", "source", "ids", "queued", "queue", "queue_start")
-    pieces = placed.mapInPandas(lambda batches: _place(lengths, size, batches), PIECES)
+    pieces = placed.mapInArrow(
+        lambda batches: _place(lengths, size, batches),
+        "doc_id string, source string, " + ", ".join(f"{name} long" for name in PLACES) + ", ids binary",
+    )
     return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))
 
 
