@@ -193,9 +193,11 @@ def _with_shingles(pairs: DataFrame, compared: DataFrame) -> DataFrame:
 
 
 def _materialise(df: DataFrame, rows: int) -> DataFrame:
-    """Cut the lineage of a table of about so many rows.  It never gets more
-    partitions than it has, so only tables of few rows are joined up."""
-    return cut_lineage(df.coalesce(max(LEAST_TASKS, rows // TASK_ROWS)))
+    """Cut the lineage of a table of about so many rows.  Few rows are first
+    dealt to few partitions, so that what follows has as few tasks and files."""
+    tasks = max(LEAST_TASKS, rows // TASK_ROWS)
+    few = tasks < int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(df.repartition(tasks) if few else df)
 
 
 def similar_pairs(docs: DataFrame) -> DataFrame:
