@@ -7,10 +7,12 @@ weighted Jaccard similarity.  Draws are combined into bands; documents that agre
 in a whole band are compared: by all their draws first, and exactly if at least
 ``LIKELY`` of these agree.
 
-Groups of copies may be large, so they are never compared in pairs.  In each band
-group every document is compared with one pivot.  Documents that are unlike their
-pivot form a new group, narrowed by one more draw, with a new pivot, until no
-group is left.  Classes are the connected components of the similar pairs.
+Classes are the connected components of the similar pairs, so only documents of
+different classes need a comparison.  In each band group a few pivots are compared
+with all documents of other classes and then leave the group; a group ends when
+its documents are in one class.  Large groups that are left, such as different
+documents with a passage in common, are dealt anew by their rarest shingles, of
+which similar documents always share one.  So no pair of a group is passed over.
 
 Shingle frequencies are counted over all documents in ``COUNTERS`` hashed
 counters, so what is broadcast has a fixed size.
@@ -29,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,10 @@ LIKELY = SAMPLES // 2
 COUNTERS = 1 << 16
 RARE = 0.01
 SLICE_CHARACTERS = 1_000_000
+#: Each round takes so many times the pivots of the one before.
+MORE_PIVOTS = 4
+#: Groups of up to so many documents are never dealt anew.
+SMALL_GROUP = 32
 #: Later rounds look at ever fewer rows; their tables get a task per so many.
 TASK_ROWS, LEAST_TASKS = 2_000, 12
 
@@ -196,8 +203,12 @@ def _materialise(df: DataFrame, rows: int) -> DataFrame:
     """Cut the lineage of a table of about so many rows.  Few rows are first
     dealt to few partitions, so that what follows has as few tasks and files."""
     tasks = max(LEAST_TASKS, rows // TASK_ROWS)
-    few = tasks < int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(df.repartition(tasks) if few else df)
+    spark = df.sparkSession
+    few = tasks < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    done = cut_lineage(df.repartition(tasks) if few else df)
+    # A checkpoint keeps the estimated size of its plan.  Over the rounds of a loop
+    # with joins the estimates multiply, until planning takes longer than the work.
+    return DataFrame(spark._jsparkSession.createDataFrame(done._jdf.toJavaRDD(), done._jdf.schema()), spark)
 
 
 def similar_pairs(docs: DataFrame) -> DataFrame:
@@ -214,42 +225,107 @@ def similar_pairs(docs: DataFrame) -> DataFrame:
     def band_key(band: int) -> Column:
         return F.xxhash64(F.lit(band), *[F.col("draws")[band * BAND_DRAWS + i] for i in range(BAND_DRAWS)])
 
-    bands = F.array(*[F.struct(F.lit(b).alias("band"), band_key(b).alias("key")) for b in range(BANDS)])
-    groups = cut_lineage(_larger_than_one(distinct.select("id", F.explode(bands).alias("at")).select("id", "at.*")))
+    keys = F.explode(F.array(*[band_key(b) for b in range(BANDS)])).alias("key")
+    groups = cut_lineage(_of_several_classes(distinct.select("id", keys, F.col("id").alias("class_id"))))
     members = small_side(groups.select("id").distinct())
     compared = cut_lineage(_packed_shingles(docs.join(members, "id", "left_semi")))
-    draws = distinct.join(members, "id", "left_semi").select("id", "draws")
+    draws = cut_lineage(distinct.join(members, "id", "left_semi").select("id", "draws"))
 
-    links, narrowing, rows = copies, 0, groups.count()
+    links, pivots, split, rows = None, 1, False, groups.count()
     while rows:
-        ends = groups.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        pivot = F.when(F.col("band") % 2 == 0, F.col("low")).otherwise(F.col("high"))
-        others = groups.join(ends.select("band", "key", pivot.alias("pivot")), ["band", "key"]).where("id <> pivot")
-        others = _materialise(others, rows)
-        pairs = others.select("id", "pivot").distinct().join(draws, "id")
-        pairs = pairs.join(draws.select(F.col("id").alias("pivot"), F.col("draws").alias("pivot_draws")), "pivot")
-        agree = F.size(F.filter(F.zip_with("draws", "pivot_draws", lambda a, b: a == b), lambda same: same))
-        pairs = _materialise(pairs.select("id", "pivot", (agree >= LIKELY).alias("likely")), rows)
-        likely = pairs.where("likely").select("id", "pivot")
+        chosen = _materialise(_pivots(groups, pivots), rows)
+        pairs = _materialise(_pairs_of_classes(groups, chosen), rows)
+        likely = _materialise(_likely(pairs, draws), rows)
         n_likely = likely.count()
+        groups = groups.join(chosen.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
         if n_likely:
             compared_pairs = _similar(_with_shingles(_sent_if_small(likely, n_likely), compared), shares)
-            alike = _materialise(compared_pairs.where("alike").select("id", "pivot"), rows)
-            links = links.unionByName(alike)
-            others = others.join(alike, ["id", "pivot"], "left_anti")
-        place = F.pmod((F.col("band") + 1) * BAND_DRAWS + narrowing, F.lit(SAMPLES)).cast("int")
-        narrower = others.join(draws, "id").select("id", "band", F.xxhash64("key", F.get("draws", place)).alias("key"))
-        groups, narrowing = _materialise(_larger_than_one(narrower), rows), narrowing + 1
-        # Only documents that are still in a group are looked up again.
+            alike = _materialise(compared_pairs.where("alike").select("id", "pivot"), n_likely)
+            links = alike if links is None else links.unionByName(alike)
+            groups = _with_classes(groups, connected_classes(links))
+        groups = _materialise(_of_several_classes(groups), rows)
+        pivots *= MORE_PIVOTS
+        if not split and pivots > MORE_PIVOTS:
+            groups, pivots, split = _split_large(groups, compared, shares), 1, True
         rows = groups.count()
-        draws = _materialise(draws.join(_sent_if_small(groups.select("id"), rows), "id", "left_semi"), rows)
-    return links
+    return copies if links is None else copies.unionByName(links)
 
 
-def _larger_than_one(groups: DataFrame) -> DataFrame:
-    """The rows of groups that hold at least two documents."""
-    sizes = groups.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return groups.join(sizes, ["band", "key"], "left_semi")
+def _of_several_classes(groups: DataFrame) -> DataFrame:
+    """The rows of groups whose documents are not all in one class yet."""
+    classes = groups.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    return groups.join(classes.where("low < high").select("key"), "key", "left_semi")
+
+
+def _pivots(groups: DataFrame, n: int) -> DataFrame:
+    """Up to n documents of each group with their classes."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(n)).alias("slot")
+    least = groups.groupBy("key", slot).agg(F.min(F.struct("id", "class_id")).alias("least"))
+    return least.select("key", F.col("least.id").alias("pivot"), F.col("least.class_id").alias("pivot_class"))
+
+
+def _pairs_of_classes(groups: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each pivot with the documents of its group that are in other classes."""
+    pivots = chosen.withColumnRenamed("key", "of")
+    pairs = groups.join(pivots, (F.col("key") == F.col("of")) & (F.col("class_id") != F.col("pivot_class")))
+    return pairs.select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
+
+
+def _likely(pairs: DataFrame, draws: DataFrame) -> DataFrame:
+    """The pairs that agree in enough draws to be similar."""
+    pivots = draws.select(F.col("id").alias("pivot"), F.col("draws").alias("pivot_draws"))
+    agree = F.size(F.filter(F.zip_with("draws", "pivot_draws", lambda a, b: a == b), lambda same: same))
+    return pairs.join(draws, "id").join(pivots, "pivot").where(agree >= LIKELY).select("id", "pivot")
+
+
+def _with_classes(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups with the present class of each document."""
+    known = groups.select("key", "id").join(small_side(classes), "id", "left")
+    return known.select("key", "id", F.coalesce("class_id", "id").alias("class_id"))
+
+
+def rarest_shingles(names: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a sorted list, up to the weight that a similar
+    document may lack.  Two similar documents have at least one of them in common."""
+    names, n = np.unique(names, return_counts=True)
+    order = np.lexsort((names, shares[names % COUNTERS]))
+    weights = (n * shingle_weights(names, shares).astype(np.float64))[order]
+    before = np.cumsum(weights) - weights
+    return names[order][before <= (1 - SIMILARITY + 1e-6) * weights.sum()]
+
+
+def _split_large(groups: DataFrame, compared: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Groups of more than ``SMALL_GROUP`` documents are dealt anew, by the rarest
+    shingles.  What many different documents share is not among these."""
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            lists = [rarest_shingles(np.frombuffer(x, dtype=np.uint32), shares) for x in rows["shingles"]]
+            of = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+            names = np.concatenate([*lists, np.empty(0, dtype=np.uint32)]).astype(np.int64)
+            yield pd.DataFrame({"key": names, "id": rows["id"].to_numpy()[of], "class_id": rows["class_id"].to_numpy()[of]})
+
+    large = groups.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SMALL_GROUP).select("key")
+    large = small_side(large)
+    members = small_side(groups.join(large, "key", "left_semi").select("id", "class_id").distinct())
+    dealt = cut_lineage(compared.join(members, "id").mapInPandas(rare, "key long, id long, class_id long"))
+    dealt = dealt.withColumn("key", F.xxhash64(F.lit("shingle"), "key"))
+    return cut_lineage(groups.join(large, "key", "left_anti").unionByName(_of_several_classes(dealt)))
+
+
+def _few_classes(links: DataFrame) -> DataFrame:
+    """``connected_classes`` of a table that is small enough to be collected."""
+    ends = links.select("id", "pivot").toPandas().to_numpy(dtype=np.int64).T
+    ids, places = np.unique(ends, return_inverse=True)
+    a, b = places.reshape(2, -1)
+    root = np.arange(len(ids))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+    return links.sparkSession.createDataFrame(pa.table({"id": ids, "class_id": ids[root]}))
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -257,6 +333,8 @@ def connected_classes(links: DataFrame) -> DataFrame:
     its smallest id.  Each round every node takes the smallest class among its
     neighbours and then the class of that class, so paths halve in length."""
     edges, rows = links.select("id", F.col("pivot").alias("other")), 2 * links.count()
+    if rows <= BROADCAST_ROWS:
+        return _few_classes(links)
     edges = edges.unionByName(links.select(F.col("pivot").alias("id"), F.col("id").alias("other"))).distinct()
     edges = _materialise(edges, rows)
     classes = _materialise(edges.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("class_id")), rows)

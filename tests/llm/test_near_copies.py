@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from swapkit.llm import near_copies
 from swapkit.llm.near_copies import connected_classes, keep_one_of_each, near_copy_classes
 
 
@@ -39,7 +42,9 @@ def test_keeps_one_of_each_group_with_all_columns(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in rows} - gone | {None}
 
 
-def test_classes_of_a_long_chain(spark):
+@pytest.mark.parametrize("collected", [0, 200_000])
+def test_classes_of_a_long_chain(spark, monkeypatch, collected):
+    monkeypatch.setattr(near_copies, "BROADCAST_ROWS", collected)
     links = spark.createDataFrame([(i + 1, i) for i in range(5, 60)] + [(100, 99)], "id long, pivot long")
     found = {r.id: r.class_id for r in connected_classes(links).collect()}
     assert found == {i: 5 for i in range(5, 61)} | {99: 99, 100: 99}
@@ -48,3 +53,24 @@ def test_classes_of_a_long_chain(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copy_classes(docs).isEmpty() and keep_one_of_each(docs).isEmpty()
+
+
+def classes_of(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {}
+    for r in near_copy_classes(docs).collect():
+        found.setdefault(r.class_id, set()).add(r.doc_id)
+    return sorted(found.values(), key=min)
+
+
+def test_finds_pairs_among_many_documents_that_share_a_passage(spark):
+    draw = random.Random(8)
+    text = lambda n: ["".join(draw.choices("abcdefghij", k=5)) for _ in range(n)]
+    passage, rows = text(300), [(i, " ".join(text(12))) for i in range(5000, 13000)]
+    for i in range(150):
+        own = text(100)
+        edited = list(own)
+        for place in range(8, 98, 15):
+            edited[place] = text(1)[0]
+        rows += [(i, " ".join(passage + own)), (1000 + i, " ".join(passage + edited))]
+    assert [x for x in classes_of(spark, rows) if min(x) < 5000] == [{i, 1000 + i} for i in range(150)]
