@@ -74,3 +74,17 @@ def test_finds_pairs_among_many_documents_that_share_a_passage(spark):
             edited[place] = text(1)[0]
         rows += [(i, " ".join(passage + own)), (1000 + i, " ".join(passage + edited))]
     assert [x for x in classes_of(spark, rows) if min(x) < 5000] == [{i, 1000 + i} for i in range(150)]
+
+
+def test_versions_edited_step_by_step_are_one_class(spark):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefghij", k=5))
+    rows, chains = [], []
+    for first in range(0, 1200, 40):
+        text, ids = [word() for _ in range(400)], list(range(first, first + 12))
+        chains.append(set(ids))
+        draw.shuffle(ids)
+        for step, i in enumerate(ids):
+            text[30 * step : 30 * step + 22] = [word() for _ in range(22)]
+            rows.append((i, " ".join(text)))
+    assert classes_of(spark, rows) == chains
