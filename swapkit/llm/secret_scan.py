@@ -57,9 +57,9 @@ def fixed_spans(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def long_strings(text: str, known: list[tuple[int, int, str, str]]) -> Iterator[tuple[int, int, str]]:
-    """Long strings with a digit that no fixed pattern overlaps."""
+    """Long strings that no fixed pattern overlaps."""
     for m in LONG_STRING.finditer(text):
-        if any(c.isdigit() for c in m[0]) and all(m.end() <= s or m.start() >= e for s, e, _, _ in known):
+        if all(m.end() <= s or m.start() >= e for s, e, _, _ in known):
             yield m.start(), m.end(), m[0]
 
 

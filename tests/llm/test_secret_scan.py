@@ -60,6 +60,20 @@ def test_learned_format_finds_what_no_pattern_names(spark):
     assert sum(len(r.found) for r in found if r.doc_id >= 50) <= 2
 
 
+def test_learned_format_finds_keys_without_a_digit(spark):
+    # All keys are made up for this test.
+    draw = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    key = lambda chars: "".join(draw.choices(chars, k=20))
+    word = lambda: "".join(draw.choices(letters[26:], k=draw.randrange(16, 24)))
+    rows = [(i, f"secret={key(letters + '0123456789')}") for i in range(300)] + [(300 + i, f"a {word()} b") for i in range(300)]
+    formats = learn_formats(spark.createDataFrame(rows, "doc_id long, text string"))
+    unseen = [(i, f"use {key(letters)} here") for i in range(50)] + [(50 + i, f"the {word()} too") for i in range(50)]
+    found = find_secrets(spark.createDataFrame(unseen, "doc_id long, text string"), formats).collect()
+    assert sum(len(r.found) == 1 for r in found if r.doc_id < 50) >= 45
+    assert not any(r.found for r in found if r.doc_id >= 50)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(docs, learn_formats(docs)).isEmpty()
