@@ -14,7 +14,7 @@ its documents are in one class.  Large groups that are left, such as different
 documents with a passage in common, are dealt anew by their rarest shingles, of
 which similar documents always share one.  So no pair of a group is passed over.
 
-Shingle frequencies are counted over all documents in ``COUNTERS`` hashed
+Shingle frequencies are counted over one document of each group of copies, in ``COUNTERS`` hashed
 counters, so what is broadcast has a fixed size.
 
 Defined results: a document of fewer than five words is one shingle of all its
@@ -46,7 +46,9 @@ SAMPLES = BANDS * BAND_DRAWS
 #: Of similar documents, one pair in a million agrees in fewer draws.
 LIKELY = SAMPLES // 2
 COUNTERS = 1 << 16
-RARE = 0.01
+RARE, COMMON = 0.01, 0.1
+#: Keys that tell near copies before shingles have weights, and draws in each.
+KINDS, KIND_DRAWS = 6, 4
 SLICE_CHARACTERS = 1_000_000
 #: Each round takes so many times the pivots of the one before.
 MORE_PIVOTS = 4
@@ -73,8 +75,40 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return names[order], np.bincount(texts_of, minlength=len(texts))
 
 
+def kinds(names: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``KINDS`` keys for each text that has shingles.  Near copies have at least
+    one in common, whatever the shingles weigh."""
+    sizes = counts[counts > 0]
+    out = np.zeros((len(sizes), KINDS), dtype=np.uint64)
+    if not len(names):
+        return out.view(np.int64)
+    firsts = np.cumsum(sizes) - sizes
+    for k in range(KINDS * KIND_DRAWS):
+        factor = scramble(np.array([k + 1], dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+        least = np.minimum.reduceat(names * factor, firsts).astype(np.uint64)
+        out[:, k // KIND_DRAWS] = scramble(out[:, k // KIND_DRAWS] + least + np.uint64(k << 32))
+    return out.view(np.int64)
+
+
+def _one_of_each_kind(docs: DataFrame) -> DataFrame:
+    """The documents that share no kind with a document of a smaller id."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in slices(batches, SLICE_CHARACTERS):
+            names, counts = shingles(rows["text"].tolist())
+            ids = rows["id"].to_numpy()[counts > 0]
+            yield pd.DataFrame({"id": np.repeat(ids, KINDS), "kind": kinds(names, counts).ravel()})
+
+    found = cut_lineage(docs.mapInPandas(find, "id long, kind long"))
+    first = found.groupBy("kind").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = found.join(small_side(first.select("kind", "first")), "kind").where("id > first").select("id").distinct()
+    return docs.join(small_side(later), "id", "left_anti")
+
+
 def _frequencies(docs: DataFrame) -> np.ndarray:
-    """Share of documents that hold a shingle of each counter."""
+    """Share of documents that hold a shingle of each counter.  A group of copies
+    counts about once, so its size does not change how much its text weighs."""
+    docs = _one_of_each_kind(docs)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, rows_seen = np.zeros(COUNTERS, dtype=np.int64), 0
@@ -96,8 +130,9 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 
 def shingle_weights(names: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Inverse document frequency.  It is the same for all shingles in at most
-    ``RARE`` of the documents, and small but positive for one that all hold."""
-    return np.log(1.02 / np.maximum(shares[names % COUNTERS], RARE)).astype(np.float32)
+    ``RARE`` of the documents, and for all in at least ``COMMON`` of them, which
+    weigh half as much."""
+    return np.log(1.02 / np.clip(shares[names % COUNTERS], RARE, COMMON)).astype(np.float32)
 
 
 def _gamma_quantiles(n: int) -> np.ndarray:

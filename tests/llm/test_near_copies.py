@@ -66,11 +66,11 @@ def classes_of(spark, rows):
 def test_finds_pairs_among_many_documents_that_share_a_passage(spark):
     draw = random.Random(8)
     text = lambda n: ["".join(draw.choices("abcdefghij", k=5)) for _ in range(n)]
-    passage, rows = text(300), [(i, " ".join(text(12))) for i in range(5000, 13000)]
+    passage, rows = text(600), [(i, " ".join(text(12))) for i in range(5000, 13000)]
     for i in range(150):
         own = text(100)
         edited = list(own)
-        for place in range(8, 98, 15):
+        for place in range(5, 95, 9):
             edited[place] = text(1)[0]
         rows += [(i, " ".join(passage + own)), (1000 + i, " ".join(passage + edited))]
     assert [x for x in classes_of(spark, rows) if min(x) < 5000] == [{i, 1000 + i} for i in range(150)]
@@ -88,3 +88,16 @@ def test_versions_edited_step_by_step_are_one_class(spark):
             text[30 * step : 30 * step + 22] = [word() for _ in range(22)]
             rows.append((i, " ".join(text)))
     assert classes_of(spark, rows) == chains
+
+
+def test_size_of_a_group_does_not_change_what_is_similar(spark):
+    draw = random.Random(9)
+    text = lambda n: ["".join(draw.choices("abcdefghij", k=5)) for _ in range(n)]
+    original, rows = text(400), [(i, " ".join(text(60))) for i in range(1000, 1400)]
+    rows += [(i, " ".join(original)) for i in range(150)]
+    for i in range(150, 200):
+        edited = list(original)
+        for place in draw.sample(range(0, 400, 10), 5):
+            edited[place] = text(1)[0]
+        rows.append((i, " ".join(edited)))
+    assert [x for x in classes_of(spark, rows) if len(x) > 1] == [set(range(200))]
