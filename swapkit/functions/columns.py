@@ -100,3 +100,9 @@ def starts_with(c: str | Column, prefix: str) -> Column:
 def strip_ws(c: str | Column) -> Column:
     """Strip leading and trailing white space of any kind (not only blanks)."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one timestamp to another, fractions kept, whatever the
+    session's time zone."""
+    return (col(end) - col(start)).cast("interval second").cast("decimal(20,6)").cast("double")

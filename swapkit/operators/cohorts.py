@@ -13,10 +13,10 @@ aggregate and joined back to the anchors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapkit.functions.columns import is_completed
+from swapkit.functions.columns import is_completed, month_start, safe_div
 
 
 def first_events(events: DataFrame, key: str = "rider_id") -> DataFrame:
@@ -129,3 +129,43 @@ def retention_by_partner(windows: DataFrame, riders_clean: DataFrame, partners:
         "rider_group", "partner_id", "partner_name", "partner_segment", "n_riders", "returned",
         "return_rate", "avg_swaps_30d", "censored_riders", "uncensored_return_rate",
     )
+
+
+def rider_movement(events: DataFrame) -> DataFrame:
+    """Riders per month of ``events`` by what they did the month before, with a row
+    for every month from the first to the last.
+
+    Events shrink to one row per rider and month before any window.  A rider who
+    skips the next month counts as lapsed there, so all columns are sums over
+    these rows, and the active riders of the month before are the retained and
+    the lapsed ones together."""
+    active = events.select("rider_id", month_start("event_ts_fixed").alias("month")).distinct()
+    by_rider = Window.partitionBy("rider_id").orderBy("month")
+    before, after = F.lag("month").over(by_rider), F.lead("month").over(by_rider)
+    next_month = F.add_months("month", 1)
+    # 1: the month of activity; 2: the next month, if the rider is not active in it.
+    moves = active.withColumns({"_before": before, "_stays": F.coalesce(after == next_month, F.lit(False))}).select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("month"),
+                    F.when(F.col("_before").isNull(), "first_time")
+                    .when(F.col("_before") == F.add_months("month", -1), "retained")
+                    .otherwise("returning").alias("move"),
+                ),
+                F.when(~F.col("_stays"), F.struct(next_month.alias("month"), F.lit("lapsed").alias("move"))),
+            )
+        ).alias("_m")
+    ).where("_m IS NOT NULL")
+    number = lambda *names: F.count_if(F.col("_m.move").isin(*names))
+    counts = moves.groupBy("_m.month").agg(
+        number("first_time", "retained", "returning").alias("active_riders"),
+        *[number(name).alias(f"{name}_riders") for name in ("first_time", "retained", "returning", "lapsed")],
+    )
+    # The last month with activity is the one before the last with lapsed riders.
+    span = counts.agg(F.min("month").alias("lo"), F.add_months(F.max("month"), -1).alias("hi")).where("lo IS NOT NULL")
+    months = span.select(F.explode(F.sequence("lo", "hi", F.make_ym_interval(months=F.lit(1)))).alias("month"))
+    filled = months.join(counts, "month", "left").na.fill(0)
+    return filled.withColumn(
+        "retention_rate", safe_div(F.col("retained_riders"), F.col("retained_riders") + F.col("lapsed_riders"))
+    )

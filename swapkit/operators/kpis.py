@@ -19,6 +19,8 @@ from swapkit.config import FAILURE_TYPE_RATES
 from swapkit.operators.clean import whole_seconds
 from swapkit.operators.economics import margin_rollup
 from swapkit.functions.columns import (
+    DAY_PART_REST_DISPLAY,
+    DAY_PARTS_DISPLAY,
     band,
     count_if,
     is_completed,
@@ -449,3 +451,89 @@ def health_loss_by_supplier(trend: DataFrame, batteries: DataFrame) -> DataFrame
             (F.avg("loss_per_swap") * 100.0).alias("avg_soh_loss_per_100_swaps"),
         )
     )
+
+
+# ------------------------------------------------------------------ equipment
+
+
+def _varying_corr(y: str, x: str) -> Column:
+    """Pearson correlation over rows with both values; NULL if one is constant."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    varies = [F.min(F.when(both, F.col(c))) < F.max(F.when(both, F.col(c))) for c in (x, y)]
+    return F.when(varies[0] & varies[1], F.corr(F.col(y).cast("double"), F.col(x).cast("double")))
+
+
+def capacity_effects(events: DataFrame, stations: DataFrame) -> DataFrame:
+    """Queue wait and abandon rate per station and day part beside the station's
+    slots, and their correlations over all stations of the day part."""
+    per_station = events.groupBy("station_id", hour_bucket("event_ts_fixed", DAY_PARTS_DISPLAY, DAY_PART_REST_DISPLAY).alias("hour_bucket")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.avg("queue_wait_sec").alias("avg_queue_wait_sec"),
+        safe_div(count_if(F.col("event_type") == "abandoned_queue"), F.count(F.lit(1))).alias("abandoned_rate"),
+    )
+    slots = ("slots_2w", "slots_3w")
+    rows = per_station.join(stations.select("station_id", *slots), "station_id")
+    measures = (("wait", "avg_queue_wait_sec"), ("abandoned", "abandoned_rate"))
+    effects = rows.groupBy("hour_bucket").agg(
+        *[_varying_corr(measure, slot).alias(f"{name}_r_{slot}") for name, measure in measures for slot in slots]
+    )
+    return rows.join(effects, "hour_bucket").select(
+        "station_id", "hour_bucket", *slots, "attempts", "avg_queue_wait_sec", "abandoned_rate", *effects.columns[1:]
+    )
+
+
+def energy_per_point(swaps: DataFrame, stations: DataFrame, riders: DataFrame) -> DataFrame:
+    """Energy for each point of charge restored, per station and vehicle class,
+    with the same ratio over all stations of the charger generation.
+
+    Swaps are summed per station and rider before riders are looked up, so a
+    busy rider is joined once for each station, not for each swap."""
+    points = F.col("soc_out_pct") - F.col("soc_in_pct")
+    usable = F.coalesce(F.col("energy_to_recharge_kwh").isNotNull() & (points > 0), F.lit(False))
+    per_rider = swaps.groupBy("station_id", "rider_id").agg(
+        count_if(usable).alias("n_swaps"),
+        count_if(~usable).alias("n_unusable"),
+        F.sum(F.when(usable, F.col("energy_to_recharge_kwh"))).alias("_kwh"),
+        F.sum(F.when(usable, points)).alias("_points"),
+    )
+    total = [F.sum(c).alias(c) for c in ("n_swaps", "n_unusable", "_kwh", "_points")]
+    per_station = (
+        per_rider.join(riders.select("rider_id", "vehicle_class"), "rider_id", "left")
+        .groupBy("station_id", "vehicle_class").agg(*total)
+        .join(stations.select("station_id", "charger_generation"), "station_id")
+    )
+    of_generation = Window.partitionBy("charger_generation", "vehicle_class")
+    ratio = safe_div(F.col("_kwh"), F.col("_points"))
+    usual = safe_div(F.sum("_kwh").over(of_generation), F.sum("_points").over(of_generation))
+    return per_station.select(
+        "station_id", "vehicle_class", "charger_generation", "n_swaps", "n_unusable",
+        ratio.alias("kwh_per_soc_point"), usual.alias("generation_kwh_per_soc_point"),
+        safe_div(ratio, usual).alias("ratio_to_generation"),
+    )
+
+
+# ------------------------------------------------------------------ pack whereabouts
+
+
+def last_sightings(swaps: DataFrame) -> DataFrame:
+    """Where each battery pack was last seen in completed swaps: the pack handed
+    back stays at the station, the one issued leaves with the rider."""
+
+    def seen(battery: str, with_rider: bool) -> Column:
+        return F.struct(
+            F.col(battery).alias("battery_id"),
+            F.struct(
+                F.col("event_ts_fixed").alias("ts"), "event_id", F.lit(with_rider).alias("with_rider"), "station_id",
+                F.when(F.lit(with_rider), F.col("rider_id")).alias("rider_id"),
+            ).alias("seen"),
+        )
+
+    both = swaps.select(F.inline(F.array(seen("battery_in_id", False), seen("battery_out_id", True))))
+    last = both.filter(F.col("battery_id").isNotNull()).groupBy("battery_id").agg(F.max("seen").alias("_s"))
+    return last.select(
+        "battery_id",
+        F.when(F.col("_s.with_rider"), "with_rider").otherwise("at_station").alias("last_place"),
+        F.col("_s.ts").alias("last_seen_ts"),
+        F.col("_s.station_id").alias("last_station_id"),
+        F.col("_s.rider_id").alias("holder_rider_id"),
+    )

@@ -28,7 +28,7 @@ from swapkit.plans.cleaning import CLEAN_RIDERS_SQL, CLEAN_SWAP_EVENTS_SQL
 from swapkit.plans.network import network_kpis_of
 from swapkit.plans.partners import partner_value_subset_cost_of
 from swapkit.plans.riders import pilot_swaps_of
-from swapkit.plans.workspace import Workspace
+from swapkit.plans.workspace import Data, Workspace
 from swapkit.operators.clean import ntz
 
 # Pairs of monthly metrics whose co-movement is checked, in report order.
@@ -40,9 +40,9 @@ COMOVEMENT_PAIRS = (
 )
 
 
-def monthly_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_comovement(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Pearson r and p for fixed pairs of monthly network metrics."""
-    kpis = network_kpis_of(Workspace(spark, data_dir))
+    kpis = network_kpis_of(Workspace.of(spark, data_dir))
     rows = None
     for a, b in COMOVEMENT_PAIRS:
         r = CR.correlation_row(kpis, a, b, spearman=False).select(
@@ -53,9 +53,9 @@ def monthly_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def partner_discount_margin_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_discount_margin_correlation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Pearson correlation of partner discount with mean partner margin."""
-    pv = partner_value_subset_cost_of(Workspace(spark, data_dir))
+    pv = partner_value_subset_cost_of(Workspace.of(spark, data_dir))
     return CR.correlation_row(pv, "discount_pct", "avg_contribution_margin_per_swap", spearman=False).select(
         F.col("n").alias("n_partners"), "pearson_r", "pearson_p"
     )
@@ -67,10 +67,10 @@ def _chi_family_events(w: Workspace) -> DataFrame:
     )
 
 
-def failure_chi_square_by_station(spark: SparkSession, data_dir: str, group_col: str = "station_id") -> DataFrame:
+def failure_chi_square_by_station(spark: SparkSession, data_dir: Data, group_col: str = "station_id") -> DataFrame:
     """Chi-square independence of failure and ``group_col`` over all cleaned
     events (test stations included), with p and Cramer's V."""
-    ev = Workspace(spark, data_dir).events
+    ev = Workspace.of(spark, data_dir).events
     cells = CT.outcome_cells(ev, [group_col], X.is_failure())
     return CT.chi_square_by_split(cells)
 
@@ -78,20 +78,20 @@ def failure_chi_square_by_station(spark: SparkSession, data_dir: str, group_col:
 FAMILY_SPLITS = ("hour_bucket", "season", "vehicle_class", "station_id")
 
 
-def failure_chi_square_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_chi_square_family(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Chi-square of failure against four splits from one unpivoted
     aggregation, with Holm adjustment across the four tests."""
-    ev = _chi_family_events(Workspace(spark, data_dir))
+    ev = _chi_family_events(Workspace.of(spark, data_dir))
     stats = CT.chi_square_by_split(CT.outcome_cells(ev, FAMILY_SPLITS, X.is_failure()))
     return holm(stats, "p_value", "p_value_holm").select(
         "group_col", "n_levels", "n", "chi2", "dof", "p_value", "p_value_holm", "cramers_v"
     )
 
 
-def high_risk_segment_relative_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_segment_relative_risk(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Relative risk of failure for 3-wheelers in summer/monsoon evenings and
     nights versus all other attempts."""
-    w = Workspace(spark, data_dir)
+    w = Workspace.of(spark, data_dir)
     ev = w.service_events.join(
         w.raw.riders.filter(F.col("vehicle_class").isNotNull()).select("rider_id", "vehicle_class"), "rider_id", "inner"
     )
@@ -114,9 +114,9 @@ def _soh_pairs(w: Workspace) -> DataFrame:
     return events.filter(X.is_completed()).join(bat, "battery_out_id", "inner")
 
 
-def soh_range_proxy_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def soh_range_proxy_correlation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Battery health vs charge delivered (SOC out - SOC in): Pearson, Spearman."""
-    p = _soh_pairs(Workspace(spark, data_dir)).filter(
+    p = _soh_pairs(Workspace.of(spark, data_dir)).filter(
         F.col("soc_in_pct").isNotNull() & F.col("soc_out_pct").isNotNull()
     ).select(F.col("current_soh_pct").alias("x"), (F.col("soc_out_pct") - F.col("soc_in_pct")).alias("y"))
     return CR.correlation_row(p, "x", "y").select("n", "pearson_r", "pearson_p", "spearman_r", "spearman_p")
@@ -135,14 +135,14 @@ def soh_km_correlation_of(w: Workspace, exclude_drift: bool = False) -> DataFram
     )
 
 
-def soh_km_correlation(spark: SparkSession, data_dir: str, exclude_drift: bool = False) -> DataFrame:
+def soh_km_correlation(spark: SparkSession, data_dir: Data, exclude_drift: bool = False) -> DataFrame:
     """Battery health vs km before the next swap (odometer outliers out)."""
-    return soh_km_correlation_of(Workspace(spark, data_dir), exclude_drift)
+    return soh_km_correlation_of(Workspace.of(spark, data_dir), exclude_drift)
 
 
-def soh_km_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def soh_km_sensitivity(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The health-km correlation with and without sensor-drift rows."""
-    w = Workspace(spark, data_dir)
+    w = Workspace.of(spark, data_dir)
     base = soh_km_correlation_of(w, False).select(
         F.lit(1).alias("_k"), *[F.col(c).cast("double").alias(f"b_{c}") for c in ("pearson_r", "spearman_r", "n")]
     )
@@ -167,7 +167,7 @@ def soh_km_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_soh_km_spearman(spark: SparkSession, data_dir: str, n_bins: int = 2000) -> DataFrame:
+def approx_soh_km_spearman(spark: SparkSession, data_dir: Data, n_bins: int = 2000) -> DataFrame:
     """Spearman of battery health vs km with bounded error and no global sort.
 
     Each variable is cut into ``n_bins`` ranges at approximate quantiles;
@@ -176,7 +176,7 @@ def approx_soh_km_spearman(spark: SparkSession, data_dir: str, n_bins: int = 200
     coefficient is the weighted correlation of those mean ranks.  Work is one
     pass plus tables of at most n_bins^2 cells.
     """
-    w = Workspace(spark, data_dir)
+    w = Workspace.of(spark, data_dir)
     p = soh_km_pairs(w, False)
     probs = [i / n_bins for i in range(1, n_bins)]
     cuts = p.agg(
@@ -214,7 +214,7 @@ STATION_ATTRIBUTES = (
 STATION_OUTCOMES = ("failure_rate", "avg_queue_wait_sec")
 
 
-def station_attribute_correlations(spark: SparkSession, data_dir: str,
+def station_attribute_correlations(spark: SparkSession, data_dir: Data,
                                    as_of_date: dt.date = DEFAULT.as_of_date) -> DataFrame:
     """Pearson and Spearman of six station attributes with failure rate and
     queue wait, disagreement flags and Holm per method.
@@ -222,7 +222,7 @@ def station_attribute_correlations(spark: SparkSession, data_dir: str,
     The station table is unpivoted to (attribute, outcome, x, y) so all 12
     correlations come from grouped aggregates in one plan.
     """
-    w = Workspace(spark, data_dir)
+    w = Workspace.of(spark, data_dir)
     act = K.station_activity(w.events)
     st = w.real_stations.withColumn(
         "station_age_days", F.datediff(F.lit(as_of_date), F.col("commissioned_date"))
@@ -280,9 +280,9 @@ def station_attribute_correlations(spark: SparkSession, data_dir: str,
     )
 
 
-def soh_km_binned_distribution(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+def soh_km_binned_distribution(spark: SparkSession, data_dir: Data, n_bins: int = 10) -> DataFrame:
     """Box statistics of km in equal-width bands of battery health."""
-    p = soh_km_pairs(Workspace(spark, data_dir), False)
+    p = soh_km_pairs(Workspace.of(spark, data_dir), False)
     rng = p.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     lo = rng.select("lo").scalar()
     hi = rng.select("hi").scalar()
@@ -321,10 +321,10 @@ def _did_input(w: Workspace) -> DataFrame:
     )
 
 
-def pricing_pilot_did(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def pricing_pilot_did(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
     """Difference-in-differences of revenue per completed swap, pilot cities
     vs others, before vs after the pilot start."""
-    sw = _did_input(Workspace(spark, data_dir, settings))
+    sw = _did_input(Workspace.of(spark, data_dir, settings))
     return R.did_terms(
         sw, "amount_charged_inr",
         F.col("home_city").isin(*settings.pilot_cities),
@@ -332,10 +332,10 @@ def pricing_pilot_did(spark: SparkSession, data_dir: str, settings: Settings = D
     )
 
 
-def pricing_pilot_did_per_city(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def pricing_pilot_did_per_city(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
     """One DiD per pilot city against non-pilot cities only, all from one
     aggregation (each swap is tagged with the scopes it belongs to)."""
-    sw = _did_input(Workspace(spark, data_dir, settings))
+    sw = _did_input(Workspace.of(spark, data_dir, settings))
     cities = list(settings.pilot_cities)
     scopes = F.filter(
         F.array(*[F.lit(c) for c in cities]),
@@ -350,9 +350,9 @@ def pricing_pilot_did_per_city(spark: SparkSession, data_dir: str, settings: Set
     )
 
 
-def pricing_pilot_placebo(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def pricing_pilot_placebo(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
     """Placebo DiD on pre-pilot swaps with a fake start date."""
-    sw = _did_input(Workspace(spark, data_dir, settings)).filter(F.col("event_ts_fixed") < ntz(settings.pilot_start))
+    sw = _did_input(Workspace.of(spark, data_dir, settings)).filter(F.col("event_ts_fixed") < ntz(settings.pilot_start))
     return R.did_terms(
         sw, "amount_charged_inr",
         F.col("home_city").isin(*settings.pilot_cities),
@@ -360,10 +360,10 @@ def pricing_pilot_placebo(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
-def wave_joint_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def wave_joint_regression(spark: SparkSession, data_dir: Data) -> DataFrame:
     """OLS of station failure rate on location type, charger generation and
     competitor presence across Wave1/Wave2 stations, with the joint F test."""
-    w = Workspace(spark, data_dir)
+    w = Workspace.of(spark, data_dir)
     act = K.station_activity(non_test(w.events))
     st = (
         w.real_stations.filter(F.col("expansion_wave") != "Launch")

@@ -10,7 +10,7 @@ from swapkit.config import DEFAULT, Settings
 from swapkit.functions.columns import is_completed, month_start, safe_div
 from swapkit.operators import cohorts as H
 from swapkit.plans.cleaning import CLEAN_RIDERS_SQL, CLEAN_SWAP_EVENTS_SQL
-from swapkit.plans.workspace import Workspace
+from swapkit.plans.workspace import Data, Workspace
 
 
 def rider_windows_of(w: Workspace) -> DataFrame:
@@ -50,19 +50,19 @@ def activity_of(w: Workspace) -> DataFrame:
     )
 
 
-def retention_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def retention_cohorts(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
     """Per rider: first attempt, 30-day return flag, attributes, censoring."""
-    return cohorts_of(Workspace(spark, data_dir, settings))
+    return cohorts_of(Workspace.of(spark, data_dir, settings))
 
 
-def retention_activity_30d(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def retention_activity_30d(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
     """Per rider: completed swaps in the 30 days after the first attempt."""
-    return activity_of(Workspace(spark, data_dir, settings))
+    return activity_of(Workspace.of(spark, data_dir, settings))
 
 
-def cohort_return_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def cohort_return_rate(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
     """Return rate by first outcome plus an 'ALL' row (censored riders kept)."""
-    c = cohorts_of(Workspace(spark, data_dir, settings))
+    c = cohorts_of(Workspace.of(spark, data_dir, settings))
     return (
         c.rollup("first_swap_outcome")
         .agg(
@@ -78,9 +78,9 @@ def cohort_return_rate(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def monthly_new_riders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def monthly_new_riders(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
     """New riders per month of first attempt and their 30-day return rate."""
-    c = cohorts_of(Workspace(spark, data_dir, settings))
+    c = cohorts_of(Workspace.of(spark, data_dir, settings))
     return (
         c.groupBy(month_start("first_event_ts").alias("cohort_month"))
         .agg(
@@ -101,9 +101,9 @@ def pilot_swaps_of(w: Workspace) -> DataFrame:
     )
 
 
-def pilot_revenue_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+def pilot_revenue_trend(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
     """Monthly mean revenue per completed swap, pilot-city riders vs others."""
-    w = Workspace(spark, data_dir, settings)
+    w = Workspace.of(spark, data_dir, settings)
     sw = pilot_swaps_of(w)
     return sw.groupBy(
         month_start("event_ts_fixed").alias("month"),
@@ -111,6 +111,13 @@ def pilot_revenue_trend(spark: SparkSession, data_dir: str, settings: Settings =
     ).agg(F.avg("amount_charged_inr").alias("avg_revenue"), F.count(F.lit(1)).alias("n_swaps"))
 
 
+def monthly_rider_movement(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly active riders split into first-time, retained and returning ones,
+    with those lost since the month before."""
+    completed = Workspace.of(spark, data_dir, settings).rider_events.filter(is_completed())
+    return H.rider_movement(completed)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 RIDER_EVENTS_SQL = f"""
@@ -166,3 +173,20 @@ FROM ({CLEAN_SWAP_EVENTS_SQL}) c JOIN ({CLEAN_RIDERS_SQL}) r USING (rider_id)
 WHERE NOT c.is_test_station AND c.event_type = 'swap_completed'
 GROUP BY ALL
 """
+
+MONTHLY_RIDER_MOVEMENT_SQL = f"""
+WITH a AS (SELECT DISTINCT rider_id, date_trunc('month', event_ts_fixed)::DATE AS month
+           FROM ({RIDER_EVENTS_SQL}) WHERE event_type = 'swap_completed'),
+m AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM a),
+x AS (SELECT m.month, r.rider_id, first_month,
+             EXISTS (SELECT 1 FROM a WHERE a.rider_id = r.rider_id AND a.month = m.month) AS now,
+             EXISTS (SELECT 1 FROM a WHERE a.rider_id = r.rider_id AND a.month = m.month - INTERVAL 1 MONTH) AS before
+      FROM m, (SELECT rider_id, min(month) AS first_month FROM a GROUP BY rider_id) r)
+SELECT month, count(*) FILTER (WHERE now) AS active_riders,
+       count(*) FILTER (WHERE now AND month = first_month) AS first_time_riders,
+       count(*) FILTER (WHERE now AND before) AS retained_riders,
+       count(*) FILTER (WHERE now AND NOT before AND month > first_month) AS returning_riders,
+       count(*) FILTER (WHERE before AND NOT now) AS lapsed_riders,
+       count(*) FILTER (WHERE now AND before)::DOUBLE / nullif(count(*) FILTER (WHERE before), 0) AS retention_rate
+FROM x GROUP BY month
+"""

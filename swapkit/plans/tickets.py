@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapkit.config import TICKET_STOP_WORDS
-from swapkit.functions.columns import count_if, safe_div
+from swapkit.config import DEFAULT, TICKET_STOP_WORDS, Settings
+from swapkit.functions.columns import count_if, safe_div, seconds_between
 from swapkit.operators import text as T
-from swapkit.plans.workspace import Workspace
+from swapkit.operators.asof import nearest_event
+from swapkit.plans.riders import RIDER_EVENTS_SQL
+from swapkit.plans.workspace import Data, Workspace
 
 # Resolution-time buckets: (label, upper bound in hours, inclusive); the rest
 # (and unresolved tickets) fall in the last label.
@@ -16,10 +18,10 @@ RESOLUTION_BUCKETS = (("fast (<=2h)", 2.0), ("medium (2-24h)", 24.0))
 RESOLUTION_REST = "slow (>24h)"
 
 
-def csat_by_resolution_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def csat_by_resolution_bucket(spark: SparkSession, data_dir: Data) -> DataFrame:
     """CSAT coverage and mean score by resolution-time bucket, showing that
     scores are missing not at random."""
-    t = Workspace(spark, data_dir).raw.support_tickets
+    t = Workspace.of(spark, data_dir).raw.support_tickets
     h = F.col("resolution_hours")
     bucket = None
     for label, hi in RESOLUTION_BUCKETS:
@@ -42,13 +44,13 @@ RESOLUTION_FAST_HOURS = 24.0
 RESOLUTION_SLOW_HOURS = 72.0
 
 
-def ticket_resolution_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_resolution_by_category(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per ticket category and for all tickets ('ALL'): shares resolved,
     escalated and still open, mean resolution hours, the shares of timed
     tickets resolved within a day and taking over three days, and CSAT
     coverage, to find the categories that stay unresolved longest.  One
     roll-up aggregation; a NULL category stays its own group."""
-    t = Workspace(spark, data_dir).raw.support_tickets
+    t = Workspace.of(spark, data_dir).raw.support_tickets
     h = F.col("resolution_hours")
     status = F.col("resolution_status")
     agg = t.rollup("category").agg(
@@ -84,9 +86,9 @@ def _commented(w: Workspace) -> DataFrame:
     return w.raw.support_tickets.filter(F.col("rider_comment").isNotNull())
 
 
-def ticket_top_words(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+def ticket_top_words(spark: SparkSession, data_dir: Data, k: int = 6) -> DataFrame:
     """The ``k`` most frequent comment words per ticket category."""
-    w = Workspace(spark, data_dir)
+    w = Workspace.of(spark, data_dir)
     commented = _commented(w)
     word_rows = T.words(commented.select("category", "rider_comment"), "rider_comment", 3, TICKET_STOP_WORDS)
     top = T.top_words(word_rows, "category", k)
@@ -113,7 +115,7 @@ def keyword_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "word string, kw_category string")
 
 
-def ticket_keyword_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_keyword_mismatch(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Share of commented tickets whose comment vocabulary points to another
     category more strongly than to their own (a mislabeling check).
 
@@ -123,7 +125,7 @@ def ticket_keyword_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets, mismatched tickets, mismatch rate among decided tickets and the
     category most often suggested instead.
     """
-    w = Workspace(spark, data_dir)
+    w = Workspace.of(spark, data_dir)
     commented = _commented(w).select("ticket_id", "category", "rider_comment")
     word_rows = T.words(commented, "rider_comment", 3)
     votes = T.keyword_votes(word_rows, "ticket_id", keyword_table(spark))
@@ -171,6 +173,35 @@ def ticket_keyword_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.join(suggested, "category", "left")
 
 
+def tickets_after_attempts(
+    spark: SparkSession, data_dir: Data, within_hours: int = 48, settings: Settings = DEFAULT
+) -> DataFrame:
+    """How often riders open a ticket after an attempt of each outcome.
+
+    A ticket belongs to its rider's latest attempt before it, if that is at most
+    ``within_hours`` old, so no ticket counts twice."""
+    w = Workspace.of(spark, data_dir, settings)
+    attempts = w.rider_events.select("rider_id", "event_ts_fixed", "event_id", "event_type")
+    tickets = w.raw.support_tickets.filter(F.col("rider_id").isNotNull()).select(
+        "rider_id", F.col("created_ts").alias("event_ts_fixed")
+    )
+    owned = nearest_event(tickets, attempts, "rider_id", "event_ts_fixed", within_hours * 3600).filter("nearest IS NOT NULL")
+    hours = seconds_between("nearest.event_ts_fixed", "event_ts_fixed") / 3600
+    per_attempt = owned.groupBy("nearest.event_type", "nearest.event_id").agg(F.count("*").alias("n"), F.sum(hours).alias("hours"))
+    per_type = per_attempt.groupBy("event_type").agg(
+        F.sum("n").alias("tickets"), F.count("*").alias("attempts_with_ticket"), F.sum("hours").alias("_hours")
+    )
+    counted = attempts.groupBy("event_type").agg(F.count("*").alias("attempts")).join(per_type, "event_type", "left")
+    return counted.na.fill(0, ["tickets", "attempts_with_ticket"]).select(
+        "event_type",
+        "attempts",
+        "tickets",
+        "attempts_with_ticket",
+        safe_div(F.col("attempts_with_ticket"), F.col("attempts")).alias("ticket_rate"),
+        safe_div(F.col("_hours"), F.col("tickets")).alias("avg_hours_to_ticket"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CSAT_BY_RESOLUTION_BUCKET_SQL = """
@@ -217,3 +248,17 @@ SELECT category, n AS n_tickets, res::DOUBLE / n AS resolved_share, esc::DOUBLE
        nc::DOUBLE / n AS csat_coverage_rate, ac AS avg_csat
 FROM g
 """
+
+TICKETS_AFTER_ATTEMPTS_SQL = f"""
+WITH a AS ({RIDER_EVENTS_SQL}),
+t AS (SELECT ticket_id, k.created_ts, arg_max(e, (e.event_ts_fixed, e.event_id)) AS e
+      FROM support_tickets k JOIN a e ON e.rider_id = k.rider_id AND e.event_ts_fixed <= k.created_ts
+        AND k.created_ts <= e.event_ts_fixed + INTERVAL 48 HOUR
+      GROUP BY ALL),
+g AS (SELECT e.event_type AS event_type, count(*) AS tickets, count(DISTINCT e.event_id) AS attempts_with_ticket,
+             avg(epoch_us(created_ts) - epoch_us(e.event_ts_fixed)) / 3.6e9 AS avg_hours_to_ticket
+      FROM t GROUP BY 1)
+SELECT event_type, n.attempts, coalesce(tickets, 0) AS tickets, coalesce(attempts_with_ticket, 0) AS attempts_with_ticket,
+       coalesce(attempts_with_ticket, 0)::DOUBLE / n.attempts AS ticket_rate, avg_hours_to_ticket
+FROM (SELECT event_type, count(*) AS attempts FROM a GROUP BY 1) n LEFT JOIN g USING (event_type)
+"""

@@ -7,6 +7,7 @@ query plan contains the cleaning steps it needs and Catalyst prunes the rest.
 
 In production the cleaned tables are written once (``clean_all_tables``) and
 ``Workspace.from_store`` reads them back instead of recomputing the cleaning.
+Every job takes a data folder or such a workspace.
 """
 
 from __future__ import annotations
@@ -19,17 +20,15 @@ from pyspark.sql import functions as F
 from swapkit.config import DEFAULT, Settings
 from swapkit.operators import clean as C
 from swapkit.operators.kpis import non_test, timed
-from swapkit.sources import store
-from swapkit.sources.schemas import cleaned_schema
-from swapkit.sources.tables import Tables
+from swapkit.sources.tables import StoredTables, Tables
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+    def __init__(self, spark: SparkSession, data_dir: str | None, settings: Settings = DEFAULT,
                  fmt: str = "parquet", store_root: str | None = None, texts: tuple[str, ...] = ()):
         self.spark = spark
         self.settings = settings
-        self.raw = Tables(spark, data_dir, fmt)
+        self.raw = StoredTables(spark, store_root) if store_root else Tables(spark, data_dir, fmt)
         self.store_root = store_root
         self.texts = texts
 
@@ -40,13 +39,15 @@ class Workspace:
         return Workspace(self.spark, self.raw.data_dir, self.settings, self.raw.fmt, self.store_root, texts)
 
     @classmethod
-    def from_store(cls, spark: SparkSession, data_dir: str, store_root: str, settings: Settings = DEFAULT):
-        """Raw tables from ``data_dir`` but cleaned tables read from the store."""
-        return cls(spark, data_dir, settings, store_root=store_root)
+    def from_store(cls, spark: SparkSession, store_root: str, settings: Settings = DEFAULT) -> Workspace:
+        """All eight tables as ``clean_all_tables`` wrote them to the store; no
+        raw table is read."""
+        return cls(spark, None, settings, store_root=store_root)
 
-    def _stored(self, table: str) -> DataFrame:
-        df = store.read_table(self.spark, self.store_root, table, cleaned_schema(table))
-        return df.select(*cleaned_schema(table).fieldNames())
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data, settings: Settings = DEFAULT) -> Workspace:
+        """The given workspace, or a new one over a folder of raw tables."""
+        return data if isinstance(data, Workspace) else cls(spark, data, settings)
 
     # ------------------------------------------------------------ cleaned
 
@@ -54,13 +55,13 @@ class Workspace:
     def events(self) -> DataFrame:
         """The cleaned swap events (all stations, all times)."""
         if self.store_root:
-            return self._stored("swap_events")
+            return self.raw.swap_events
         return C.clean_swap_events(self.raw.swap_events, self.settings.cleaning, self.texts)
 
     @cached_property
     def riders(self) -> DataFrame:
         if self.store_root:
-            return self._stored("riders")
+            return self.raw.riders
         return C.clean_riders(self.raw.riders)
 
     @cached_property
@@ -94,3 +95,7 @@ class Workspace:
     def real_stations(self) -> DataFrame:
         """Stations that are not internal test stations."""
         return self.stations.filter(~F.col("is_test_station"))
+
+
+#: What jobs read: a folder of raw tables, or a workspace.
+Data = str | Workspace

@@ -8,7 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapkit.sources.schemas import RAW_SCHEMAS
+from swapkit.sources import store
+from swapkit.sources.schemas import RAW_SCHEMAS, cleaned_schema
 
 
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -83,3 +84,12 @@ class Tables:
     @cached_property
     def city_daily_context(self) -> DataFrame:
         return self.table("city_daily_context")
+
+
+class StoredTables(Tables):
+    """The cleaned tables of a store, under the names of the raw ones.  Each
+    has the columns of its raw table and those that cleaning added."""
+
+    def table(self, name: str) -> DataFrame:
+        schema = cleaned_schema(name)
+        return store.read_table(self.spark, self.data_dir, name, schema).select(*schema.fieldNames())
