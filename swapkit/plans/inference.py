@@ -382,6 +382,38 @@ def wave_joint_regression(spark: SparkSession, data_dir: Data) -> DataFrame:
     return R.ols_terms(spark, design, "failure_rate", features)
 
 
+def pricing_rollout_projection(spark: SparkSession, data_dir: Data, settings: Settings = DEFAULT) -> DataFrame:
+    """Extra revenue each city outside the pilot would have brought under the
+    pilot's prices, with demand as it was.
+
+    What the pilot added to a swap is measured for each vehicle class and hour
+    of the day, against the same change in the other cities.  The swaps shrink to
+    one row per city, class, hour and phase first; all else works on these rows."""
+    swaps = _did_input(Workspace.of(spark, data_dir, settings))
+    cells = swaps.groupBy(
+        "home_city",
+        "vehicle_class",
+        F.hour("event_ts_fixed").alias("hour"),
+        F.col("home_city").isin(*settings.pilot_cities).alias("is_pilot"),
+        (F.col("event_ts_fixed") >= ntz(settings.pilot_start)).alias("is_post"),
+    ).agg(F.count("*").alias("n"), F.sum("amount_charged_inr").alias("revenue"))
+    alike = Window.partitionBy("vehicle_class", "hour")
+
+    def mean(pilot: bool, post: bool):
+        group = (F.col("is_pilot") == pilot) & (F.col("is_post") == post)
+        return X.safe_div(*[F.sum(F.when(group, F.col(c))).over(alike) for c in ("revenue", "n")])
+
+    uplift = (mean(True, True) - mean(True, False)) - (mean(False, True) - mean(False, False))
+    priced = F.col("uplift").isNotNull()
+    rows = cells.withColumn("uplift", uplift).filter(~F.col("is_pilot") & F.col("is_post"))
+    return rows.groupBy("home_city").agg(
+        F.sum("n").alias("swaps"),
+        F.sum("revenue").alias("revenue_inr"),
+        F.sum(F.when(priced, 0).otherwise(F.col("n"))).alias("unpriced_swaps"),
+        F.sum(F.col("n") * F.col("uplift")).alias("extra_revenue_inr"),
+    ).withColumn("extra_per_swap_inr", X.safe_div(F.col("extra_revenue_inr"), F.col("swaps") - F.col("unpriced_swaps")))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Full statements where SQL can state the result; statistic-only statements
 # (no p-values: the SQL engine has no distribution functions) otherwise.
@@ -485,3 +517,19 @@ UNION ALL SELECT 'is_pilot', m10 - m00, sqrt(s2 * (1.0 / n10 + 1.0 / n00)), n FR
 UNION ALL SELECT 'is_post', m01 - m00, sqrt(s2 * (1.0 / n01 + 1.0 / n00)), n FROM w
 UNION ALL SELECT 'is_pilot:is_post', m11 - m10 - m01 + m00, sqrt(s2 * (1.0 / n00 + 1.0 / n01 + 1.0 / n10 + 1.0 / n11)), n FROM w
 """
+
+PRICING_ROLLOUT_PROJECTION_SQL = f"""
+WITH s AS (
+  SELECT r.home_city, r.vehicle_class, hour(event_ts_fixed) AS h, amount_charged_inr AS amount,
+         r.home_city IN ('Bengaluru', 'Pune') AS pilot, event_ts_fixed >= TIMESTAMP '2024-10-01' AS post
+  FROM ({CLEAN_SWAP_EVENTS_SQL}) c JOIN ({CLEAN_RIDERS_SQL}) r USING (rider_id)
+  WHERE NOT is_test_station AND event_type = 'swap_completed' AND r.home_city IS NOT NULL
+    AND event_ts_fixed IS NOT NULL AND amount_charged_inr IS NOT NULL),
+u AS (SELECT vehicle_class, h,
+             avg(amount) FILTER (WHERE pilot AND post) - avg(amount) FILTER (WHERE pilot AND NOT post)
+             - avg(amount) FILTER (WHERE NOT pilot AND post) + avg(amount) FILTER (WHERE NOT pilot AND NOT post) AS uplift
+      FROM s GROUP BY ALL)
+SELECT home_city, count(*) AS swaps, sum(amount) AS revenue_inr, count(*) FILTER (WHERE uplift IS NULL) AS unpriced_swaps,
+       sum(uplift) AS extra_revenue_inr, avg(uplift) AS extra_per_swap_inr
+FROM s JOIN u USING (vehicle_class, h) WHERE NOT pilot AND post GROUP BY home_city
+"""

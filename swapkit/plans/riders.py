@@ -95,9 +95,9 @@ def monthly_new_riders(spark: SparkSession, data_dir: Data, settings: Settings =
 
 def pilot_swaps_of(w: Workspace) -> DataFrame:
     """Completed non-test swaps of riders known to the cleaned rider table,
-    with the rider's home city."""
+    with the rider's home city and vehicle class."""
     return w.service_events.filter(is_completed()).join(
-        w.riders.select("rider_id", "home_city"), "rider_id", "inner"
+        w.riders.select("rider_id", "home_city", "vehicle_class"), "rider_id", "inner"
     )
 
 
