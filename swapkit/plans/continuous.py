@@ -18,6 +18,7 @@ from swapkit.sources import store
 from swapkit.sources.tables import Tables
 from swapkit.streaming import merge as M
 from swapkit.streaming import monthly as MO
+from swapkit.streaming import shortages as SH
 from swapkit.streaming.stream import run_clean_stream
 
 
@@ -78,6 +79,19 @@ def streaming_monthly_network_counts(spark: SparkSession, data_dir: str, store_r
     )
 
 
+def streaming_station_shortages(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                                settings: Settings = DEFAULT) -> DataFrame:
+    """Times each station had no charged battery to hand out, per vehicle class,
+    kept current from the event stream; late rows correct what is listed."""
+    root = _job_root(spark, "stream_shortages", store_root)
+    tables = Tables(spark, data_dir)
+
+    refresh = lambda: SH.refresh_gaps(spark, root, tables.riders)
+    run_clean_stream(spark, tables.path("swap_events"), root, os.path.join(root, "_stream_checkpoint"),
+                     after_merge=refresh, rules=settings.cleaning)
+    return SH.read_shortages(spark, root)
+
+
 # ---------------------------------------------------------------- reference SQL
 # The continuous jobs must end where the batch jobs are.
 
@@ -93,3 +107,19 @@ SELECT month, count(*) FILTER (WHERE NOT late) AS total_attempts,
        count(*) FILTER (WHERE late) AS late_dropped
 FROM e GROUP BY month
 """
+
+STATION_SHORTAGES_SQL = f"""
+WITH e AS (
+  SELECT station_id, vehicle_class, rider_id, event_id, event_ts_fixed AS ts, event_type = 'swap_completed' AS done
+  FROM ({MERGED_EVENTS_SQL}) c JOIN riders USING (rider_id)
+  WHERE NOT is_test_station AND event_ts_fixed IS NOT NULL
+    AND event_type IN ('swap_completed', 'failed_no_charged_battery')),
+g AS (SELECT *, count(*) FILTER (WHERE done) OVER w AS gap, min(ts) FILTER (WHERE done) OVER n AS next_swap
+      FROM e
+      WINDOW w AS (PARTITION BY station_id, vehicle_class ORDER BY ts, event_id),
+             n AS (PARTITION BY station_id, vehicle_class ORDER BY ts, event_id
+                   ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT station_id, vehicle_class, arg_min(event_id, (ts, event_id)) AS first_event_id, min(ts) AS started_at,
+       any_value(next_swap) AS ended_at, count(*) AS failed_attempts, count(DISTINCT rider_id) AS riders_affected
+FROM g WHERE NOT done GROUP BY station_id, vehicle_class, gap
+"""

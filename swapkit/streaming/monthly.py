@@ -21,10 +21,13 @@ SCORECARD_TABLE = "network_kpis_monthly"
 COUNTS_TABLE = "monthly_network_counts"
 
 
-def _refresh(spark: SparkSession, root: str, table: str, compute: Callable[[DataFrame, list], DataFrame]) -> None:
+def refresh_months(
+    spark: SparkSession, root: str, table: str, compute: Callable[[DataFrame, list], DataFrame], one_file: bool = True
+) -> None:
     """New version of ``table``: months merged since its last version are computed
     again, the others copied.  What is due follows from the commits alone, so a
-    stop between a merge and its refresh is made up for by the next refresh."""
+    stop between a merge and its refresh is made up for by the next refresh.
+    Tables of a few rows per month go to one file."""
     run_id, last = store.new_run_id(), store.latest_run(spark, root, table)
     months = M.months_changed_since(spark, root, last)
     if not months:
@@ -33,7 +36,7 @@ def _refresh(spark: SparkSession, root: str, table: str, compute: Callable[[Data
     if last is not None:
         kept = store.read_table(spark, root, table).filter(~F.col("month").isin(months))
         out = kept.select(*out.columns).unionByName(out)
-    store.write_table(out.coalesce(1), root, table, run_id=run_id)
+    store.write_table(out.coalesce(1) if one_file else out, root, table, run_id=run_id)
 
 
 def scorecard_for_months(cleaned: DataFrame, stations: DataFrame, batteries: DataFrame, months: list) -> DataFrame:
@@ -44,7 +47,7 @@ def scorecard_for_months(cleaned: DataFrame, stations: DataFrame, batteries: Dat
 
 
 def refresh_scorecard(spark: SparkSession, root: str, stations: DataFrame, batteries: DataFrame) -> None:
-    _refresh(spark, root, SCORECARD_TABLE, lambda ev, months: scorecard_for_months(ev, stations, batteries, months))
+    refresh_months(spark, root, SCORECARD_TABLE, lambda ev, months: scorecard_for_months(ev, stations, batteries, months))
 
 
 def counts_for_months(cleaned: DataFrame, months: list, allowed_lateness_days: int) -> DataFrame:
@@ -68,7 +71,7 @@ def counts_for_months(cleaned: DataFrame, months: list, allowed_lateness_days: i
 
 
 def refresh_counts(spark: SparkSession, root: str, allowed_lateness_days: int) -> None:
-    _refresh(spark, root, COUNTS_TABLE, lambda ev, months: counts_for_months(ev, months, allowed_lateness_days))
+    refresh_months(spark, root, COUNTS_TABLE, lambda ev, months: counts_for_months(ev, months, allowed_lateness_days))
 
 
 def read_month_table(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ from swapkit.plans import cleaning, continuous
 from swapkit.sources import store
 from swapkit.sources.tables import Tables
 from swapkit.streaming import merge as M
-from swapkit.streaming import monthly
+from swapkit.streaming import monthly, shortages
 from swapkit.streaming.stream import run_clean_stream
 from tests.frames import assert_matches_sql, assert_same_rows, rows_of_spark
 
@@ -114,3 +114,18 @@ def test_stream_in_arrival_order_with_restart(spark, odd):
 def test_streamed_counts_match_sql(spark, odd):
     df = continuous.streaming_monthly_network_counts(spark, odd, store_root=_scratch())
     assert_matches_sql(df, odd, continuous.STREAMED_MONTHLY_COUNTS_SQL)
+
+
+def test_streamed_shortages_match_sql(spark, odd, sf001):
+    for folder in (odd, sf001):
+        df = continuous.streaming_station_shortages(spark, folder, store_root=_scratch())
+        assert_matches_sql(df, folder, continuous.STATION_SHORTAGES_SQL)
+
+
+def test_late_rows_correct_listed_shortages(spark, odd):
+    """Events arrive in three parts, dealt by id so that all times are mixed."""
+    tables, root = Tables(spark, odd), _scratch()
+    for part in (2, 0, 1):
+        M.merge_batch(spark, root, tables.swap_events.filter(F.col("event_id") % 3 == part), [str(part)])
+        shortages.refresh_gaps(spark, root, tables.riders)
+    assert_matches_sql(shortages.read_shortages(spark, root), odd, continuous.STATION_SHORTAGES_SQL)
