@@ -9,6 +9,7 @@ from swapkit.config import DEFAULT, TICKET_STOP_WORDS, Settings
 from swapkit.functions.columns import count_if, safe_div, seconds_between
 from swapkit.operators import text as T
 from swapkit.operators.asof import nearest_event
+from swapkit.operators.themes import discover_themes
 from swapkit.plans.riders import RIDER_EVENTS_SQL
 from swapkit.plans.workspace import Data, Workspace
 
@@ -202,6 +203,15 @@ def tickets_after_attempts(
     )
 
 
+def ticket_theme_discovery(spark: SparkSession, data_dir: Data, n_themes: int = 4) -> DataFrame:
+    """Finer themes in the comments of each ticket category, as a proposal for a
+    more detailed category list."""
+    found = discover_themes(
+        Workspace.of(spark, data_dir).raw.support_tickets, "ticket_id", "category", "rider_comment", n_themes, TICKET_STOP_WORDS
+    )
+    return found.withColumnsRenamed({"n_texts": "n_tickets", "share_of_group": "share_of_category"})
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CSAT_BY_RESOLUTION_BUCKET_SQL = """
