@@ -1,7 +1,8 @@
 """Finer themes within groups of short texts.
 
-In each group the most frequent words are joined into themes: words that share
-comments more often than their frequency explains belong together.  Spark counts
+In each group the most frequent words that are rarer in the other groups are
+joined into themes: words that share texts more often than their frequency
+explains belong together.  Spark counts
 words and pairs of words; what reaches the driver is a table of ``N_WORDS``
 squared counts per group, whatever the number of texts.  Each text then goes to
 the theme whose words, rare ones counting more, it holds most of.
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapkit.functions.columns import safe_div
@@ -21,6 +22,21 @@ from swapkit.sources.store import cut_lineage
 
 #: Words per group that can make up themes.
 N_WORDS = 40
+#: How many times as often as in the other groups such a word must be used.
+MIN_CONTRAST = 2.0
+
+
+def typical_words(said: DataFrame, totals: DataFrame, group_col: str) -> DataFrame:
+    """The ``N_WORDS`` most frequent typical words of each group with their rank,
+    from one row per text and word, and the number of texts per group (``_all``)."""
+    every = totals.agg(F.sum("_all").alias("_texts"))
+    counts = said.groupBy(group_col, "word").count().join(F.broadcast(totals), group_col).crossJoin(F.broadcast(every))
+    elsewhere = F.sum("count").over(Window.partitionBy("word")) - F.col("count")
+    typical = counts.withColumn("_elsewhere", elsewhere).filter(
+        F.col("count") * (F.col("_texts") - F.col("_all")) >= MIN_CONTRAST * F.col("_elsewhere") * F.col("_all")
+    )
+    by_count = Window.partitionBy(group_col).orderBy(F.desc("count"), "word")
+    return typical.select(group_col, "word", F.row_number().over(by_count).alias("word_rank")).filter(F.col("word_rank") <= N_WORDS)
 
 
 def attraction(together: np.ndarray) -> np.ndarray:
@@ -56,7 +72,8 @@ def discover_themes(
     word of any theme are theme 0.  ``id_col`` tells the texts apart."""
     rows = texts.filter(F.col(group_col).isNotNull() & F.col(text_col).isNotNull())
     said = T.words(rows.select(id_col, group_col, text_col), text_col, stop_words=stop_words).drop(text_col).distinct()
-    frequent = T.top_words(said, group_col, N_WORDS).select(group_col, "word", "word_rank")
+    totals = rows.groupBy(group_col).agg(F.count("*").alias("_all"))
+    frequent = cut_lineage(typical_words(said, totals, group_col))
     said = cut_lineage(said.join(F.broadcast(frequent), [group_col, "word"]))
     per_text = said.groupBy(id_col, group_col).agg(F.sort_array(F.collect_list("word_rank")).alias("ranks"))
     pairs = (
@@ -86,7 +103,6 @@ def discover_themes(
         F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("word_rank", "word")))["word"]).alias("words"),
         F.first("cohesion").alias("cohesion"),
     )
-    totals = rows.groupBy(group_col).agg(F.count("*").alias("_all"))
     listed = named.join(sizes, [group_col, "theme"], "left").na.fill(0, ["n_texts"])
     ordered = listed.groupBy(group_col).agg(
         F.sort_array(F.collect_list(F.struct("n_texts", "words", "cohesion")), asc=False).alias("_themes"), F.sum("n_texts").alias("_n")
