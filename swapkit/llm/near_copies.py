@@ -12,7 +12,10 @@ different classes need a comparison.  In each band group a few pivots are compar
 with all documents of other classes and then leave the group; a group ends when
 its documents are in one class.  Large groups that are left, such as different
 documents with a passage in common, are dealt anew by their rarest shingles, of
-which similar documents always share one.  So no pair of a group is passed over.
+which similar documents always share one.  What comes after the first shingle
+that two documents share bounds their similarity, so documents too heavy for all
+others in their group leave it.  So no pair of a group that can be similar is
+passed over.
 
 Shingle frequencies are counted over one document of each group of copies, in ``COUNTERS`` hashed
 counters, so what is broadcast has a fixed size.
@@ -43,6 +46,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, BAND_DRAWS = 12, 4
 SAMPLES = BANDS * BAND_DRAWS
+#: Share of the weight of two similar documents together that they have in common.
+COMMON_SHARE = SIMILARITY / (1 + SIMILARITY)
 #: Of similar documents, one pair in a million agrees in fewer draws.
 LIKELY = SAMPLES // 2
 COUNTERS = 1 << 16
@@ -261,7 +266,8 @@ def similar_pairs(docs: DataFrame) -> DataFrame:
         return F.xxhash64(F.lit(band), *[F.col("draws")[band * BAND_DRAWS + i] for i in range(BAND_DRAWS)])
 
     keys = F.explode(F.array(*[band_key(b) for b in range(BANDS)])).alias("key")
-    groups = cut_lineage(_of_several_classes(distinct.select("id", keys, F.col("id").alias("class_id"))))
+    unbounded = F.lit(0.0).alias("weight"), F.lit(float("inf")).alias("most")
+    groups = cut_lineage(_of_several_classes(distinct.select("id", keys, F.col("id").alias("class_id"), *unbounded)))
     members = small_side(groups.select("id").distinct())
     compared = cut_lineage(_packed_shingles(docs.join(members, "id", "left_semi")))
     draws = cut_lineage(distinct.join(members, "id", "left_semi").select("id", "draws"))
@@ -287,22 +293,28 @@ def similar_pairs(docs: DataFrame) -> DataFrame:
 
 
 def _of_several_classes(groups: DataFrame) -> DataFrame:
-    """The rows of groups whose documents are not all in one class yet."""
-    classes = groups.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    return groups.join(classes.where("low < high").select("key"), "key", "left_semi")
+    """The rows of groups whose documents are not all in one class yet, without
+    documents that even the lightest one is too heavy for."""
+    classes = groups.groupBy("key").agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min("weight").alias("lightest")
+    )
+    return groups.join(classes.where("low < high"), "key").where("lightest <= most").select(groups.columns)
 
 
 def _pivots(groups: DataFrame, n: int) -> DataFrame:
-    """Up to n documents of each group with their classes."""
+    """Up to n documents of each group with their classes.  Light ones come first:
+    they are similar to the most others."""
     slot = F.pmod(F.xxhash64("id"), F.lit(n)).alias("slot")
-    least = groups.groupBy("key", slot).agg(F.min(F.struct("id", "class_id")).alias("least"))
-    return least.select("key", F.col("least.id").alias("pivot"), F.col("least.class_id").alias("pivot_class"))
+    least = groups.groupBy("key", slot).agg(F.min(F.struct("weight", "id", "class_id", "most")).alias("least"))
+    return least.select("key", F.col("least.id").alias("pivot"), *[F.col(f"least.{c}").alias(f"pivot_{c}") for c in ("class_id", "weight", "most")])
 
 
 def _pairs_of_classes(groups: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Each pivot with the documents of its group that are in other classes."""
+    """Each pivot with the documents of its group that are in other classes and
+    not too heavy to be similar."""
     pivots = chosen.withColumnRenamed("key", "of")
-    pairs = groups.join(pivots, (F.col("key") == F.col("of")) & (F.col("class_id") != F.col("pivot_class")))
+    light = (F.col("weight") <= F.col("pivot_most")) & (F.col("pivot_weight") <= F.col("most"))
+    pairs = groups.join(pivots, (F.col("key") == F.col("of")) & (F.col("class_id") != F.col("pivot_class_id")) & light)
     return pairs.select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
 
 
@@ -315,18 +327,23 @@ def _likely(pairs: DataFrame, draws: DataFrame) -> DataFrame:
 
 def _with_classes(groups: DataFrame, classes: DataFrame) -> DataFrame:
     """Groups with the present class of each document."""
-    known = groups.select("key", "id").join(small_side(classes), "id", "left")
-    return known.select("key", "id", F.coalesce("class_id", "id").alias("class_id"))
+    known = groups.drop("class_id").join(small_side(classes), "id", "left")
+    return known.withColumn("class_id", F.coalesce("class_id", "id")).select(groups.columns)
 
 
-def rarest_shingles(names: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def rarest_shingles(names: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
     """The rarest shingles of a sorted list, up to the weight that a similar
-    document may lack.  Two similar documents have at least one of them in common."""
+    document may lack, and the weight of the whole list.  Two similar documents
+    have at least one of them in common.  With each shingle comes the most that a
+    similar document can weigh if it is the rarest one in common: all they share
+    then lies from there on."""
     names, n = np.unique(names, return_counts=True)
     order = np.lexsort((names, shares[names % COUNTERS]))
     weights = (n * shingle_weights(names, shares).astype(np.float64))[order]
     before = np.cumsum(weights) - weights
-    return names[order][before <= (1 - SIMILARITY + 1e-6) * weights.sum()]
+    total = weights.sum()
+    rare = before <= (1 - SIMILARITY + 1e-6) * total
+    return names[order][rare], total, ((total - before) / COMMON_SHARE * (1 + 1e-6) - total)[rare]
 
 
 def _split_large(groups: DataFrame, compared: DataFrame, shares: np.ndarray) -> DataFrame:
@@ -336,14 +353,19 @@ def _split_large(groups: DataFrame, compared: DataFrame, shares: np.ndarray) ->
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             lists = [rarest_shingles(np.frombuffer(x, dtype=np.uint32), shares) for x in rows["shingles"]]
-            of = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-            names = np.concatenate([*lists, np.empty(0, dtype=np.uint32)]).astype(np.int64)
-            yield pd.DataFrame({"key": names, "id": rows["id"].to_numpy()[of], "class_id": rows["class_id"].to_numpy()[of]})
+            of = np.repeat(np.arange(len(lists)), [len(x) for x, _, _ in lists])
+            joined = lambda parts: np.concatenate([*parts, []])
+            table = rows[["id", "class_id"]].iloc[of].assign(
+                key=joined(x for x, _, _ in lists).astype(np.int64),
+                weight=np.array([total for _, total, _ in lists])[of],
+                most=joined(most for _, _, most in lists),
+            )
+            yield table
 
     large = groups.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SMALL_GROUP).select("key")
     large = small_side(large)
     members = small_side(groups.join(large, "key", "left_semi").select("id", "class_id").distinct())
-    dealt = cut_lineage(compared.join(members, "id").mapInPandas(rare, "key long, id long, class_id long"))
+    dealt = cut_lineage(compared.join(members, "id").mapInPandas(rare, "id long, class_id long, key long, weight double, most double"))
     dealt = dealt.withColumn("key", F.xxhash64(F.lit("shingle"), "key"))
     return cut_lineage(groups.join(large, "key", "left_anti").unionByName(_of_several_classes(dealt)))
 
