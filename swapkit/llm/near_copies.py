@@ -58,7 +58,7 @@ SLICE_CHARACTERS = 1_000_000
 #: Each round takes so many times the pivots of the one before.
 MORE_PIVOTS = 4
 #: Groups of up to so many documents are never dealt anew.
-SMALL_GROUP = 32
+SMALL_GROUP = 8
 #: Later rounds look at ever fewer rows; their tables get a task per so many.
 TASK_ROWS, LEAST_TASKS = 2_000, 12
 
@@ -286,7 +286,7 @@ def similar_pairs(docs: DataFrame) -> DataFrame:
             groups = _with_classes(groups, connected_classes(links))
         groups = _materialise(_of_several_classes(groups), rows)
         pivots *= MORE_PIVOTS
-        if not split and pivots > MORE_PIVOTS:
+        if not split:
             groups, pivots, split = _split_large(groups, compared, shares), 1, True
         rows = groups.count()
     return copies if links is None else copies.unionByName(links)
