@@ -19,11 +19,15 @@ share a queue.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,9 +43,20 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: How tokens end that end a word.
 WORD_END = "</w>"
-
-#: White-space separated chunks whose ids a worker remembers.
-CACHED_CHUNKS = 100_000
+#: Control characters that stand for the ends of words and of chunks.
+WORD_MARK, CHUNK_MARK = "\x1f", "\x1e"
+#: White space beyond ASCII, which words leave out too.
+WIDE_SPACES = r"\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+#: How the vocabulary splits text: contractions, then words, digits and signs.
+WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\t-\r {WIDE_SPACES}{CHUNK_MARK}\pL\pN]+"
+#: A word or the end of a chunk, once marked.
+MARKED = rf"[^\s{WORD_MARK}{CHUNK_MARK}]+{WORD_MARK}|{CHUNK_MARK}"
+#: Chunks for the vocabulary's own tokenizer: with marks, special tokens or
+#: scripts so new that not every library knows their letters.
+ODD = rf"[{WORD_MARK}{CHUNK_MARK}\x{{1c89}}\x{{1c8a}}\x{{a7cb}}-\x{{a7dc}}\x{{10000}}-\x{{1efff}}]|<\|"
+
+#: Text that is tokenised together.
+SLICE_BYTES = 1 << 24
 
 PLACES = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 PIECES = pa.schema(
@@ -50,56 +65,67 @@ PIECES = pa.schema(
 
 
 class ChunkTokenizer:
-    """Ids of texts, remembering those of each white-space separated chunk.
+    """Ids of texts, with each distinct white-space separated chunk encoded once.
 
-    The vocabulary drops white space and never joins across it, nor across a
-    letter and a full stop or comma after it, nor does it tell cases apart.  So
-    the ids of a text are those of its chunks in a row, and most new chunks are
-    put together from words that are known.  When the memory is full, what was
-    not used since it was last full is forgotten."""
+    The vocabulary drops white space and never joins across it, so the ids of a
+    text are those of its chunks in a row.  The distinct chunks of many texts are
+    cut into words together and go through a byte-pair encoder in one call, with
+    ``WORD_MARK`` as the last byte of each word and ``CHUNK_MARK`` after each
+    chunk.  Chunks that this could cut differently are left to the vocabulary's
+    own tokenizer."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
-        self.ids: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _word(self, chunk: str) -> str:
-        """The chunk without a final stop or comma, in lower case if it is a word."""
-        word = chunk[:-1] if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha() else chunk
-        return word.lower() if word.isascii() and word.isalpha() else word
-
-    def _learn(self, chunks: list[str]) -> None:
-        words = {c: self._word(c) for c in chunks}
-        new = list({w for w in words.values() if w not in self.ids and w not in self.older} | {".", ","})
-        # Many words are encoded in one call; the last token of each marks its end.
-        letters = [w for w in new if w.isalpha()]
-        for i in range(0, len(letters), 1_000):
-            part = letters[i : i + 1_000]
-            codes = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
-            ends = (4 * (np.flatnonzero(self.is_end[codes]) + 1)).tolist()
-            data, begin = codes.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                self.ids[word], begin = data[begin:end], end
-        for word in new:
-            if not word.isalpha():
-                code = self.tokenizer.encode(word, add_special_tokens=False)
-                self.ids[word] = np.array(code.ids, dtype="<u4").tobytes()
-        for chunk, word in words.items():
-            code = self.ids.get(word) or self.older.get(word, b"")
-            self.ids[chunk] = code + self.ids[chunk[-1]] if len(word) < len(chunk) else code
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        if len(self.ids) > CACHED_CHUNKS:
-            self.ids, self.older = {}, self.ids
-        chunks = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = {c for text in chunks for c in text if c not in self.ids}
-        found = {c: self.older[c] for c in missing if c in self.older}
-        self.ids |= found
-        self._learn([c for c in missing if c not in found])
-        return [b"".join([self.ids[c] for c in text]) for text in chunks]
+        self.plain = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)
+        special = {token["content"] for token in model["added_tokens"]}
+        # Printable bytes stand for themselves, the others for code points from 256.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {}
+        for token, i in model["model"]["vocab"].items():
+            if token not in special:
+                word = token.removesuffix(WORD_END)
+                ranks[bytes(map(byte_of.get, word)) + WORD_MARK.encode() * (word != token)] = i
+        self.fast = tiktoken.Encoding("words", pat_str=MARKED, mergeable_ranks=ranks, special_tokens={})
+        self.chunk_end = ranks[CHUNK_MARK.encode()]
+
+    def _plain_codes(self, chunks: pa.Array) -> pa.Array:
+        found = [self.plain.encode(chunk, add_special_tokens=False).ids for chunk in chunks.to_pylist()]
+        return pa.array([np.array(ids, dtype="<u2").tobytes() for ids in found], pa.binary())
+
+    def _fast_codes(self, chunks: pa.Array) -> pa.Array:
+        text = "".join([chunk + CHUNK_MARK for chunk in chunks.to_pylist()])
+        # The vocabulary lowers each letter alone, so a final sigma is no exception.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        text = pc.replace_substring_regex(text, WORDS, r"\0" + WORD_MARK).as_py()
+        codes = self.fast.encode_to_numpy(text, disallowed_special=())
+        ends = np.flatnonzero(codes == self.chunk_end) - np.arange(len(chunks))
+        offsets = np.concatenate([[0], 2 * ends]).astype("<i4")
+        ids = codes[codes != self.chunk_end].astype("<u2")
+        return pa.Array.from_buffers(pa.binary(), len(chunks), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Little-endian unsigned 16-bit ids of each text."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        chunks = coded.dictionary
+        odd = pc.match_substring_regex(chunks, ODD)
+        codes = pa.concat_arrays([self._fast_codes(chunks.filter(pc.invert(odd))), self._plain_codes(chunks.filter(odd))])
+        # Where each chunk went: the odd ones stand behind the others.
+        place = np.argsort(np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        codes = codes.take(pa.array(place)).take(coded.indices)
+        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())]).astype("i4")
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), codes), b"")
+
+
+def _slices(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows in runs of about ``SLICE_BYTES`` of text."""
+    run = np.cumsum(pc.binary_length(rows["text"]).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+    borders = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), rows.num_rows]
+    for begin, end in zip(borders, borders[1:]):
+        yield rows.slice(begin, end - begin)
 
 
 TOKENS = pa.schema(
@@ -109,19 +135,18 @@ TOKENS = pa.schema(
 
 def _tokenise(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokenizer, part = ChunkTokenizer(path), TaskContext.get().partitionId()
-    end = np.array([END_TOKEN], dtype="<u4").tobytes()
+    end = pa.scalar(np.array([END_TOKEN], dtype="<u2").tobytes(), pa.binary())
     sent: dict[str | None, int] = {}
-    for rows in batches:
-        for i in range(0, rows.num_rows, 200):
-            some = rows.slice(i, 200).to_pandas()
-            codes = [code + end for code in tokenizer.encode(some.pop("text").tolist())]
+    for batch in batches:
+        for rows in _slices(batch) if batch.num_rows else ():
+            # The vocabulary has fewer than 65,536 ids.
+            ids = pc.binary_join_element_wise(tokenizer.encode(rows["text"]), end, b"")
             starts = []
-            for source, code in zip(some["source"], codes):
+            for source, size in zip(rows["source"].to_pylist(), pc.binary_length(ids).to_pylist()):
                 starts.append(sent.get(source, 0))
-                sent[source] = starts[-1] + len(code) // 4
-            # The vocabulary has fewer than 65,536 ids.
-            some["ids"] = [np.frombuffer(code, dtype="<u4").astype("<u2").tobytes() for code in codes]
-            yield pa.RecordBatch.from_pandas(some.assign(part=part, queued=starts), TOKENS, preserve_index=False)
+                sent[source] = starts[-1] + size // 2
+            parts = pa.array([part] * len(ids), pa.int32())
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["source"], ids, parts, pa.array(starts)], schema=TOKENS)
     # The worker process lives on: what its batches used goes back to the machine.
     pa.default_memory_pool().release_unused()
 

@@ -3,9 +3,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from swapkit.llm.sequence_packing import END_TOKEN, TOKENIZER_FILE, pack_documents
+from swapkit.llm.sequence_packing import END_TOKEN, TOKENIZER_FILE, ChunkTokenizer, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -47,3 +48,12 @@ def test_exact_round_trip_and_full_sequences(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string, source string"), PATH).isEmpty()
+
+
+def test_ids_equal_those_of_the_plain_tokenizer():
+    signs = [chr(c) for c in [*range(1, 0xD800), *range(0xE000, 0x20000)]]
+    texts = [" ".join(f"a{c}b {c} {c}{c}'s {c}." for c in signs[i : i + 64]) for i in range(0, len(signs), 64)]
+    texts += ["", " ", "x" * 5000, "<|endoftext|>end", "a<|startoftext|>", "a\x1fb\x1e c", "e\u0301 ΟΔΟΣ İ I'LL"]
+    tokenizer = ChunkTokenizer(PATH)
+    for text, ids in zip(texts, tokenizer.encode(pa.array(texts)).to_pylist(), strict=True):
+        assert np.frombuffer(ids, dtype="<u2").tolist() == tokenizer.plain.encode(text, add_special_tokens=False).ids
