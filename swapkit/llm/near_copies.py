@@ -34,7 +34,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -370,37 +369,20 @@ def _split_large(groups: DataFrame, compared: DataFrame, shares: np.ndarray) ->
     return cut_lineage(groups.join(large, "key", "left_anti").unionByName(_of_several_classes(dealt)))
 
 
-def _few_classes(links: DataFrame) -> DataFrame:
-    """``connected_classes`` of a table that is small enough to be collected."""
-    ends = links.select("id", "pivot").toPandas().to_numpy(dtype=np.int64).T
-    ids, places = np.unique(ends, return_inverse=True)
-    a, b = places.reshape(2, -1)
-    root = np.arange(len(ids))
-    while (root[a] != root[b]).any():
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(root, root[a], low)
-        np.minimum.at(root, root[b], low)
-        while (root[root] != root).any():
-            root = root[root]
-    return links.sparkSession.createDataFrame(pa.table({"id": ids, "class_id": ids[root]}))
-
-
 def connected_classes(links: DataFrame) -> DataFrame:
     """(id, class_id) of every id in ``links`` (id, pivot); a class is named by
     its smallest id.  Each round every node takes the smallest class among its
     neighbours and then the class of that class, so paths halve in length."""
     edges, rows = links.select("id", F.col("pivot").alias("other")), 2 * links.count()
-    if rows <= BROADCAST_ROWS:
-        return _few_classes(links)
     edges = edges.unionByName(links.select(F.col("pivot").alias("id"), F.col("id").alias("other"))).distinct()
     edges = _materialise(edges, rows)
     classes = _materialise(edges.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("class_id")), rows)
     while True:
         of_other = classes.select(F.col("id").alias("other"), F.col("class_id").alias("offered"))
-        offers = edges.join(of_other, "other").groupBy("id").agg(F.min("offered").alias("offered"))
-        lower = classes.join(offers, "id").select("id", "class_id", F.least("class_id", "offered").alias("lower"))
+        offers = edges.join(_sent_if_small(of_other, rows), "other").groupBy("id").agg(F.min("offered").alias("offered"))
+        lower = classes.join(_sent_if_small(offers, rows), "id").select("id", "class_id", F.least("class_id", "offered").alias("lower"))
         of_class = classes.select(F.col("id").alias("lower"), F.col("class_id").alias("root"))
-        after = lower.join(of_class, "lower").select("id", F.least("lower", "root").alias("class_id"), F.col("class_id").alias("was"))
+        after = lower.join(_sent_if_small(of_class, rows), "lower").select("id", F.least("lower", "root").alias("class_id"), F.col("class_id").alias("was"))
         after = _materialise(after, rows)
         if after.where("class_id <> was").isEmpty():
             return after.select("id", "class_id")

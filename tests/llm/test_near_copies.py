@@ -42,9 +42,9 @@ def test_keeps_one_of_each_group_with_all_columns(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in rows} - gone | {None}
 
 
-@pytest.mark.parametrize("collected", [0, 200_000])
-def test_classes_of_a_long_chain(spark, monkeypatch, collected):
-    monkeypatch.setattr(near_copies, "BROADCAST_ROWS", collected)
+@pytest.mark.parametrize("sent_rows", [0, 200_000])
+def test_classes_of_a_long_chain(spark, monkeypatch, sent_rows):
+    monkeypatch.setattr(near_copies, "BROADCAST_ROWS", sent_rows)
     links = spark.createDataFrame([(i + 1, i) for i in range(5, 60)] + [(100, 99)], "id long, pivot long")
     found = {r.id: r.class_id for r in connected_classes(links).collect()}
     assert found == {i: 5 for i in range(5, 61)} | {99: 99, 100: 99}
