@@ -98,8 +98,9 @@ def merge_batch(
     batch = C.drop_resent_copies(raw_batch.select(*C.RAW_EVENT_COLUMNS), C.ALL_TEXTS)
     batch = store.cut_lineage(C.with_event_flags(batch, rules).withColumn("_part", _part()))
     later = F.col("event_ts_fixed") + F.make_dt_interval(secs=F.lit(rules.retry_window_sec + 1))
-    reached = batch.select(F.explode(F.array("_part", _part(later))).alias("part")).distinct().collect()
-    own = {r["part"] for r in reached}
+    reached = batch.select("_part", _part(later).alias("next")).distinct().collect()
+    # A next month without events has no part to rewrite.
+    own = {r["_part"] for r in reached} | {r["next"] for r in reached if r["next"] in current}
     stored = _read_parts(spark, root, {p: current[p] for p in own if p in current})
     fresh = batch.join(stored.select("event_id"), "event_id", "left_anti").drop("_part")
     rewritten: list[str] = []

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from swapkit.plans import cleaning, continuous
 from swapkit.sources import store
+from swapkit.sources.schemas import SWAP_EVENTS
 from swapkit.sources.tables import Tables
 from swapkit.streaming import merge as M
 from swapkit.streaming import monthly, shortages
 from swapkit.streaming.stream import run_clean_stream
-from tests.frames import assert_matches_sql, assert_same_rows, rows_of_spark
+from tests.frames import TABLES, assert_matches_sql, assert_same_rows, rows_of_spark
 
 
 def _scratch():
@@ -52,6 +53,35 @@ def test_merge_rewrites_only_the_months_it_touches(spark, odd):
     assert touched and {p for p, run in after.items() if before.get(p) != run} == set(touched) < set(after)
 
 
+#: Each month's last events are seconds before its end; the month after has none at first.
+MONTH_ENDS = ("2025-01-10 08:00:00", "2025-01-31 23:59:30", "2025-02-03 09:00:00", "2025-02-28 23:59:10")
+
+
+@pytest.fixture(scope="module")
+def month_ends(spark, odd):
+    """A data folder with few events, made up for the test, each received when it happened."""
+    tables, folder = Tables(spark, odd), _scratch()
+    station = tables.stations.filter("station_id NOT LIKE 'STN-TST%'").agg(F.min("station_id")).first()[0]
+    rider = tables.riders.agg(F.min("rider_id")).first()[0]
+    names = ("event_id", "event_ts", "received_ts", "event_type", "amount_charged_inr", "station_id", "rider_id")
+    types = ("failed_no_charged_battery", "swap_completed")
+    rows = [(i, time, time, types[i % 2], 50.0, station, rider) for i, time in enumerate(MONTH_ENDS)]
+    given = spark.createDataFrame(rows, names)
+    events = given.select(*[(F.col(f.name) if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in SWAP_EVENTS])
+    events.coalesce(1).write.parquet(os.path.join(folder, "events"))
+    (part,) = [f for f in os.listdir(os.path.join(folder, "events")) if f.endswith(".parquet")]
+    os.link(os.path.join(folder, "events", part), os.path.join(folder, "swap_events.parquet"))
+    for table in set(TABLES) - {"swap_events"}:
+        os.symlink(os.path.join(odd, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+def test_scorecard_refresh_at_the_end_of_a_month(spark, month_ends):
+    df = continuous.incremental_monthly_kpis_refresh(spark, month_ends, store_root=_scratch())
+    assert df.count() == 2
+    assert_matches_sql(df, month_ends, continuous.REFRESHED_SCORECARD_SQL)
+
+
 def test_refresh_after_a_stop_between_merge_and_refresh(spark, odd):
     tables, root = Tables(spark, odd), _scratch()
     M.merge_daily_batches(spark, tables.swap_events, root)
