@@ -82,6 +82,13 @@ def test_scorecard_refresh_at_the_end_of_a_month(spark, month_ends):
     assert_matches_sql(df, month_ends, continuous.REFRESHED_SCORECARD_SQL)
 
 
+def test_merge_at_the_end_of_a_month(spark, month_ends):
+    root = _scratch()
+    df = continuous.incremental_swap_events_merge(spark, month_ends, store_root=root)
+    assert set(M.committed_parts(spark, root)) == {"2025-01", "2025-02"}
+    assert_matches_sql(df, month_ends, continuous.MERGED_EVENTS_SQL)
+
+
 def test_refresh_after_a_stop_between_merge_and_refresh(spark, odd):
     tables, root = Tables(spark, odd), _scratch()
     M.merge_daily_batches(spark, tables.swap_events, root)
