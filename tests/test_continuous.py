@@ -89,6 +89,11 @@ def test_merge_at_the_end_of_a_month(spark, month_ends):
     assert_matches_sql(df, month_ends, continuous.MERGED_EVENTS_SQL)
 
 
+def test_stream_that_stops_at_the_end_of_a_month(spark, month_ends):
+    df = continuous.streaming_clean_swap_events(spark, month_ends, store_root=_scratch())
+    assert_matches_sql(df, month_ends, continuous.MERGED_EVENTS_SQL)
+
+
 def test_refresh_after_a_stop_between_merge_and_refresh(spark, odd):
     tables, root = Tables(spark, odd), _scratch()
     M.merge_daily_batches(spark, tables.swap_events, root)
