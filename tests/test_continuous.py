@@ -99,6 +99,11 @@ def test_streamed_counts_at_the_end_of_a_month(spark, month_ends):
     assert_matches_sql(df, month_ends, continuous.STREAMED_MONTHLY_COUNTS_SQL)
 
 
+def test_streamed_shortages_at_the_end_of_a_month(spark, month_ends):
+    df = continuous.streaming_station_shortages(spark, month_ends, store_root=_scratch())
+    assert_matches_sql(df, month_ends, continuous.STATION_SHORTAGES_SQL)
+
+
 def test_refresh_after_a_stop_between_merge_and_refresh(spark, odd):
     tables, root = Tables(spark, odd), _scratch()
     M.merge_daily_batches(spark, tables.swap_events, root)
