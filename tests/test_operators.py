@@ -38,6 +38,20 @@ def kept_ids(df):
     return sorted(r["event_id"] for r in C.clean_swap_events(df).collect())
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_cleaning_moves_events_once(spark):
+    rows = [{"event_id": 1, "event_ts": T0}] * 3 + [
+        {"event_id": 2, "event_ts": T0 + dt.timedelta(seconds=60)}, {"event_id": 3, "rider_id": None, "event_ts": None},
+        {"event_id": 3, "rider_id": None, "event_ts": None}, {"event_id": 4, "event_ts": T0 + dt.timedelta(seconds=181)},
+    ]
+    cleaned = C.clean_swap_events(events(spark, rows))
+    assert shuffles(cleaned) == 1
+    assert sorted(r["event_id"] for r in cleaned.collect()) == [1, 3, 4]
+
+
 def test_clock_repair_window_bounds(spark):
     rows = [
         {"event_ts": dt.datetime(2025, 3, 10, 0, 0, 0), "station_firmware": "v3.2.0"},
