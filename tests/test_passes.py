@@ -1,8 +1,24 @@
 """How often jobs read the events, and what they hold of them."""
 
-from swapkit.plans import network
+from pyspark.sql import functions as F
+
+from swapkit.plans import inference, network
+from swapkit.plans.workspace import Workspace
 
 
 def test_flag_shares_hold_no_table_of_events(spark, sf001):
     plan = network.flag_volume_share(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "keys=[event_id" not in plan
+
+
+def test_regression_reads_events_once(spark, sf001):
+    w, seen = Workspace(spark, sf001), spark.sparkContext.accumulator(0)
+
+    def count(event_id):
+        seen.add(1)
+        return True
+
+    events = w.events.count()
+    w.events = w.events.filter(F.udf(count, "boolean")("event_id"))
+    assert inference.wave_joint_regression(spark, w).count() > 0
+    assert 0 < seen.value <= events
