@@ -22,3 +22,7 @@ def test_regression_reads_events_once(spark, sf001):
     w.events = w.events.filter(F.udf(count, "boolean")("event_id"))
     assert inference.wave_joint_regression(spark, w).count() > 0
     assert 0 < seen.value <= events
+
+
+def test_indexed_series_keeps_the_months(spark, sf001):
+    assert network.indexed_network_series(spark, sf001).inputFiles() == []
