@@ -26,3 +26,7 @@ def test_regression_reads_events_once(spark, sf001):
 
 def test_indexed_series_keeps_the_months(spark, sf001):
     assert network.indexed_network_series(spark, sf001).inputFiles() == []
+
+
+def test_comovement_keeps_the_months(spark, sf001):
+    assert inference.monthly_comovement(spark, sf001).inputFiles() == []
