@@ -32,10 +32,11 @@ def run_clean_stream(
 ) -> None:
     """Consume everything available at ``source_path`` and stop (a run can be
     repeated: it resumes from the checkpoint).  ``source_path`` is a folder of
-    files or one ``*.parquet`` file.  ``after_merge`` is called after each
+    files, whatever its name, or one file.  ``after_merge`` is called after each
     micro-batch, a replayed one too."""
     reader = spark.readStream.schema(SWAP_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
-    if source_path.endswith(".parquet"):
+    files = spark.read.schema(SWAP_EVENTS).parquet(source_path).inputFiles()
+    if [os.path.basename(f) for f in files] == [os.path.basename(source_path)]:
         # Streams read folders: take the parent, restricted to this name.
         reader = reader.option("pathGlobFilter", os.path.basename(source_path))
         source_path = os.path.dirname(source_path)

@@ -94,6 +94,13 @@ def test_stream_that_stops_at_the_end_of_a_month(spark, month_ends):
     assert_matches_sql(df, month_ends, continuous.MERGED_EVENTS_SQL)
 
 
+def test_stream_of_a_folder_named_like_a_file(spark, month_ends):
+    source, root = os.path.join(_scratch(), "swap_events.parquet"), _scratch()
+    Tables(spark, month_ends).swap_events.repartition(2).write.parquet(source)
+    run_clean_stream(spark, source, root, os.path.join(root, "_cp"))
+    assert M.read_cleaned(spark, root).count() == len(MONTH_ENDS)
+
+
 def test_streamed_counts_at_the_end_of_a_month(spark, month_ends):
     df = continuous.streaming_monthly_network_counts(spark, month_ends, store_root=_scratch())
     assert_matches_sql(df, month_ends, continuous.STREAMED_MONTHLY_COUNTS_SQL)
