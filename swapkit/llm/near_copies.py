@@ -11,8 +11,8 @@ Classes are the connected components of the similar pairs, so only documents of
 different classes need a comparison.  In each band group a few pivots are compared
 with all documents of other classes and then leave the group; a group ends when
 its documents are in one class.  Large groups that are left, such as different
-documents with a passage in common, are dealt anew by their rarest shingles, of
-which similar documents always share one.  What comes after the first shingle
+documents with a passage in common, are dealt anew by the shingles that are rarest
+among them, of which similar documents always share one.  What comes after the first shingle
 that two documents share bounds their similarity, so documents too heavy for all
 others in their group leave it.  So no pair of a group that can be similar is
 passed over.
@@ -34,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swapkit.llm.common import BROADCAST_ROWS, load, small_side, text_or_empty
@@ -330,42 +330,50 @@ def _with_classes(groups: DataFrame, classes: DataFrame) -> DataFrame:
     return known.withColumn("class_id", F.coalesce("class_id", "id")).select(groups.columns)
 
 
-def rarest_shingles(names: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-    """The rarest shingles of a sorted list, up to the weight that a similar
-    document may lack, and the weight of the whole list.  Two similar documents
-    have at least one of them in common.  With each shingle comes the most that a
-    similar document can weigh if it is the rarest one in common: all they share
-    then lies from there on."""
-    names, n = np.unique(names, return_counts=True)
-    order = np.lexsort((names, shares[names % COUNTERS]))
-    weights = (n * shingle_weights(names, shares).astype(np.float64))[order]
-    before = np.cumsum(weights) - weights
-    total = weights.sum()
-    rare = before <= (1 - SIMILARITY + 1e-6) * total
-    return names[order][rare], total, ((total - before) / COMMON_SHARE * (1 + 1e-6) - total)[rare]
+def _by_rarest_shingles(texts: DataFrame, shares: np.ndarray) -> DataFrame:
+    """The rarest shingles (row, key) of each row of ``texts`` (row, shingles), up to
+    the weight that a similar document may lack: two similar documents have at least
+    one of them in common.  With each comes the weight of the whole list and the most
+    that a similar document can weigh if it is the rarest one in common: all they
+    share then lies from there on.
+
+    How rare a shingle is, is counted among these rows, not estimated.  So the own
+    words of a document come before all that it shares with many."""
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in slices(batches, SLICE_CHARACTERS, "shingles"):
+            lists = [np.unique(np.frombuffer(x, dtype=np.uint32), return_counts=True) for x in rows["shingles"]]
+            names = np.concatenate([x for x, _ in lists])
+            yield pd.DataFrame(
+                {
+                    "row": np.repeat(rows["row"].to_numpy(), [len(x) for x, _ in lists]),
+                    "key": names.view(np.int32),
+                    "part": np.concatenate([n for _, n in lists]) * shingle_weights(names, shares),
+                }
+            )
+
+    held = F.count(F.lit(1)).over(Window.partitionBy("key")).alias("held")
+    counted = texts.select("row", "shingles").mapInPandas(weigh, "row long, key int, part double").select("*", held)
+    of_row = Window.partitionBy("row")
+    rarer = of_row.orderBy("held", "key").rowsBetween(Window.unboundedPreceding, -1)
+    summed = counted.select(
+        "row", "key", "held", F.sum("part").over(of_row).alias("weight"), F.coalesce(F.sum("part").over(rarer), F.lit(0.0)).alias("before")
+    )
+    most = (F.col("weight") - F.col("before")) / COMMON_SHARE * (1 + 1e-6) - F.col("weight")
+    rare = F.col("before") <= (1 - SIMILARITY + 1e-6) * F.col("weight")
+    return summed.where(rare & (F.col("held") > 1)).select("row", "key", "weight", most.alias("most"))
 
 
 def _split_large(groups: DataFrame, compared: DataFrame, shares: np.ndarray) -> DataFrame:
     """Groups of more than ``SMALL_GROUP`` documents are dealt anew, by the rarest
     shingles.  What many different documents share is not among these."""
-
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            lists = [rarest_shingles(np.frombuffer(x, dtype=np.uint32), shares) for x in rows["shingles"]]
-            of = np.repeat(np.arange(len(lists)), [len(x) for x, _, _ in lists])
-            joined = lambda parts: np.concatenate([*parts, []])
-            table = rows[["id", "class_id"]].iloc[of].assign(
-                key=joined(x for x, _, _ in lists).astype(np.int64),
-                weight=np.array([total for _, total, _ in lists])[of],
-                most=joined(most for _, _, most in lists),
-            )
-            yield table
-
     large = groups.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SMALL_GROUP).select("key")
     large = small_side(large)
     members = small_side(groups.join(large, "key", "left_semi").select("id", "class_id").distinct())
-    dealt = cut_lineage(compared.join(members, "id").mapInPandas(rare, "id long, class_id long, key long, weight double, most double"))
-    dealt = dealt.withColumn("key", F.xxhash64(F.lit("shingle"), "key"))
+    # Rows that share an id have a list each.
+    texts = compared.withColumn("row", F.monotonically_increasing_id()).join(members, "id")
+    dealt = _by_rarest_shingles(texts, shares).join(texts.select("row", "id", "class_id"), "row")
+    dealt = cut_lineage(dealt.withColumn("key", F.xxhash64(F.lit("shingle"), "key")).select(groups.columns))
     return cut_lineage(groups.join(large, "key", "left_anti").unionByName(_of_several_classes(dealt)))
 
 

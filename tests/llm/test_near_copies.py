@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from swapkit.llm import near_copies
@@ -101,3 +102,19 @@ def test_size_of_a_group_does_not_change_what_is_similar(spark):
             edited[place] = text(1)[0]
         rows.append((i, " ".join(edited)))
     assert [x for x in classes_of(spark, rows) if len(x) > 1] == [set(range(200))]
+
+
+def test_documents_that_share_a_passage_leave_a_group_uncompared(spark):
+    draw = np.random.default_rng(4)
+    names = lambda n: draw.integers(0, 1 << 32, n, dtype=np.uint32)
+    passage = names(200)
+    lists = [np.concatenate([passage, names(60)]) for _ in range(40)]
+    lists.append(np.concatenate([lists[0][:-5], names(5)]))
+    compared = spark.createDataFrame([(i, np.sort(x).tobytes()) for i, x in enumerate(lists)], "id long, shingles binary")
+    groups = spark.createDataFrame(
+        [(i, 7, i, 0.0, float("inf")) for i in range(len(lists))], "id long, key long, class_id long, weight double, most double"
+    )
+    # With many documents all counters are about equally full.
+    shares = np.full(near_copies.COUNTERS, 0.005)
+    left = near_copies._split_large(groups, compared, shares)
+    assert {r.id for r in left.collect()} == {0, 40}
