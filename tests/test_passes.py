@@ -11,6 +11,14 @@ def test_flag_shares_hold_no_table_of_events(spark, sf001):
     assert "Window" in plan and "keys=[event_id" not in plan
 
 
+def test_cleaning_shuffles_little_besides_the_events(spark, sf001):
+    events = Workspace(spark, sf001).events
+    node = events._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Window":
+        node = node.children().head()
+    assert node.children().head().output().length() <= len(events.columns) + 3
+
+
 def test_regression_reads_events_once(spark, sf001):
     w, seen = Workspace(spark, sf001), spark.sparkContext.accumulator(0)
 
