@@ -93,27 +93,30 @@ def merge_batch(
     rules: CleaningRules = DEFAULT.cleaning,
 ) -> list[str]:
     """Merge raw swap-event rows into the stored table; record ``batch_ids``.
-    Returns the rewritten parts, none when the batch held nothing new."""
+    Returns the rewritten parts, none when the batch held nothing new.  The
+    batch is read up to three times, twice for its ids and times only."""
     current = committed_parts(spark, root)
-    batch = C.drop_resent_copies(raw_batch.select(*C.RAW_EVENT_COLUMNS), C.ALL_TEXTS)
-    batch = store.cut_lineage(C.with_event_flags(batch, rules).withColumn("_part", _part()))
+    read = lambda parts: _read_parts(spark, root, {p: current[p] for p in parts if p in current})
+    batch = C.with_event_flags(raw_batch.select(*C.RAW_EVENT_COLUMNS), rules).withColumn("_part", _part())
     later = F.col("event_ts_fixed") + F.make_dt_interval(secs=F.lit(rules.retry_window_sec + 1))
-    reached = batch.select("_part", _part(later).alias("next")).distinct().collect()
+    # Only ids are compared here; whole events are shuffled once, by the retry rule.
+    fresh = batch.select("event_id", "_part", _part(later).alias("next"))
+    if current:
+        times = [r["_part"] for r in batch.select("_part").distinct().collect()]
+        fresh = fresh.join(read(times).select("event_id"), "event_id", "left_anti")
+    reached = fresh.select("_part", "next").distinct().collect()
     # A next month without events has no part to rewrite.
     own = {r["_part"] for r in reached} | {r["next"] for r in reached if r["next"] in current}
-    stored = _read_parts(spark, root, {p: current[p] for p in own if p in current})
-    fresh = batch.join(stored.select("event_id"), "event_id", "left_anti").drop("_part")
-    rewritten: list[str] = []
-    if not fresh.isEmpty():
-        rewritten = sorted(own)
+    rewritten = sorted(own)
+    if rewritten:
         before = {_next_month(p, -1) for p in own if p != NO_MONTH} - own
         ends = F.add_months(F.trunc("event_ts_fixed", "month"), 1).cast("timestamp_ntz")
         in_tail = C.whole_seconds(ends) - C.whole_seconds("event_ts_fixed") <= rules.retry_window_sec
-        context = _read_parts(spark, root, {p: current[p] for p in before if p in current}).filter(in_tail)
-        known = stored.unionByName(context).drop("_is_retry").unionByName(fresh.select(*C.CLEAN_EVENT_COLUMNS))
-        decided = C.mark_retries(known, rules).withColumn("part", _part()).filter(F.col("part").isin(rewritten))
+        stored = read(own).unionByName(read(before).filter(in_tail)).drop("_is_retry")
+        known = stored.unionByName(batch.filter(F.col("_part").isin(rewritten)).drop("_part"))
+        decided = C.mark_retries(known, rules, resent=True).withColumn("part", _part())
         run_id = store.new_run_id()
-        decided.hint("rebalance", F.col("part")).write.partitionBy("part").parquet(
+        decided.filter(F.col("part").isin(rewritten)).write.partitionBy("part").parquet(
             os.path.join(root, EVENTS_TABLE, "data", f"run={run_id}")
         )
         store.commit(spark, root, EVENTS_TABLE, run_id, spark.createDataFrame([(p,) for p in rewritten], "part string"))

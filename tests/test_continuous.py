@@ -94,6 +94,28 @@ def test_stream_that_stops_at_the_end_of_a_month(spark, month_ends):
     assert_matches_sql(df, month_ends, continuous.MERGED_EVENTS_SQL)
 
 
+def test_merge_shuffles_whole_events_once(spark, odd, monkeypatch):
+    plans, mark_retries = [], M.C.mark_retries
+
+    def kept_plan(*args, **options):
+        marked = mark_retries(*args, **options)
+        plans.append(marked._jdf.queryExecution().executedPlan().toString())
+        return marked
+
+    monkeypatch.setattr(M.C, "mark_retries", kept_plan)
+    raw, root = Tables(spark, odd).swap_events, _scratch()
+    for part in (0, 1):
+        M.merge_batch(spark, root, raw.filter(F.col("event_id") % 2 == part), [str(part)])
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_events_sent_again_in_a_later_batch_stay_once(spark, odd):
+    raw, root = Tables(spark, odd).swap_events, _scratch()
+    M.merge_batch(spark, root, raw.filter(F.col("event_id") % 3 != 0), ["first"])
+    M.merge_batch(spark, root, raw.filter(F.col("event_id") % 3 != 1), ["second"])
+    assert_matches_sql(M.read_cleaned(spark, root), odd, continuous.MERGED_EVENTS_SQL)
+
+
 def test_stream_of_a_folder_named_like_a_file(spark, month_ends):
     source, root = os.path.join(_scratch(), "swap_events.parquet"), _scratch()
     Tables(spark, month_ends).swap_events.repartition(2).write.parquet(source)
