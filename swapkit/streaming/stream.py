@@ -27,14 +27,21 @@ def run_clean_stream(
     root: str,
     checkpoint: str,
     after_merge: Callable[[], None] | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     rules: CleaningRules = DEFAULT.cleaning,
 ) -> None:
     """Consume everything available at ``source_path`` and stop (a run can be
     repeated: it resumes from the checkpoint).  ``source_path`` is a folder of
     files, whatever its name, or one file.  ``after_merge`` is called after each
-    micro-batch, a replayed one too."""
-    reader = spark.readStream.schema(SWAP_EVENTS).option("maxFilesPerTrigger", max_files_per_trigger)
+    micro-batch, a replayed one too.
+
+    All files that wait are one micro-batch: a merge rewrites each month that it
+    reaches, so a backlog taken file by file would rewrite the same months again
+    for every file.  ``max_files_per_trigger`` sets smaller batches, with the same
+    result."""
+    reader = spark.readStream.schema(SWAP_EVENTS)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = spark.read.schema(SWAP_EVENTS).parquet(source_path).inputFiles()
     if [os.path.basename(f) for f in files] == [os.path.basename(source_path)]:
         # Streams read folders: take the parent, restricted to this name.

@@ -116,6 +116,25 @@ def test_events_sent_again_in_a_later_batch_stay_once(spark, odd):
     assert_matches_sql(M.read_cleaned(spark, root), odd, continuous.MERGED_EVENTS_SQL)
 
 
+@pytest.fixture(scope="module")
+def backlog(spark, month_ends):
+    """The same events, one file for each."""
+    folder = _scratch()
+    Tables(spark, month_ends).swap_events.repartitionByRange(len(MONTH_ENDS), "event_id").write.parquet(
+        os.path.join(folder, "swap_events.parquet")
+    )
+    for table in set(TABLES) - {"swap_events"}:
+        os.symlink(os.path.join(month_ends, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+def test_streamed_counts_of_a_backlog_take_one_merge(spark, backlog, month_ends):
+    root = _scratch()
+    df = continuous.streaming_monthly_network_counts(spark, backlog, store_root=root)
+    assert M.merged_batches(spark, root).count() == 1
+    assert_matches_sql(df, month_ends, continuous.STREAMED_MONTHLY_COUNTS_SQL)
+
+
 def test_stream_of_a_folder_named_like_a_file(spark, month_ends):
     source, root = os.path.join(_scratch(), "swap_events.parquet"), _scratch()
     Tables(spark, month_ends).swap_events.repartition(2).write.parquet(source)
