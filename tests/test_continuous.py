@@ -135,6 +135,13 @@ def test_streamed_counts_of_a_backlog_take_one_merge(spark, backlog, month_ends)
     assert_matches_sql(df, month_ends, continuous.STREAMED_MONTHLY_COUNTS_SQL)
 
 
+def test_streamed_shortages_of_a_backlog_take_one_merge(spark, backlog, month_ends):
+    root = _scratch()
+    df = continuous.streaming_station_shortages(spark, backlog, store_root=root)
+    assert M.merged_batches(spark, root).count() == 1
+    assert_matches_sql(df, month_ends, continuous.STATION_SHORTAGES_SQL)
+
+
 def test_stream_of_a_folder_named_like_a_file(spark, month_ends):
     source, root = os.path.join(_scratch(), "swap_events.parquet"), _scratch()
     Tables(spark, month_ends).swap_events.repartition(2).write.parquet(source)
